@@ -132,7 +132,7 @@ def parse_timestamp(c, as_of: datetime) -> Column:
 
 def utc_iso_text(ts) -> Column:
     """Instant as 'yyyy-MM-ddTHH:mm:ss+00:00' text, whatever the session time zone."""
-    utc_wall = F.convert_timezone(F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    utc_wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
     return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
 
 

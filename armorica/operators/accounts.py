@@ -123,8 +123,9 @@ def patch_rows(target: DataFrame, changes: DataFrame, key: str, allowed, as_of:
             is_set = is_set & ~F.coalesce(F.col(f"__new_{c}") == "", F.lit(False))
         return is_set
 
+    present = [c for c in allowed if f"__new_{c}" in joined.columns]
     nxt = joined.select(
-        *[F.when(applied(c), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in allowed else F.col(c)
+        *[F.when(applied(c), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in present else F.col(c)
           for c in target.columns],
         F.greatest(*[applied(c) for c in allowed], F.lit(False)).alias("__changed"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,14 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; a job cannot run without it, because a folder local to
     one machine is not visible to the executors of a cluster.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        # A single-machine session has no shared storage to name: use a fresh scratch folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
@@ -39,7 +45,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     d = shared_dir(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{d}/rdd-checkpoints")
+        sc.setCheckpointDir(f"{d}/checkpoints")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
