@@ -76,10 +76,11 @@ def fill_from_group(df: DataFrame, col: str, keys: Sequence[str], order, blank:
     )
     joined = join_null_safe(df, donors, keys, "left")
     replace = blank & F.col("__donor").isNotNull()
-    out = joined.withColumn(col, F.when(replace, F.col("__donor")).otherwise(F.col(col)))
+    # Both columns are computed from the row as it was before the fill.
+    new_cols = {col: F.when(replace, F.col("__donor")).otherwise(F.col(col))}
     if filled_flag:
-        out = out.withColumn(filled_flag, replace)
-    return out.drop("__donor")
+        new_cols[filled_flag] = replace
+    return joined.withColumns(new_cols).drop("__donor")
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 0,

@@ -1,13 +1,52 @@
 """Reference SQL (DuckDB dialect) that states what some jobs return, over the same tables.
 
 Each constant is named for what it computes and is compared with the Spark job in the tests.
-Tables are registered as views under their own names.
+Tables are registered as views under their own names.  DuckDB's regular expressions are RE2,
+whose ``\\s`` is ASCII only, so Unicode whitespace is spelled out as a class.
+"""
+
+from armorica import presets
+
+# Unicode White_Space plus U+001C-U+001F, as an RE2 character class.
+WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+PERSON_ETL = rf"[A-ZÀ-Ÿ][a-zà-ÿ]+{WS}+[A-ZÀ-Ÿ][a-zà-ÿ]+"
+PERSON_SERVING = rf"[A-Z][a-z]+{WS}+[A-Z][a-z]+"
+
+
+def _trim(x: str) -> str:
+    return rf"regexp_replace({x}, '\A{WS}+|{WS}+\z', '', 'g')"
+
+
+def _blank(x: str) -> str:
+    return f"({x} IS NULL OR length({_trim(x)}) = 0)"
+
+
+def _match(x: str, pattern: str = PERSON_ETL) -> str:
+    return f"coalesce(regexp_matches({x}, '{pattern}'), false)"
+
+
+def _keywords() -> str:
+    import re
+
+    return "|".join(re.escape(k) for k in presets.ACTIVITY_KEYWORDS)
+
+
+def _normalize(x: str) -> str:
+    spaced = rf"regexp_replace(lower({x}), '[^a-z{presets.FRENCH_LETTERS}\t\n\x{{0b}}\f\r\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]', ' ', 'g')"
+    collapsed = f"regexp_replace({spaced}, '{WS}+', ' ', 'g')"
+    return f"coalesce({_trim(collapsed)}, '')"
+
+
+_GEO = """
+FROM tourist_sites s
+JOIN communes c ON c.commune_id = s.commune_id
+JOIN departments d ON d.department_id = c.department_id
 """
 
 # Public site list: live sites with commune and department, person-like names masked by kind.
-PUBLIC_SITE_CATALOGUE = """
+PUBLIC_SITE_CATALOGUE = f"""
 SELECT s.site_id,
-       CASE WHEN regexp_matches(s.nom_site, '[A-Z][a-z]+[\\s\\x{1c}-\\x{1f}\\p{Z}]+[A-Z][a-z]+') THEN
+       CASE WHEN {_match('s.nom_site', PERSON_SERVING)} THEN
             CASE WHEN coalesce(s.est_lieu, false) THEN 'Lieu #'
                  WHEN coalesce(s.est_activite, false) THEN 'Activité #'
                  ELSE 'Site #' END || CAST(s.site_id AS VARCHAR)
@@ -16,8 +55,309 @@ SELECT s.site_id,
        s.description, CAST(NULL AS TIMESTAMP) AS created_at,
        CASE WHEN coalesce(s.est_lieu, false) THEN c.nom_commune END AS localisation_approximative,
        CAST(NULL AS DOUBLE) AS latitude, CAST(NULL AS DOUBLE) AS longitude
-FROM tourist_sites s
+{_GEO}
+WHERE s.deleted_at IS NULL
+"""
+
+# Unmasked live sites with coordinates, provider and timestamps.
+PROVIDER_SITE_CATALOGUE = f"""
+SELECT s.site_id, s.nom_site, s.est_activite, s.est_lieu, s.commune_id, c.nom_commune, d.nom_department,
+       d.nom_department_breton, s.description, s.created_at, s.latitude, s.longitude, s.prestataire_id, s.updated_at
+{_GEO}
+WHERE s.deleted_at IS NULL
+"""
+
+# Live sites with commune and department columns in both languages.
+SITES_WITH_GEOGRAPHY = f"""
+SELECT s.site_id, s.nom_site, s.est_activite, s.est_lieu, s.description, s.latitude, s.longitude, s.commune_id,
+       s.prestataire_id, s.created_at, s.updated_at, s.anonymized, c.nom_commune, c.nom_commune_breton,
+       c.code_insee, c.label_cite_caractere, d.department_id, d.nom_department, d.nom_department_breton
+{_GEO}
+WHERE s.deleted_at IS NULL
+"""
+
+# Every stop with its site, commune and department (deleted sites included).
+ITINERARY_STOP_DETAILS = f"""
+SELECT p.parcours_site_id, p.parcours_id, p.site_id, p.ordre_visite, s.nom_site, s.latitude, s.longitude,
+       c.nom_commune, d.nom_department
+FROM itinerary_stops p
+JOIN tourist_sites s ON s.site_id = p.site_id
 JOIN communes c ON c.commune_id = s.commune_id
 JOIN departments d ON d.department_id = c.department_id
-WHERE s.deleted_at IS NULL
+"""
+
+# Live users with their role name.
+USERS_WITH_ROLE = """
+SELECT u.user_id, u.username, u.role_id, r.nom_role, u.anonymized, u.created_at, u.updated_at
+FROM app_users u
+JOIN (VALUES (1, 'admin'), (2, 'visiteur'), (3, 'prestataire')) r(role_id, nom_role) ON r.role_id = u.role_id
+WHERE u.deleted_at IS NULL
+"""
+
+# Itinerary headers with the creator's username.
+ITINERARIES_WITH_CREATOR = """
+SELECT i.parcours_id, i.nom_parcours, i.createur_id, u.username AS createur_nom, i.created_at, i.updated_at,
+       i.deleted_at
+FROM itineraries i JOIN app_users u ON u.user_id = i.createur_id
+"""
+
+# Communes with their department and ordinal in (department id, name, id) order.
+COMMUNES_WITH_DEPARTMENT = """
+SELECT c.commune_id, c.code_insee, c.nom_commune, c.nom_commune_breton, c.department_id, d.nom_department,
+       d.nom_department_breton,
+       CAST(row_number() OVER (ORDER BY c.department_id, c.nom_commune COLLATE "C", c.commune_id) AS INTEGER) AS ordinal
+FROM communes c JOIN departments d ON d.department_id = c.department_id
+"""
+
+
+def _itineraries(with_coordinates: bool) -> str:
+    lon = "s.longitude" if with_coordinates else "CAST(NULL AS DOUBLE)"
+    lat = "s.latitude" if with_coordinates else "CAST(NULL AS DOUBLE)"
+    return f"""
+WITH stops AS (
+  SELECT p.parcours_id, p.site_id, p.ordre_visite, {lon} AS longitude, {lat} AS latitude
+  FROM itinerary_stops p
+  JOIN tourist_sites s ON s.site_id = p.site_id
+  JOIN communes c ON c.commune_id = s.commune_id
+  JOIN departments d ON d.department_id = c.department_id
+), nested AS (
+  SELECT parcours_id,
+         list({{'site_id': site_id, 'ordre_visite': ordre_visite, 'longitude': longitude, 'latitude': latitude}}
+              ORDER BY ordre_visite ASC NULLS FIRST, site_id ASC) AS sites
+  FROM stops GROUP BY parcours_id
+)
+SELECT i.parcours_id, i.nom_parcours, i.createur_id, u.username AS createur_nom,
+       coalesce(n.sites, []) AS sites
+FROM itineraries i
+JOIN app_users u ON u.user_id = i.createur_id
+LEFT JOIN nested n ON n.parcours_id = i.parcours_id
+"""
+
+
+# Itineraries with creator and ordered stops, without coordinates.
+PUBLIC_ITINERARIES = _itineraries(False)
+
+# Itineraries with creator and ordered stops, with site coordinates.
+ADMIN_ITINERARIES = _itineraries(True)
+
+# Public catalogue rows of the sites named in itinerary requests.
+REQUESTED_SITE_LOOKUP = f"""
+WITH keys AS (
+  SELECT DISTINCT x.site_id FROM (SELECT unnest(sites) AS x FROM itinerary_requests) WHERE x.site_id IS NOT NULL
+)
+SELECT p.* FROM ({PUBLIC_SITE_CATALOGUE}) p WHERE p.site_id IN (SELECT site_id FROM keys)
+"""
+
+# 'code#commune' split at the first '#'.
+SPLIT_CODE_COMMUNE = """
+SELECT src_seq,
+       CASE WHEN strpos(code_postal_et_nom_commune, '#') > 0
+            THEN substr(code_postal_et_nom_commune, 1, strpos(code_postal_et_nom_commune, '#') - 1)
+            ELSE code_postal_et_nom_commune END AS code,
+       CASE WHEN strpos(code_postal_et_nom_commune, '#') > 0
+            THEN substr(code_postal_et_nom_commune, strpos(code_postal_et_nom_commune, '#') + 1) END AS commune
+FROM poi_docs
+"""
+
+# Normalised site names for keyword matching.
+NORMALIZE_SITE_NAMES = f"""
+SELECT src_seq, {_normalize('nom_site')} AS nom_clean FROM poi_docs
+"""
+
+_NUM = rf"^{WS}*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?{WS}*$"
+
+# 'lat,lon' text parsed into two numbers, both or neither.
+PARSE_POINTS = f"""
+WITH p AS (
+  SELECT src_seq, string_split(point_geo, ',') AS parts FROM activity_feed
+), ok AS (
+  SELECT src_seq, parts,
+         coalesce(len(parts) = 2 AND regexp_matches(parts[1], '{_NUM}') AND regexp_matches(parts[2], '{_NUM}'),
+                  false) AS good
+  FROM p
+)
+SELECT src_seq,
+       CASE WHEN good THEN CAST({_trim('parts[1]')} AS DOUBLE) END AS point_lat,
+       CASE WHEN good THEN CAST({_trim('parts[2]')} AS DOUBLE) END AS point_lon
+FROM ok
+"""
+
+# Missing or zero activity coordinates filled from the point text.
+BACKFILL_COORDINATES = f"""
+WITH pts AS ({PARSE_POINTS}), j AS (
+  SELECT a.src_seq, a.GmapLatitude AS lat, a.GmapLongitude AS lon, p.point_lat, p.point_lon,
+         coalesce((a.GmapLatitude IS NULL OR a.GmapLongitude IS NULL OR a.GmapLatitude = 0 OR a.GmapLongitude = 0
+                   OR isnan(a.GmapLatitude) OR isnan(a.GmapLongitude))
+                  AND p.point_lat IS NOT NULL, false) AS do_fill
+  FROM activity_feed a JOIN pts p USING (src_seq)
+)
+SELECT src_seq,
+       CASE WHEN do_fill THEN point_lat WHEN isnan(lat) THEN NULL ELSE lat END AS latitude,
+       CASE WHEN do_fill THEN point_lon WHEN isnan(lon) THEN NULL ELSE lon END AS longitude,
+       do_fill AS backfilled
+FROM j
+"""
+
+# Commune list fields trimmed of Unicode whitespace.
+TRIM_NAMES = f"""
+SELECT line_no, {_trim('code_officiel_departement')} AS code_department,
+       {_trim('nom_officiel_departement')} AS nom_department,
+       {_trim('code_officiel_commune')} AS code_commune, {_trim('nom_officiel_commune')} AS nom_commune
+FROM commune_list
+"""
+
+# Activity rows whose name or description looks like a person's name.
+PERSON_NAME_FLAGS = f"""
+SELECT src_seq, {_match('SyndicObjectName')} AS name_match, {_match('DetailIDENTDESCRIPTIONCOMMERCIALE')} AS desc_match,
+       {_match('SyndicObjectName')} OR {_match('DetailIDENTDESCRIPTIONCOMMERCIALE')} AS flagged
+FROM activity_feed
+"""
+
+# Site descriptions redacted when missing or mentioning a person.
+REDACT_DESCRIPTIONS = f"""
+SELECT site_id,
+       CASE WHEN {_blank('description')} THEN '{presets.DESCRIPTION_MISSING}'
+            WHEN {_match('description')} THEN '{presets.DESCRIPTION_ON_REQUEST}'
+            ELSE description END AS description_out
+FROM tourist_sites
+"""
+
+# Site names that look like a person replaced by a numbered label.
+MASK_SITE_NAMES = f"""
+SELECT site_id,
+       CASE WHEN {_match('nom_site')} AND coalesce(est_activite, false)
+                 THEN '{presets.ACTIVITY_MASK_LABEL} #' || CAST(site_id AS VARCHAR)
+            WHEN {_match('nom_site')} THEN '{presets.POI_MASK_LABEL} #' || CAST(site_id AS VARCHAR)
+            ELSE nom_site END AS nom_out,
+       {_match('nom_site')} AS masked
+FROM tourist_sites
+"""
+
+# Usernames that may identify a person.
+IDENTIFIABLE_USERNAMES = """
+SELECT user_id, NOT coalesce(regexp_full_match(username, '[a-z0-9_]{4,20}'), false) AS identifiable FROM app_users
+"""
+
+# Activity-or-place recomputed from site names.
+RECLASSIFY_CATALOGUE_SITES = f"""
+WITH n AS (SELECT site_id, est_activite, est_lieu, {_normalize('nom_site')} AS nom_clean FROM tourist_sites),
+c AS (SELECT *, regexp_matches(nom_clean, '(?i){_keywords()}') AS act FROM n)
+SELECT site_id, nom_clean, act AS est_activite_calc, NOT act AS est_lieu_calc,
+       (act = coalesce(est_activite, false)) AND ((NOT act) = coalesce(est_lieu, false)) AS agrees
+FROM c
+"""
+
+# First POI document per (name, categories, coordinates).
+POI_REPEAT_REMOVAL = """
+SELECT _id, nom_site, type_site, description,
+       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+       code_postal_et_nom_commune, updated_at, src_seq
+FROM poi_docs
+QUALIFY row_number() OVER (PARTITION BY nom_site, type_site,
+                                        CASE WHEN isnan(latitude) THEN NULL ELSE latitude END,
+                                        CASE WHEN isnan(longitude) THEN NULL ELSE longitude END
+                           ORDER BY src_seq) = 1
+"""
+
+# Nameless POIs filled from the first named document of their group.
+FILL_NAMES_FROM_GROUP = f"""
+WITH d AS (
+  SELECT src_seq, nom_site, type_site,
+         CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS lat,
+         CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS lon,
+         {_blank('nom_site')} AS blank
+  FROM poi_docs
+), donors AS (
+  SELECT type_site, lat, lon, arg_min(nom_site, src_seq) AS donor FROM d WHERE NOT blank GROUP BY ALL
+)
+SELECT d.src_seq,
+       CASE WHEN d.blank AND x.donor IS NOT NULL THEN x.donor ELSE d.nom_site END AS nom_site,
+       d.blank AND x.donor IS NOT NULL AS filled
+FROM d LEFT JOIN donors x
+  ON d.type_site IS NOT DISTINCT FROM x.type_site AND d.lat IS NOT DISTINCT FROM x.lat
+ AND d.lon IS NOT DISTINCT FROM x.lon
+"""
+
+# Dense site ids above the catalogue maximum, in source order.
+ASSIGN_SITE_IDS = """
+SELECT src_seq, (SELECT coalesce(max(site_id), 0) FROM tourist_sites) + row_number() OVER (ORDER BY src_seq) AS site_id
+FROM poi_docs
+"""
+
+# Commune ids for activity commune names; homonyms resolve to the highest id.
+RESOLVE_COMMUNE_IDS = f"""
+WITH a AS (SELECT src_seq, {_trim('DetailIDENTADRESSECOMMUNE')} AS nom_commune FROM activity_feed),
+ids AS (SELECT nom_commune, max(commune_id) AS commune_id FROM communes GROUP BY nom_commune)
+SELECT a.src_seq, a.nom_commune, CASE WHEN length(a.nom_commune) > 0 THEN ids.commune_id END AS commune_id
+FROM a LEFT JOIN ids ON ids.nom_commune = a.nom_commune
+"""
+
+# Row count of each catalogue table.
+TABLE_COUNTS = """
+SELECT 'departments' AS table_name, count(*) AS row_count FROM departments
+UNION ALL SELECT 'communes', count(*) FROM communes
+UNION ALL SELECT 'tourist_sites', count(*) FROM tourist_sites
+UNION ALL SELECT 'app_users', count(*) FROM app_users
+UNION ALL SELECT 'itineraries', count(*) FROM itineraries
+UNION ALL SELECT 'itinerary_stops', count(*) FROM itinerary_stops
+"""
+
+# Commune names of the feeds that match no catalogue commune.
+UNRESOLVED_COMMUNES = f"""
+WITH names AS (
+  SELECT 'poi_docs' AS source,
+         {_trim("CASE WHEN strpos(code_postal_et_nom_commune, '#') > 0 THEN substr(code_postal_et_nom_commune, strpos(code_postal_et_nom_commune, '#') + 1) END")} AS nom_commune
+  FROM poi_docs
+  UNION ALL
+  SELECT 'activity_feed', {_trim('DetailIDENTADRESSECOMMUNE')} FROM activity_feed
+)
+SELECT source, nom_commune, count(*) AS n_rows FROM names
+WHERE nom_commune IS NOT NULL AND length(nom_commune) > 0
+  AND nom_commune NOT IN (SELECT nom_commune FROM communes WHERE nom_commune IS NOT NULL)
+GROUP BY source, nom_commune
+"""
+
+# First and last five POI documents in source order.
+PREVIEW_ROWS = """
+SELECT * FROM (
+  SELECT 'head' AS "end", CAST(row_number() OVER (ORDER BY src_seq) AS INTEGER) AS pos, * FROM poi_docs
+) WHERE pos <= 5
+UNION ALL
+SELECT * FROM (
+  SELECT 'tail' AS "end", CAST(row_number() OVER (ORDER BY src_seq DESC) AS INTEGER) AS pos, * FROM poi_docs
+) WHERE pos <= 5
+"""
+
+_POI_KEY = "nom_site, type_site, CASE WHEN isnan(latitude) THEN NULL ELSE latitude END, CASE WHEN isnan(longitude) THEN NULL ELSE longitude END"
+
+# Members of repeated POI key groups with group size and rank.
+DUPLICATE_ROWS = f"""
+SELECT * FROM (
+  SELECT _id, src_seq, nom_site, type_site, latitude, longitude,
+         count(*) OVER (PARTITION BY {_POI_KEY}) AS group_size,
+         CAST(row_number() OVER (PARTITION BY {_POI_KEY} ORDER BY src_seq) AS INTEGER) AS group_rank
+  FROM poi_docs
+) WHERE group_size > 1
+"""
+
+# Rows beyond the first per deduplication key of each raw source.
+DUPLICATE_COUNT = f"""
+SELECT 'poi_docs' AS table_name, 'poi_key' AS key_name, count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_POI_KEY} FROM poi_docs)) AS duplicates FROM poi_docs
+UNION ALL
+SELECT 'activity_feed', 'used_columns', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT Updated, SyndicObjectName,
+            CASE WHEN isnan(GmapLatitude) THEN NULL ELSE GmapLatitude END,
+            CASE WHEN isnan(GmapLongitude) THEN NULL ELSE GmapLongitude END, DetailIDENTADRESSEINSEE,
+            DetailIDENTADRESSECOMMUNE, DetailIDENTCATEGORIEACTSPORT, DetailIDENTCATEGORIEACTCULT,
+            DetailIDENTDESCRIPTIONCOMMERCIALE, point_geo FROM activity_feed)) FROM activity_feed
+UNION ALL
+SELECT 'commune_list', 'all_columns', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT code_officiel_departement, nom_officiel_departement,
+            code_officiel_commune, nom_officiel_commune FROM commune_list)) FROM commune_list
+UNION ALL
+SELECT 'commune_list', 'code_officiel_commune', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT code_officiel_commune FROM commune_list))
+FROM commune_list
 """
