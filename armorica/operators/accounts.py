@@ -128,11 +128,13 @@ def patch_rows(target: DataFrame, changes: DataFrame, key: str, allowed, as_of:
         *[F.when(applied(c), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in present else F.col(c)
           for c in target.columns],
         F.greatest(*[applied(c) for c in allowed], F.lit(False)).alias("__changed"),
+        *[applied(c).alias(f"__set_{c}") for c in unique],
     )
     rejects = unmatched
     for u in unique:
         dup = nxt.groupBy(u).agg(F.count("*").alias("__n")).filter(F.col("__n") > 1).select(u)
-        bad = nxt.filter(F.col("__changed")).join(dup, u, "left_semi").select(key, F.lit(f"{u}_taken").alias("reason"))
+        bad = nxt.filter(F.col(f"__set_{u}")).join(dup, u, "left_semi").select(
+            key, F.lit(f"{u}_taken").alias("reason"))
         rejects = rejects.unionByName(bad)
         nxt_bad = bad.select(key, F.lit(True).alias("__bad"))
         reverted = nxt.join(nxt_bad, key, "left")
@@ -143,6 +145,7 @@ def patch_rows(target: DataFrame, changes: DataFrame, key: str, allowed, as_of:
             *[F.when(F.col("__bad").isNotNull(), F.col(f"__old_{c}")).otherwise(F.col(c)).alias(c) if c != key
               else F.col(c) for c in target.columns],
             (F.col("__changed") & F.col("__bad").isNull()).alias("__changed"),
+            *[F.col(f"__set_{c}") for c in unique],
         )
     out = nxt.withColumn(touch, F.when(F.col("__changed"), F.lit(as_of)).otherwise(F.col(touch))).drop("__changed")
     return Outcome(out.select(*target.columns), rejects)
