@@ -1,8 +1,8 @@
 """Delimited text at the edges of the pipeline: feeds in, stage snapshots out and back.
 
 Reads always use a declared schema (never inference).  Writes quote every value so that empty
-strings, edge whitespace, separators, quotes and newlines survive a round trip; a null is the
-one unquoted empty field.  Files are plain UTF-8 without a byte-order mark.
+strings, edge whitespace, separators, quotes and newlines survive a round trip; a null is written
+as a NUL character.  Files are plain UTF-8 without a byte-order mark.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Read-side null token: a quoted empty field is an empty string, an unquoted empty field is null,
-# and no other text should turn into null, so the token is a string that text never holds.
+# Null token of staged files.  Every value is written quoted, nulls included, so a null needs a
+# text of its own; it is the NUL character, which text values do not hold.
 _NO_NULL_TOKEN = "\u0000"
 
 CORRUPT = "_corrupt_record"
@@ -23,7 +23,7 @@ CORRUPT = "_corrupt_record"
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write with a header, every value quoted, overwriting the folder."""
     (df.write.mode("overwrite")
-     .options(header=True, sep=sep, quote='"', escape='"', quoteAll=True, nullValue="", emptyValue='""',
+     .options(header=True, sep=sep, quote='"', escape='"', quoteAll=True, nullValue=_NO_NULL_TOKEN, emptyValue='""',
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, encoding="UTF-8", lineSep="\n")
      .csv(path))
 
