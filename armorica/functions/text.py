@@ -23,7 +23,7 @@ def _col(c) -> Column:
 
 def trim_ws(c) -> Column:
     """Strip every kind of Unicode whitespace from both ends; inner text is kept."""
-    return F.regexp_replace(_col(c), rf"(?U)\A{_WS}+|{_WS}+\z", "")
+    return F.trim(_col(c), F.lit(presets.WS_TEXT))
 
 
 def is_blank(c) -> Column:
@@ -59,8 +59,8 @@ def dedup_tokens(c, sep: str = ";", joiner: str = "; ") -> Column:
 def normalize_text(c) -> Column:
     """Lower-case, keep a-z, French accented letters and whitespace, space out the rest."""
     lowered = F.lower(_col(c))
-    spaced = F.regexp_replace(lowered, rf"(?U)[^a-z{presets.FRENCH_LETTERS}\s\x{{1c}}-\x{{1f}}]", " ")
-    collapsed = F.regexp_replace(spaced, rf"(?U){_WS}+", " ")
+    spaced = F.regexp_replace(lowered, rf"[^a-z{presets.FRENCH_LETTERS}{presets.WS_CHARS}]", " ")
+    collapsed = F.regexp_replace(spaced, rf"{_WS}+", " ")
     return F.coalesce(trim_ws(collapsed), F.lit(""))
 
 
@@ -79,7 +79,7 @@ def parse_bool(c, true_texts=presets.TRUE_TEXTS) -> Column:
     return F.coalesce(F.lower(trim_ws(_col(c).cast("string"))).isin(*true_texts), F.lit(False))
 
 
-_DECIMAL = r"(?U)\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_decimal(c) -> Column:

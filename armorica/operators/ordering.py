@@ -89,7 +89,7 @@ def assign_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 0,
 
     Rows are range-partitioned and sorted on ``order``; each partition numbers its rows, and the
     row counts of the preceding partitions (one small number per partition) give the offset.
-    The numbered rows are checkpointed so that a lost executor cannot renumber them.
+    The numbered rows are written to the shared folder so that a lost executor cannot renumber them.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,7 +100,7 @@ def assign_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 0,
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
     )
-    tagged = cut_lineage(tagged)
+    tagged = cut_lineage(tagged, "ids")
     counts = {r["__pid"]: r["n"] for r in tagged.groupBy("__pid").agg(F.count("*").alias("n")).collect()}
     offsets, total = {}, 0
     for pid in sorted(counts):

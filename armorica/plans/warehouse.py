@@ -209,20 +209,27 @@ class CatalogueRun:
         return self.store.read("tourist_sites", self.version)
 
 
-def clean_sources(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF) -> dict:
-    """Every cleaned source, as lazy plans."""
+def clean_sources(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF,
+                  stage=None) -> dict:
+    """Every cleaned source, as lazy plans.
+
+    ``stage(name, df) -> df`` may store a result and return it read back; the commune reference
+    is staged before the commune extract is derived from it, so it is computed once.
+    """
+    stage = stage or (lambda name, df: df)
     commune_list = read_table(spark, data_dir, "commune_list")
     fetches = read_table(spark, data_dir, "fetch_archive")
     ref = cleaning.normalize_commune_list(commune_list)
+    ref = cleaning.CommuneReference(stage("communes_ref", ref.communes), stage("departments_ref", ref.departments))
     return {
         "communes_ref": ref.communes,
         "departments_ref": ref.departments,
-        "labels": cleaning.clean_labels(flatten_label_envelopes(fetches)),
-        "communes": cleaning.clean_communes(ref),
-        "translations": cleaning.clean_translations(extract_list_pairs(fetches)),
-        "pois": cleaning.clean_pois(read_table(spark, data_dir, "poi_docs"), as_of).rows,
-        "activities": cleaning.clean_activities(
-            cleaning.activity_columns(read_table(spark, data_dir, "activity_feed")), as_of).rows,
+        "labels": stage("labels", cleaning.clean_labels(flatten_label_envelopes(fetches))),
+        "communes": stage("communes", cleaning.clean_communes(ref)),
+        "translations": stage("translations", cleaning.clean_translations(extract_list_pairs(fetches))),
+        "pois": stage("pois", cleaning.clean_pois(read_table(spark, data_dir, "poi_docs"), as_of).rows),
+        "activities": stage("activities", cleaning.clean_activities(
+            cleaning.activity_columns(read_table(spark, data_dir, "activity_feed")), as_of).rows),
     }
 
 
@@ -237,11 +244,13 @@ def build_catalogue(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     root = root or run_dir(spark, "catalogue")
     stage_root = f"{root}/stages/{CatalogStore(spark, root).new_version()}"
-    staged = {}
-    for name, df in clean_sources(spark, data_dir, as_of).items():
+
+    def stage(name, df):
         path = f"{stage_root}/{name}"
         df.write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
+        return spark.read.parquet(path)
+
+    staged = clean_sources(spark, data_dir, as_of, stage)
     merged = merge_sources(pois=staged["pois"], activities=staged["activities"], labels=staged["labels"],
                            communes=staged["communes"], translations=staged["translations"])
     merged.write.mode("overwrite").parquet(f"{stage_root}/merged")

@@ -15,16 +15,22 @@ AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # Time zone of naive local dates in the raw POI feed.
 FEED_TZ = "Europe/Paris"
 
-# Characters that count as whitespace when trimming and matching: Unicode White_Space plus the
-# four C0 separators (U+001C-U+001F) that are also treated as spaces by common string libraries.
-WS = r"[\s\x{1c}-\x{1f}]"
+# Characters that count as whitespace when trimming and matching: the Unicode White_Space set
+# plus the four C0 separators U+001C-U+001F, which common string libraries also treat as spaces.
+# Spelled out so that patterns need no Unicode mode, which makes matching slower.
+WS_CHARS = r"\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WS = f"[{WS_CHARS}]"
+
+# The same characters as plain text, for trimming without a regular expression.
+WS_TEXT = ("\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+           + "\u2028\u2029\u202f\u205f\u3000")
 
 # Person-name heuristic used while cleaning sources: two capitalised words, code-point ranges
 # (the upper range also covers accented lower-case letters).
-PERSON_PATTERN_ETL = r"(?U)[A-ZÀ-Ÿ][a-zà-ÿ]+[\s\x{1c}-\x{1f}]+[A-ZÀ-Ÿ][a-zà-ÿ]+"
+PERSON_PATTERN_ETL = rf"[A-ZÀ-Ÿ][a-zà-ÿ]+{WS}+[A-ZÀ-Ÿ][a-zà-ÿ]+"
 
 # Person-name heuristic used when serving public views: ASCII capitalised words only.
-PERSON_PATTERN_SERVING = r"(?U)[A-Z][a-z]+[\s\x{1c}-\x{1f}]+[A-Z][a-z]+"
+PERSON_PATTERN_SERVING = rf"[A-Z][a-z]+{WS}+[A-Z][a-z]+"
 
 # Anonymous handle: 4 to 20 characters from a-z, 0-9 and underscore, the whole text.
 ANONYMOUS_USERNAME = r"\A[a-z0-9_]{4,20}\z"

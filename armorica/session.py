@@ -40,15 +40,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make the SparkContext checkpoint to the shared folder named in the session."""
-    d = shared_dir(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{d}/checkpoints")
-
+def cut_lineage(df: DataFrame, job: str = "lineage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return the table read back.
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and return it with a short plan."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    The result survives executor loss (it is stored, not cached) and has a short plan.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
