@@ -6,10 +6,11 @@ a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armorica.operators import views
+from armorica.operators.ordering import assign_ids
 from armorica.session import read_table
 
 
@@ -38,13 +39,10 @@ def sites_with_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 def communes_with_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communes with their department and their position in (department id, name, id) order."""
     j = views.communes_with_department(_t(spark, data_dir, "communes"), _t(spark, data_dir, "departments"))
-    # Whole-table ordinal: a global window is acceptable here because the commune reference
-    # is a fixed-size table (about a thousand rows), not one that grows with the data.
-    w = F.row_number().over(Window.orderBy("department_id", "nom_commune", "commune_id"))
-    return j.select(
-        "commune_id", "code_insee", "nom_commune", "nom_commune_breton", "department_id", "nom_department",
-        "nom_department_breton", w.cast("int").alias("ordinal"),
-    )
+    cols = ["commune_id", "code_insee", "nom_commune", "nom_commune_breton", "department_id", "nom_department",
+            "nom_department_breton"]
+    ranked = assign_ids(j.select(*cols), ["department_id", "nom_commune", "commune_id"], "ordinal")
+    return ranked.select(*cols, F.col("ordinal").cast("int").alias("ordinal"))
 
 
 def users_with_role(spark: SparkSession, data_dir: str) -> DataFrame:
