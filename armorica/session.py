@@ -7,6 +7,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Adaptive execution settings the jobs rely on at scale: runtime re-planning with measured sizes,
+# merging of small shuffle partitions, and splitting of skewed join partitions.  A hot key (one
+# commune, one creator, one provider) may hold a large share of a table; the jobs' aggregations
+# combine map-side, and the joins of such a key against a one-row-per-key side are split here.
+ADAPTIVE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def with_adaptive_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add ``ADAPTIVE_SETTINGS`` to a session builder."""
+    for key, value in ADAPTIVE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table in a data folder."""

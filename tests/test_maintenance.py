@@ -36,6 +36,17 @@ def test_delete_users_holds_creators_and_clears_providers(spark):
     assert prov == {100: None, 101: None, 102: 3}
 
 
+
+def test_set_null_where_keeps_null_references_and_columns(spark):
+    sites = spark.createDataFrame([(100, "s", None, None), (101, "t", 2, None), (102, "u", 3, None),
+                                   (103, "v", None, None), (104, "w", 2, None)], SITES)
+    keys = spark.createDataFrame([(2,), (2,), (None,), (7,)], "user_id long")
+    out = M.set_null_where(sites, "prestataire_id", keys)
+    assert out.columns == sites.columns
+    assert out.schema == sites.schema
+    prov = sorted((r["site_id"], r["prestataire_id"]) for r in out.collect())
+    assert prov == [(100, None), (101, None), (102, 3), (103, None), (104, None)]
+
 def test_purge_order_and_cutoff(spark):
     u = users(spark, [(1, "a", 1, OLD, False), (2, "b", 3, OLD, False), (3, "c", 1, OLD, False),
                       (4, "d", 1, EDGE, False)])
