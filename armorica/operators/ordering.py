@@ -65,22 +65,27 @@ def fill_from_group(df: DataFrame, col: str, keys: Sequence[str], order, blank:
     """Give rows whose ``col`` is blank the value of the group's first non-blank row.
 
     The group's donor is the non-blank row with the smallest ``order``, even when it comes later
-    than the row it fills.  Donors are found by aggregation (one row per group) and joined back,
-    so a hot group never has to fit in one task: the join side is one row per group and the
-    big side may be split by adaptive skew handling.
+    than the row it fills.  Donors are found by aggregation (one row per group, combined
+    map-side), and only the blank rows are joined to them: rows that already have a value never
+    take part in the join's shuffle.  A hot group never has to fit in one task, because the
+    donor side holds one row per group and adaptive skew handling may split the blank side.
     """
+    is_blank = F.coalesce(blank, F.lit(False))
     donors = (
-        df.filter(~blank)
+        df.filter(~is_blank)
         .groupBy(*keys)
         .agg(F.min_by(F.col(col), order_key(order)).alias("__donor"))
     )
-    joined = join_null_safe(df, donors, keys, "left")
-    replace = blank & F.col("__donor").isNotNull()
+    joined = join_null_safe(df.filter(is_blank), donors, keys, "left")
     # Both columns are computed from the row as it was before the fill.
-    new_cols = {col: F.when(replace, F.col("__donor")).otherwise(F.col(col))}
+    new_cols = {col: F.coalesce(F.col("__donor"), F.col(col))}
     if filled_flag:
-        new_cols[filled_flag] = replace
-    return joined.withColumns(new_cols).drop("__donor")
+        new_cols[filled_flag] = F.col("__donor").isNotNull()
+    filled = joined.withColumns(new_cols).drop("__donor")
+    kept = df.filter(~is_blank)
+    if filled_flag:
+        kept = kept.withColumn(filled_flag, F.lit(False))
+    return filled.unionByName(kept)
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 0,
