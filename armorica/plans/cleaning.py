@@ -158,13 +158,15 @@ def poi_finish(named: DataFrame) -> DataFrame:
     return out.withColumns({"est_activite": act, "est_lieu": lieu})
 
 
-def clean_pois(docs: DataFrame, as_of: datetime = presets.AS_OF) -> Cleaned:
+def clean_pois(docs: DataFrame, as_of: datetime = presets.AS_OF, keep_categories: bool = False) -> Cleaned:
     """Clean POI documents.
 
     Steps: split the commune field (null code '00000', null commune 'Inconnu'); label categories;
     parse dates (run day as fallback); null coordinates become 0; keep the first document per
     (name, categories, coordinates); give blank names the group's first name; drop rows still
     blank; flag and mask person names; redact descriptions; classify activity versus place.
+    The category labels are used for the steps and then dropped, unless ``keep_categories``
+    asks for them as a ``categories`` column.
     """
     prepared = poi_prepared(docs, as_of)
     first = ordering.dedup_first(prepared, POI_REPEAT_KEY, "src_seq")
@@ -172,7 +174,8 @@ def clean_pois(docs: DataFrame, as_of: datetime = presets.AS_OF) -> Cleaned:
     filled = ordering.fill_from_group(first, "nom_site", POI_GROUP_KEY, "src_seq", blank, filled_flag="__filled")
     staged = filled.withColumn("__kept", ~T.is_blank("nom_site"))
     finished = poi_finish(staged.filter("__kept"))
-    rows = finished.select(*POI_COLUMNS)
+    extra = [F.col("cats").alias("categories")] if keep_categories else []
+    rows = finished.select(*POI_COLUMNS, *extra)
     counts_in = docs.agg(F.count("*").alias("input"), F.count("*").alias("repeats_dropped"))
     counts_mid = staged.agg(
         (-F.count("*")).alias("repeats_dropped"),

@@ -47,14 +47,41 @@ def first_by_name(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min_by(F.col(value), F.struct("fetch_id", "item_pos")).alias(out))
 
 
+def insee_codes_from_postal(pois: DataFrame, communes_ref: DataFrame) -> DataFrame:
+    """Replace the postal code that POI documents carry as ``code_insee`` by the commune's code.
+
+    A POI's commune is the official commune with the same trimmed name whose department code
+    starts its postal code; among homonyms of one department the smallest code wins.  Rows with
+    no such commune keep their postal code.  The official list is joined on the name with the
+    few same-name communes gathered per name, so each row picks its department locally.
+    """
+    by_name = communes_ref.filter(F.col("nom_commune").isNotNull()).groupBy(
+        F.col("nom_commune").alias("__name")).agg(
+        F.collect_list(F.struct(F.col("code_department").alias("dep"), F.col("code_commune").alias("code")))
+        .alias("__cands"))
+    postal = T.trim_ws("code_insee")
+    j = pois.withColumn("__name", T.trim_ws("nom_commune")).join(by_name, "__name", "left")
+    hits = F.filter(F.col("__cands"), lambda c: postal.startswith(c["dep"]))
+    code = F.array_min(F.transform(hits, lambda c: c["code"]))
+    return j.withColumn("code_insee", F.coalesce(code, F.col("code_insee"))).drop("__name", "__cands")
+
+
 def merge_sources(*, pois: DataFrame, activities: DataFrame, labels: DataFrame, communes: DataFrame,
-                  translations: DataFrame) -> DataFrame:
+                  translations: DataFrame, communes_ref: DataFrame | None = None,
+                  resolve_postal_codes: bool = False) -> DataFrame:
     """Union cleaned POIs and activities and enrich them; no deduplication across sources.
 
     Activities whose trimmed commune is blank are dropped.  Text is trimmed; then the heritage
     label (by code), the department (by code) and the Breton names (by exact commune and
     department name, first translation row) are attached with left joins on small lookups.
+    POI documents carry a postal code where activities carry the official commune code; with
+    ``resolve_postal_codes`` (and the official list as ``communes_ref``) POI codes are first
+    mapped to official codes by ``insee_codes_from_postal``, so the code joins can match them.
     """
+    if resolve_postal_codes:
+        if communes_ref is None:
+            raise ValueError("resolve_postal_codes needs the official commune list as communes_ref")
+        pois = insee_codes_from_postal(pois, communes_ref)
     p = pois.withColumn("src_rank", F.lit(0))
     a = activities.filter(~T.is_blank("nom_commune")).withColumns(
         {"src_rank": F.lit(1), "est_lieu": F.lit(False)})

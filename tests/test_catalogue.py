@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from armorica.plans import catalogue_jobs as cj
 from armorica.plans import catalogue_views as cv
+from armorica.plans import cleaning
 from armorica.plans import warehouse
 from armorica.operators import maintenance as M
 
@@ -62,3 +63,40 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = cj.clean_pois(spark, sf0001).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_postal_codes_resolve_by_name_and_department(spark):
+    ref = spark.createDataFrame(
+        [("81001", "Quergastel", "81"), ("82005", "Quergastel", "82"), ("81010", "Lannec", "81"),
+         ("81003", "Lannec", "81")],
+        "code_commune string, nom_commune string, code_department string")
+    pois = spark.createDataFrame(
+        [(1, "81440", " Quergastel "), (2, "82300", "Quergastel"), (3, "83000", "Quergastel"),
+         (4, "81200", None), (5, "81700", "Lannec"), (6, None, "Lannec"), (7, "81100", "Inconnue")],
+        "src_seq long, code_insee string, nom_commune string")
+    out = warehouse.insee_codes_from_postal(pois, ref)
+    assert out.columns == pois.columns
+    got = {r["src_seq"]: r["code_insee"] for r in out.collect()}
+    assert got == {1: "81001", 2: "82005", 3: "83000", 4: "81200", 5: "81003", 6: None, 7: "81100"}
+
+
+def test_merge_can_resolve_postal_codes(spark, sf0001):
+    s = warehouse.clean_sources(spark, sf0001)
+    inputs = {k: s[k] for k in ("pois", "activities", "labels", "communes", "translations")}
+    plain = warehouse.merge_sources(**inputs)
+    resolved = warehouse.merge_sources(**inputs, communes_ref=s["communes_ref"], resolve_postal_codes=True)
+    assert resolved.count() == plain.count()
+    assert resolved.columns == plain.columns
+    known = s["communes"].select("code_insee")
+    hits_plain = plain.filter("src_rank = 0").join(known, "code_insee", "left_semi").count()
+    hits_resolved = resolved.filter("src_rank = 0").join(known, "code_insee", "left_semi").count()
+    assert hits_resolved > hits_plain
+
+
+def test_clean_pois_can_keep_categories(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/poi_docs.parquet")
+    plain = cleaning.clean_pois(docs).rows
+    kept = cleaning.clean_pois(docs, keep_categories=True).rows
+    assert kept.columns == plain.columns + ["categories"]
+    assert kept.drop("categories").exceptAll(plain).count() == 0
+    assert kept.filter(F.col("categories").isNull()).count() == 0
