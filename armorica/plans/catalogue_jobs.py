@@ -106,6 +106,17 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def merged_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged rows that a load into an empty catalogue leaves out, with the reason.
+
+    The reason is 'blank_name' or 'unresolved_commune' (the commune name matches no commune the
+    load created).  Rows left out only because they repeat an earlier row's content are loaded
+    once and are not rejects.
+    """
+    merged = merge_sources(spark, data_dir)
+    return warehouse.load_warehouse(merged).rejected_sites
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site table of a load of the merged rows into an empty catalogue."""
     return warehouse.build_catalogue(spark, data_dir).sites()

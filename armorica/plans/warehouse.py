@@ -175,13 +175,19 @@ def load_sites(existing: DataFrame | None, merged: DataFrame, communes: DataFram
     """Insert named merged rows resolved to a commune by name (homonyms: highest id).
 
     Rows equal to an earlier one (or to a stored site) in every content column are loaded once.
-    Returns (sites, rejected rows, unresolved commune names).
+    Returns (sites, rejected rows with their reason, unresolved commune names).  A row is
+    rejected for a blank name ('blank_name') or a commune name that matches no loaded commune
+    ('unresolved_commune').
     """
-    named = merged.filter(~T.is_blank("nom_site"))
+    blank = T.is_blank("nom_site")
+    named = merged.filter(~blank)
     ids = commune_ids_by_name(communes)
     resolved = named.join(ids, "nom_commune", "left")
-    rejected = resolved.filter(F.col("commune_id").isNull()).select("src_rank", "src_seq", "nom_site", "nom_commune")
-    unresolved = rejected.groupBy("nom_commune").agg(F.count("*").alias("n_rows"))
+    unmatched = resolved.filter(F.col("commune_id").isNull())
+    reject_cols = ["src_rank", "src_seq", "nom_site", "nom_commune"]
+    rejected = merged.filter(blank).select(*reject_cols, F.lit("blank_name").alias("reason")).unionByName(
+        unmatched.select(*reject_cols, F.lit("unresolved_commune").alias("reason")))
+    unresolved = unmatched.groupBy("nom_commune").agg(F.count("*").alias("n_rows"))
     ok = resolved.filter(F.col("commune_id").isNotNull()).select(
         "src_rank", "src_seq", *SITE_CONTENT, "created_at", "updated_at")
     first = ordering.dedup_first(ok, SITE_CONTENT, MERGE_ORDER)
@@ -231,6 +237,7 @@ class CatalogueRun:
     version: str
     unresolved_communes: DataFrame
     counts: DataFrame
+    rejected_sites: DataFrame
 
     def sites(self) -> DataFrame:
         return self.store.read("tourist_sites", self.version)
@@ -290,4 +297,4 @@ def build_catalogue(spark: SparkSession, data_dir: str, root: str | None = None,
     version = target.write(load.tables)
     written = {n: target.read(n, version) for n in load.tables}
     target.publish(version, written.keys())
-    return CatalogueRun(target, version, load.unresolved_communes, table_counts(written))
+    return CatalogueRun(target, version, load.unresolved_communes, table_counts(written), load.rejected_sites)

@@ -100,3 +100,19 @@ def test_clean_pois_can_keep_categories(spark, sf0001):
     assert kept.columns == plain.columns + ["categories"]
     assert kept.drop("categories").exceptAll(plain).count() == 0
     assert kept.filter(F.col("categories").isNull()).count() == 0
+
+
+def test_merged_rejects_account_for_every_unloaded_row(spark, sf0001):
+    run = warehouse.build_catalogue(spark, sf0001)
+    merged = cj.merge_sources(spark, sf0001)
+    rejects = cj.merged_rejects(spark, sf0001)
+    names = run.store.read("communes", run.version).select("nom_commune").distinct()
+    named = merged.filter(F.length(F.trim(F.col("nom_site"))) > 0)
+    resolved = named.join(names, "nom_commune", "left_semi").count()
+    assert rejects.count() + resolved == merged.count()
+    assert rejects.select("src_rank", "src_seq").distinct().count() == rejects.count()
+    blank = rejects.filter(F.col("reason") == "blank_name")
+    assert blank.filter(F.length(F.trim(F.coalesce(F.col("nom_site"), F.lit("")))) > 0).count() == 0
+    unresolved = rejects.filter(F.col("reason") == "unresolved_commune")
+    assert unresolved.join(names, "nom_commune", "left_semi").count() == 0
+    assert run.rejected_sites.count() == rejects.count()
