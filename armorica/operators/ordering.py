@@ -94,7 +94,9 @@ def assign_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 0,
 
     Rows are range-partitioned and sorted on ``order``; each partition numbers its rows, and the
     row counts of the preceding partitions (one small number per partition) give the offset.
-    The numbered rows are written to the shared folder so that a lost executor cannot renumber them.
+    The offsets form a table of one row per partition, broadcast to the numbering step; its size
+    is bounded by the partition count, not by the data.  The numbered rows are written to the
+    shared folder so that a lost executor cannot renumber them.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -107,18 +109,15 @@ def assign_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 0,
     )
     tagged = cut_lineage(tagged, "ids")
     counts = {r["__pid"]: r["n"] for r in tagged.groupBy("__pid").agg(F.count("*").alias("n")).collect()}
-    offsets, total = {}, 0
+    rows, total = [], 0
     for pid in sorted(counts):
-        offsets[pid] = total
+        rows.append((pid, total))
         total += counts[pid]
-    if offsets:
-        offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
-        offset = offset_map[F.col("__pid")]
-    else:
-        offset = F.lit(0)
+    offsets = spark.createDataFrame(rows, "__pid int, __off long")
     within = F.col("__pos") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    out = tagged.withColumn(id_col, (F.lit(start) + offset + within + 1).cast("long"))
-    return out.drop("__pid", "__pos")
+    out = tagged.join(F.broadcast(offsets), "__pid", "inner")
+    out = out.withColumn(id_col, (F.lit(start) + F.col("__off") + within + 1).cast("long"))
+    return out.drop("__pid", "__pos", "__off")
 
 
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: str, rank_col: str,
