@@ -361,3 +361,158 @@ SELECT 'commune_list', 'code_officiel_commune', count(*),
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT code_officiel_commune FROM commune_list))
 FROM commune_list
 """
+
+# Official commune reference: trimmed lines with both codes, first line per commune code, and
+# departments numbered by the first line of each department code.
+NORMALIZE_COMMUNE_LIST = f"""
+WITH t AS (
+    SELECT line_no, {_trim('code_officiel_departement')} AS code_department,
+           {_trim('nom_officiel_departement')} AS nom_department,
+           {_trim('code_officiel_commune')} AS code_commune, {_trim('nom_officiel_commune')} AS nom_commune
+    FROM commune_list
+), k AS (
+    SELECT * FROM t WHERE NOT {_blank('code_department')} AND NOT {_blank('code_commune')}
+), dep_first AS (
+    SELECT code_department, nom_department, line_no FROM k
+    QUALIFY row_number() OVER (PARTITION BY code_department ORDER BY line_no) = 1
+), deps AS (
+    SELECT code_department, nom_department, row_number() OVER (ORDER BY line_no) AS department_id FROM dep_first
+), com AS (
+    SELECT code_commune, nom_commune, code_department FROM k
+    QUALIFY row_number() OVER (PARTITION BY code_commune ORDER BY line_no) = 1
+)
+SELECT c.code_commune, c.nom_commune, c.code_department, d.nom_department, d.department_id::BIGINT AS department_id
+FROM com c JOIN deps d USING (code_department)
+"""
+
+# Commune extract used to enrich sites: the reference with 'Inconnu' for missing names.
+CLEAN_COMMUNES = f"""
+SELECT code_commune AS code_insee, coalesce(nom_commune, '{presets.UNKNOWN_NAME}') AS nom_commune,
+       coalesce(nom_department, '{presets.UNKNOWN_NAME}') AS nom_department
+FROM ({NORMALIZE_COMMUNE_LIST})
+"""
+
+# Category labels of each POI: the text after the last '#' of each '|'-separated URI, and the
+# same labels with empty tokens and later repeats removed.
+CATEGORY_LABELS = f"""
+WITH l AS (
+    SELECT src_seq,
+           CASE WHEN {_blank('type_site')} THEN '{presets.UNKNOWN_CATEGORY}'
+                ELSE array_to_string(list_transform(string_split(type_site, '|'),
+                                     lambda p: {_trim("regexp_extract(p, '[^#]*$')")}), '; ')
+           END AS labels
+    FROM poi_docs
+), tok AS (
+    SELECT src_seq, labels,
+           list_filter(list_transform(string_split(labels, ';'), lambda t: {_trim('t')}),
+                       lambda t: length(t) > 0) AS tokens
+    FROM l
+)
+SELECT src_seq, labels,
+       array_to_string(list_filter(tokens, lambda t, i: list_position(tokens, t) = i), '; ') AS labels_dedup
+FROM tok
+"""
+
+# Update times of POIs and activities read as instants: ISO with offset or Z, UTC date-times,
+# UTC dates and day-first UTC date-times; anything else falls back to the run day.
+_PARSED = """coalesce(
+    CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?([+-][0-9]{2}:[0-9]{2}|Z)')
+         THEN try_strptime(replace(raw, 'Z', '+00:00'), ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z']) END,
+    CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(raw || '+00:00', '%Y-%m-%d %H:%M:%S%z') END,
+    CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(raw || '+00:00', '%Y-%m-%d%z') END,
+    CASE WHEN regexp_full_match(raw, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+         THEN try_strptime(raw || '+00:00', '%d/%m/%Y %H:%M%z') END
+)"""
+
+PARSE_UPDATE_TIMES = f"""
+WITH raw AS (
+    SELECT 'poi_docs' AS source, src_seq AS seq, updated_at AS raw FROM poi_docs
+    UNION ALL
+    SELECT 'activity_feed' AS source, src_seq AS seq, "Updated" AS raw FROM activity_feed
+)
+SELECT source, seq, raw, coalesce({_PARSED}, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS parsed,
+       {_PARSED} IS NULL AS fallback
+FROM raw
+"""
+
+# Incoming usernames with identifiable ones replaced by 'user_<id>', and whether the result
+# equals another row's username.
+SANITIZE_USERNAMES = """
+WITH t AS (
+    SELECT user_id, username AS username_in,
+           CASE WHEN NOT coalesce(regexp_full_match(username, '[a-z0-9_]{4,20}'), false)
+                THEN 'user_' || CAST(user_id AS VARCHAR) ELSE username END AS username_out
+    FROM app_users
+)
+SELECT user_id, username_in, username_out,
+       EXISTS (SELECT 1 FROM app_users o WHERE o.username = t.username_out AND o.user_id <> t.user_id) AS collides
+FROM t
+"""
+
+# Columns and Spark type names of the raw feeds, in table order.
+RAW_FEED_COLUMNS = {
+    "poi_docs": (("_id", "string"), ("nom_site", "string"), ("type_site", "string"), ("description", "string"),
+                 ("latitude", "double"), ("longitude", "double"), ("code_postal_et_nom_commune", "string"),
+                 ("updated_at", "string"), ("src_seq", "bigint")),
+    "activity_feed": (("src_seq", "bigint"), ("SyndicObjectID", "string"), ("Updated", "string"),
+                      ("SyndicObjectName", "string"), ("GmapLatitude", "double"), ("GmapLongitude", "double"),
+                      ("DetailIDENTADRESSEINSEE", "string"), ("DetailIDENTADRESSECOMMUNE", "string"),
+                      ("DetailIDENTCATEGORIEACTSPORT", "string"), ("DetailIDENTCATEGORIEACTCULT", "string"),
+                      ("DetailIDENTDESCRIPTIONCOMMERCIALE", "string"), ("point_geo", "string"),
+                      ("DetailIDENTTELEPHONE", "string")),
+    "poi_feed": (("Nom_du_POI", "string"), ("Categories_de_POI", "string"), ("Description", "string"),
+                 ("Latitude", "string"), ("Longitude", "string"), ("Code_postal_et_commune", "string"),
+                 ("Date_de_mise_a_jour", "string"), ("src_seq", "bigint")),
+}
+
+
+def _null_rows(table: str) -> str:
+    cols = [c for c, _ in RAW_FEED_COLUMNS[table]]
+    per_col = [
+        f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL) AS null_count,
+       count(*) AS total,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE "{c}" IS NULL) * 100.0::DOUBLE / count(*) END AS null_pct
+FROM {table}"""
+        for c in cols
+    ]
+    nulls = " + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in cols)
+    total = f"""SELECT '{table}' AS table_name, '*' AS column_name, {nulls} AS null_count, count(*) AS total,
+       NULL::DOUBLE AS null_pct
+FROM {table}"""
+    return "\nUNION ALL\n".join(per_col + [total])
+
+
+# Null count and percentage per column of each raw feed, plus one total row per feed.
+NULL_PROFILE = "\nUNION ALL\n".join(_null_rows(t) for t in ("poi_docs", "activity_feed", "poi_feed"))
+
+
+def _as_text(c: str, dtype: str) -> str:
+    if dtype == "double":
+        return f'CAST(CASE WHEN "{c}" = 0 THEN 0.0::DOUBLE ELSE "{c}" END AS VARCHAR)'
+    return f'CAST("{c}" AS VARCHAR)'
+
+
+# Distinct non-null values per activity feed column, listed in code-point order when at most ten.
+DISTINCT_PROFILE = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(DISTINCT {_as_text(c, t)})::BIGINT AS distinct_count,
+       CASE WHEN count(DISTINCT {_as_text(c, t)}) <= 10
+            THEN coalesce(list_sort(list_distinct(list({_as_text(c, t)}) FILTER (WHERE "{c}" IS NOT NULL))),
+                          []::VARCHAR[]) END AS sample_values
+FROM activity_feed"""
+    for c, t in RAW_FEED_COLUMNS["activity_feed"]
+)
+
+# Per-column summary of the POI documents: non-null and distinct counts and the most frequent
+# value (ties to the smallest value).
+DESCRIBE_TABLE = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+    WITH f AS (SELECT "{c}" AS v, count(*) AS n FROM poi_docs WHERE "{c}" IS NOT NULL GROUP BY 1)
+    SELECT '{c}' AS column_name, '{t}' AS data_type, coalesce(sum(n), 0)::BIGINT AS non_null,
+           count(*)::BIGINT AS distinct_values,
+           (SELECT CAST(v AS VARCHAR) FROM f ORDER BY n DESC, v ASC LIMIT 1) AS top,
+           max(n)::BIGINT AS freq
+    FROM f)"""
+    for c, t in RAW_FEED_COLUMNS["poi_docs"]
+)
