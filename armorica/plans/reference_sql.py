@@ -516,3 +516,100 @@ DESCRIBE_TABLE = "\nUNION ALL\n".join(
     FROM f)"""
     for c, t in RAW_FEED_COLUMNS["poi_docs"]
 )
+
+# Live, not yet anonymised users with identifiable names get 'user_<id>', unless another user
+# already has that name.
+PSEUDONYMIZE_USERS = f"""
+WITH c AS (
+    SELECT *, CASE WHEN deleted_at IS NULL AND NOT coalesce(anonymized, false)
+                        AND NOT coalesce(regexp_full_match(username, '[a-z0-9_]{{4,20}}'), false)
+                   THEN 'user_' || CAST(user_id AS VARCHAR) END AS pseudo
+    FROM app_users
+), a AS (
+    SELECT *, pseudo IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM app_users o WHERE o.username = c.pseudo AND o.user_id <> c.user_id)
+              AS apply
+    FROM c
+)
+SELECT user_id, CASE WHEN apply THEN pseudo ELSE username END AS username, password_hash, role_id, deleted_at,
+       CASE WHEN apply THEN true ELSE anonymized END AS anonymized, created_at,
+       CASE WHEN apply THEN TIMESTAMPTZ '{presets.AS_OF.isoformat()}' ELSE updated_at END AS updated_at
+FROM a
+"""
+
+# Retention purge report: itineraries, then sites, then users deleted before the cutoff; stops
+# of purged itineraries or sites; creators of remaining itineraries held; providers cleared.
+PURGE_EXPIRED = f"""
+WITH k AS (SELECT TIMESTAMPTZ '{presets.AS_OF.isoformat()}' - INTERVAL {presets.RETENTION_DAYS} DAY AS cutoff),
+it_gone AS (SELECT parcours_id FROM itineraries, k WHERE deleted_at < cutoff),
+site_gone AS (SELECT site_id FROM tourist_sites, k WHERE deleted_at < cutoff),
+stop_gone AS (
+    SELECT parcours_site_id FROM itinerary_stops s
+    WHERE EXISTS (SELECT 1 FROM it_gone g WHERE g.parcours_id = s.parcours_id)
+       OR EXISTS (SELECT 1 FROM site_gone g WHERE g.site_id = s.site_id)
+),
+it_left AS (SELECT * FROM itineraries i WHERE NOT EXISTS (SELECT 1 FROM it_gone g WHERE g.parcours_id = i.parcours_id)),
+user_exp AS (SELECT user_id FROM app_users, k WHERE deleted_at < cutoff),
+user_held AS (SELECT user_id FROM user_exp u WHERE EXISTS (SELECT 1 FROM it_left i WHERE i.createur_id = u.user_id)),
+user_gone AS (SELECT user_id FROM user_exp u WHERE NOT EXISTS (SELECT 1 FROM it_left i WHERE i.createur_id = u.user_id)),
+cleared AS (
+    SELECT site_id FROM tourist_sites s
+    WHERE NOT EXISTS (SELECT 1 FROM site_gone g WHERE g.site_id = s.site_id)
+      AND EXISTS (SELECT 1 FROM user_gone g WHERE g.user_id = s.prestataire_id)
+)
+SELECT 'itinerary' AS entity, parcours_id AS id, 'purged' AS action FROM it_gone
+UNION ALL SELECT 'site', site_id, 'purged' FROM site_gone
+UNION ALL SELECT 'user', user_id, 'purged' FROM user_gone
+UNION ALL SELECT 'user', user_id, 'held' FROM user_held
+UNION ALL SELECT 'stop', parcours_site_id, 'purged' FROM stop_gone
+UNION ALL SELECT 'site_provider', site_id, 'cleared' FROM cleared
+"""
+
+# One row per item listed in successful heritage-label responses whose body is a JSON object:
+# the 'records' list if present, else 'results'; each item's 'fields' object when present.
+FLATTEN_LABEL_ENVELOPES = """
+WITH ok AS (
+    SELECT fetch_id, body::JSON AS j FROM fetch_archive
+    WHERE source = 'labels_api' AND http_status = 200 AND coalesce(json_valid(body), false)
+      AND json_type(body::JSON) = 'OBJECT'
+), lists AS (
+    SELECT fetch_id,
+           CASE WHEN list_contains(json_keys(j), 'records') THEN json_extract(j, '$.records')
+                WHEN list_contains(json_keys(j), 'results') THEN json_extract(j, '$.results') END AS l
+    FROM ok
+), arrays AS (
+    SELECT fetch_id, CASE WHEN json_type(l) = 'ARRAY' THEN json_extract(l, '$[*]') ELSE []::JSON[] END AS arr
+    FROM lists
+), items AS (
+    SELECT fetch_id, unnest(arr) AS item, unnest(generate_series(0, len(arr) - 1)) AS item_pos FROM arrays
+), objs AS (
+    SELECT fetch_id, item_pos,
+           CASE WHEN json_type(item) = 'OBJECT' AND list_contains(json_keys(item), 'fields')
+                THEN json_extract(item, '$.fields') ELSE item END AS o
+    FROM items
+)
+SELECT fetch_id, item_pos::INTEGER AS item_pos,
+       coalesce(CASE WHEN json_type(o) = 'OBJECT' THEN json_extract_string(o, '$.code_insee') END, '') AS code_insee,
+       coalesce(CASE WHEN json_type(o) = 'OBJECT' THEN json_extract_string(o, '$.nom') END, '') AS nom_commune
+FROM objs
+"""
+
+# Heritage labels: trimmed, blank names 'Inconnu', blank codes dropped, first row per code.
+CLEAN_LABELS = f"""
+WITH t AS (
+    SELECT fetch_id, item_pos, {_trim('code_insee')} AS code_insee,
+           CASE WHEN {_blank('nom_commune')} THEN '{presets.UNKNOWN_NAME}' ELSE {_trim('nom_commune')} END AS nom_commune
+    FROM ({FLATTEN_LABEL_ENVELOPES})
+    WHERE NOT {_blank('code_insee')}
+)
+SELECT code_insee, nom_commune, true AS label_cite_caractere FROM t
+QUALIFY row_number() OVER (PARTITION BY code_insee ORDER BY fetch_id, item_pos) = 1
+"""
+
+# Catalogue communes with the heritage label as found in the saved responses and as stored.
+ATTACH_HERITAGE_FLAG = f"""
+SELECT c.commune_id, c.code_insee,
+       coalesce(EXISTS (SELECT 1 FROM ({CLEAN_LABELS}) l WHERE l.code_insee = c.code_insee), false) AS label_web,
+       coalesce(c.label_cite_caractere, false) AS label_stored
+FROM communes c
+"""
