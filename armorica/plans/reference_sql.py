@@ -613,3 +613,98 @@ SELECT c.commune_id, c.code_insee,
        coalesce(c.label_cite_caractere, false) AS label_stored
 FROM communes c
 """
+
+# Every POI document with the fixed document fields; NaN coordinates read as null.
+READ_POI_DOCUMENTS = """
+SELECT _id, nom_site, type_site, description,
+       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+       code_postal_et_nom_commune, updated_at, src_seq
+FROM poi_docs
+"""
+
+# A CSV stage written and read back holds exactly the POI documents.
+STAGE_CSV_ROUNDTRIP = """
+SELECT _id, nom_site, type_site, description, latitude, longitude, code_postal_et_nom_commune, updated_at, src_seq
+FROM poi_docs
+"""
+
+# Accepted itinerary requests (one per request id) numbered above the current maximum in
+# (received_at, request_id) order, with their (site_id, ordre_visite) pairs in list order.
+CREATE_ITINERARIES = f"""
+WITH req AS (
+    SELECT * FROM itinerary_requests
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1
+), st AS (
+    SELECT request_id, unnest(sites) AS s FROM req
+), known AS (
+    SELECT st.request_id, st.s.site_id AS site_id, t.site_id IS NOT NULL AS is_known
+    FROM st LEFT JOIN (SELECT DISTINCT site_id FROM tourist_sites) t ON t.site_id = st.s.site_id
+), flags AS (
+    SELECT request_id, bool_or(site_id IS NULL) AS null_site,
+           bool_or(site_id IS NOT NULL AND NOT is_known) AS unknown_site,
+           count(site_id) > count(DISTINCT site_id) AS repeated_site
+    FROM known GROUP BY request_id
+), ok AS (
+    SELECT r.* FROM req r LEFT JOIN flags f USING (request_id)
+    WHERE NOT {_blank('r.nom_parcours')} AND r.createur_id IS NOT NULL
+      AND EXISTS (SELECT 1 FROM app_users u WHERE u.user_id = r.createur_id)
+      AND NOT coalesce(f.null_site, false) AND NOT coalesce(f.unknown_site, false)
+      AND NOT coalesce(f.repeated_site, false)
+)
+SELECT request_id,
+       (SELECT coalesce(max(parcours_id), 0) FROM itineraries)
+           + row_number() OVER (ORDER BY received_at, request_id) AS parcours_id,
+       nom_parcours, createur_id,
+       TIMESTAMPTZ '{presets.AS_OF.isoformat()}' AS created_at, TIMESTAMPTZ '{presets.AS_OF.isoformat()}' AS updated_at,
+       coalesce(list_transform(sites, lambda s: struct_pack(site_id := s.site_id, ordre_visite := s.ordre_visite)),
+                []) AS sites
+FROM ok
+"""
+
+# Catalogue rules: filled columns, primary keys, unique column sets and references.
+_NOT_NULL = {
+    "departments": ("department_id", "nom_department"),
+    "communes": ("commune_id", "department_id", "nom_commune"),
+    "tourist_sites": ("commune_id", "nom_site", "site_id"),
+    "app_users": ("password_hash", "role_id", "user_id", "username"),
+    "itineraries": ("createur_id", "nom_parcours", "parcours_id"),
+    "itinerary_stops": ("parcours_id", "parcours_site_id", "site_id"),
+}
+_PRIMARY = {"departments": "department_id", "communes": "commune_id", "tourist_sites": "site_id",
+            "app_users": "user_id", "itineraries": "parcours_id", "itinerary_stops": "parcours_site_id"}
+_UNIQUE = (("departments", ("nom_department",)), ("communes", ("code_insee",)), ("app_users", ("username",)),
+           ("itinerary_stops", ("parcours_id", "site_id")))
+_REFERENCES = (("communes", "department_id", "SELECT department_id AS k FROM departments"),
+               ("tourist_sites", "commune_id", "SELECT commune_id AS k FROM communes"),
+               ("tourist_sites", "prestataire_id", "SELECT user_id AS k FROM app_users"),
+               ("app_users", "role_id", "SELECT unnest([1, 2, 3]) AS k"),
+               ("itineraries", "createur_id", "SELECT user_id AS k FROM app_users"),
+               ("itinerary_stops", "parcours_id", "SELECT parcours_id AS k FROM itineraries"),
+               ("itinerary_stops", "site_id", "SELECT site_id AS k FROM tourist_sites"))
+
+
+def _violation_queries():
+    parts = []
+    for t, cols in _NOT_NULL.items():
+        pk = _PRIMARY[t]
+        for c in cols:
+            parts.append(f"""SELECT '{t}' AS table_name, 'not_null' AS rule, '{c}' AS column_name,
+       CAST({pk} AS VARCHAR) AS value, count(*)::BIGINT AS n
+FROM {t} WHERE {c} IS NULL GROUP BY {pk}""")
+    for t, pk in _PRIMARY.items():
+        parts.append(f"""SELECT '{t}', 'primary_key', '{pk}', CAST({pk} AS VARCHAR), count(*)::BIGINT
+FROM {t} WHERE {pk} IS NOT NULL GROUP BY {pk} HAVING count(*) > 1""")
+    for t, cols in _UNIQUE:
+        value = " || ',' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+        nonnull = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        parts.append(f"""SELECT '{t}', 'unique', '{','.join(cols)}', {value}, count(*)::BIGINT
+FROM {t} WHERE {nonnull} GROUP BY {', '.join(cols)} HAVING count(*) > 1""")
+    for t, c, parent in _REFERENCES:
+        parts.append(f"""SELECT '{t}', 'reference', '{c}', CAST({c} AS VARCHAR), count(*)::BIGINT
+FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT k FROM ({parent}) WHERE k IS NOT NULL) GROUP BY {c}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Every violation of the catalogue's not-null, primary-key, unique and reference rules.
+CHECK_CATALOGUE_CONSTRAINTS = _violation_queries()
