@@ -708,3 +708,88 @@ FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT k FROM ({parent}) WHERE k
 
 # Every violation of the catalogue's not-null, primary-key, unique and reference rules.
 CHECK_CATALOGUE_CONSTRAINTS = _violation_queries()
+
+
+def _redacted(x: str) -> str:
+    return (f"CASE WHEN {_blank(x)} THEN '{presets.DESCRIPTION_MISSING}' "
+            f"WHEN {_match(x)} THEN '{presets.DESCRIPTION_ON_REQUEST}' ELSE {x} END")
+
+
+# Cleaned activity rows: commune defaulted, coordinates backfilled from the point text, rows
+# without coordinates and repeats of an earlier line (ten used columns) dropped, person names
+# masked, descriptions redacted, update times parsed.
+CLEAN_ACTIVITIES = f"""
+WITH pts AS ({PARSE_POINTS}), a AS (
+    SELECT f.src_seq, f."Updated" AS raw, f."SyndicObjectName" AS nom_site,
+           CASE WHEN isnan(f."GmapLatitude") THEN NULL ELSE f."GmapLatitude" END AS lat0,
+           CASE WHEN isnan(f."GmapLongitude") THEN NULL ELSE f."GmapLongitude" END AS lon0,
+           f."DetailIDENTADRESSEINSEE" AS code_insee,
+           coalesce(f."DetailIDENTADRESSECOMMUNE", '{presets.UNKNOWN_NAME}') AS nom_commune,
+           f."DetailIDENTCATEGORIEACTSPORT" AS act_sport, f."DetailIDENTCATEGORIEACTCULT" AS act_cult,
+           f."DetailIDENTDESCRIPTIONCOMMERCIALE" AS description, f.point_geo, p.point_lat, p.point_lon
+    FROM activity_feed f JOIN pts p USING (src_seq)
+), b AS (
+    SELECT *, coalesce((lat0 IS NULL OR lon0 IS NULL OR lat0 = 0 OR lon0 = 0) AND point_lat IS NOT NULL, false)
+              AS fill
+    FROM a
+), c AS (
+    SELECT src_seq, raw, nom_site, CASE WHEN fill THEN point_lat ELSE lat0 END AS latitude,
+           CASE WHEN fill THEN point_lon ELSE lon0 END AS longitude, code_insee, nom_commune, act_sport, act_cult,
+           description, point_geo
+    FROM b
+), kept AS (
+    SELECT * FROM c WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY raw, nom_site, latitude, longitude, code_insee, nom_commune,
+                                            act_sport, act_cult, description, point_geo ORDER BY src_seq) = 1
+)
+SELECT src_seq,
+       CASE WHEN {_match('nom_site')} THEN '{presets.ACTIVITY_MASK_LABEL} #' || CAST(src_seq + 1 AS VARCHAR)
+            ELSE nom_site END AS nom_site,
+       {_redacted('description')} AS description,
+       latitude, longitude, code_insee, nom_commune,
+       coalesce({_PARSED}, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS updated_at,
+       coalesce({_PARSED}, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS created_at,
+       true AS est_activite,
+       {_match('nom_site')} OR {_match('description')} AS anonymized
+FROM kept
+"""
+
+# Cleaned POI documents: commune field split with defaults, categories labelled, coordinates
+# defaulted to 0, first document per (name, categories, coordinates), blank names filled from
+# the group's first named document, still-blank rows dropped, person names masked,
+# descriptions redacted, activity versus place from the masked name's keywords.
+CLEAN_POIS = f"""
+WITH cats AS ({CATEGORY_LABELS}), split AS ({SPLIT_CODE_COMMUNE}), d AS (
+    SELECT p.src_seq, p.nom_site, p.description,
+           coalesce(CASE WHEN isnan(p.latitude) THEN NULL ELSE p.latitude END, 0.0) AS latitude,
+           coalesce(CASE WHEN isnan(p.longitude) THEN NULL ELSE p.longitude END, 0.0) AS longitude,
+           coalesce(s.code, '{presets.UNKNOWN_CODE}') AS code_insee,
+           coalesce(s.commune, '{presets.UNKNOWN_NAME}') AS nom_commune,
+           c.labels AS cats, p.updated_at AS raw
+    FROM poi_docs p JOIN cats c USING (src_seq) JOIN split s USING (src_seq)
+), first AS (
+    SELECT * FROM d
+    QUALIFY row_number() OVER (PARTITION BY nom_site, cats, latitude, longitude ORDER BY src_seq) = 1
+), donors AS (
+    SELECT cats, latitude, longitude, arg_min(nom_site, src_seq) AS donor
+    FROM first WHERE NOT {_blank('nom_site')} GROUP BY ALL
+), filled AS (
+    SELECT f.src_seq, CASE WHEN {_blank('f.nom_site')} THEN x.donor ELSE f.nom_site END AS nom_site,
+           f.description, f.latitude, f.longitude, f.code_insee, f.nom_commune, f.raw
+    FROM first f LEFT JOIN donors x
+      ON f.cats IS NOT DISTINCT FROM x.cats AND f.latitude = x.latitude AND f.longitude = x.longitude
+), named AS (
+    SELECT *, {_match('nom_site')} AS hit FROM filled WHERE NOT {_blank('nom_site')}
+), masked AS (
+    SELECT *, CASE WHEN hit THEN '{presets.POI_MASK_LABEL} #' || CAST(src_seq AS VARCHAR) ELSE nom_site END AS final
+    FROM named
+)
+SELECT src_seq, final AS nom_site, {_redacted('description')} AS description, latitude, longitude,
+       code_insee, nom_commune,
+       coalesce({_PARSED}, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS updated_at,
+       coalesce({_PARSED}, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS created_at,
+       hit OR {_match('description')} AS anonymized,
+       regexp_matches({_normalize('final')}, '(?i){_keywords()}') AS est_activite,
+       NOT regexp_matches({_normalize('final')}, '(?i){_keywords()}') AS est_lieu
+FROM masked
+"""
