@@ -793,3 +793,76 @@ SELECT src_seq, final AS nom_site, {_redacted('description')} AS description, la
        NOT regexp_matches({_normalize('final')}, '(?i){_keywords()}') AS est_lieu
 FROM masked
 """
+
+# Character entities decoded in list items: the no-break space, the apostrophe and the five
+# markup escapes ('&amp;' last, so that an escaped entity is decoded only once).
+_ENTITIES = (("&nbsp;", "\u00a0"), ("&#39;", "'"), ("&apos;", "'"), ("&quot;", '"'), ("&lt;", "<"), ("&gt;", ">"),
+             ("&amp;", "&"))
+
+
+def _decode(x: str) -> str:
+    for entity, char in _ENTITIES:
+        x = f"replace({x}, '{entity}', '{char.replace(chr(39), chr(39) * 2)}')"
+    return x
+
+
+# Ordered 'name : Breton name' pairs from the list items of saved translation pages: scripts,
+# styles and comments removed, an item runs to its closing tag, the next item or the list end,
+# inner tags removed, entities decoded, split at the first ':' and trimmed.
+EXTRACT_TRANSLATION_PAIRS = f"""
+WITH pages AS (
+    SELECT fetch_id,
+           regexp_replace(body, '(?is)<script\\b.*?</script\\s*>|<style\\b.*?</style\\s*>|<!--.*?-->', '', 'g') AS visible
+    FROM fetch_archive WHERE source = 'translation_page' AND http_status = 200
+), parts AS (
+    SELECT fetch_id, regexp_split_to_array(visible, '(?i)<li\\b[^>]*>') AS arr FROM pages
+), items AS (
+    SELECT fetch_id, unnest(arr[2:]) AS part, unnest(generate_series(1, len(arr) - 1)) AS n FROM parts
+), texts AS (
+    SELECT fetch_id, n,
+           {_decode("regexp_replace(regexp_replace(part, '(?is)(</li\\s*>|</ul\\s*>|</ol\\s*>).*$', ''), '<[^>]*>', '', 'g')")} AS t
+    FROM items
+), kept AS (
+    SELECT fetch_id, t, row_number() OVER (PARTITION BY fetch_id ORDER BY n) - 1 AS item_pos
+    FROM texts WHERE strpos(t, ':') > 0
+)
+SELECT fetch_id, item_pos::INTEGER AS item_pos, {_trim("substr(t, 1, strpos(t, ':') - 1)")} AS nom,
+       {_trim("substr(t, strpos(t, ':') + 1)")} AS nom_breton
+FROM kept
+"""
+
+# Translation pairs split into commune rows and, for each page's last four items, department
+# rows; rows repeating an earlier row's four names are dropped.
+CLEAN_TRANSLATIONS = f"""
+WITH p AS ({EXTRACT_TRANSLATION_PAIRS}), f AS (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY item_pos DESC)
+              <= {presets.TRANSLATION_DEPARTMENT_ITEMS} AS is_dep
+    FROM p
+), r AS (
+    SELECT fetch_id, item_pos,
+           CASE WHEN NOT is_dep THEN {_trim('nom')} END AS nom_commune,
+           CASE WHEN NOT is_dep THEN {_trim('nom_breton')} END AS nom_commune_breton,
+           CASE WHEN is_dep THEN {_trim('nom')} END AS nom_department,
+           CASE WHEN is_dep THEN {_trim('nom_breton')} END AS nom_department_breton
+    FROM f
+)
+SELECT * FROM r
+QUALIFY row_number() OVER (PARTITION BY nom_commune, nom_commune_breton, nom_department, nom_department_breton
+                           ORDER BY fetch_id, item_pos) = 1
+"""
+
+# Catalogue communes with the Breton commune and department names found on the saved pages.
+ATTACH_TRANSLATIONS = f"""
+WITH t AS ({CLEAN_TRANSLATIONS}), cl AS (
+    SELECT nom_commune, nom_commune_breton FROM t WHERE NOT {_blank('nom_commune')}
+    QUALIFY row_number() OVER (PARTITION BY nom_commune ORDER BY fetch_id, item_pos) = 1
+), dl AS (
+    SELECT nom_department, nom_department_breton FROM t WHERE NOT {_blank('nom_department')}
+    QUALIFY row_number() OVER (PARTITION BY nom_department ORDER BY fetch_id, item_pos) = 1
+)
+SELECT c.commune_id, c.nom_commune, d.nom_department, cl.nom_commune_breton AS nom_commune_breton_web,
+       dl.nom_department_breton AS nom_department_breton_web
+FROM communes c JOIN departments d USING (department_id)
+LEFT JOIN cl ON cl.nom_commune = c.nom_commune
+LEFT JOIN dl ON dl.nom_department = d.nom_department
+"""
