@@ -866,3 +866,102 @@ FROM communes c JOIN departments d USING (department_id)
 LEFT JOIN cl ON cl.nom_commune = c.nom_commune
 LEFT JOIN dl ON dl.nom_department = d.nom_department
 """
+
+# Cleaned POIs and activities (activities with a blank commune dropped) with trimmed text, the
+# heritage label and department by code, and Breton names by exact commune and department name
+# from the first translation row.
+MERGE_SOURCES = f"""
+WITH p AS ({CLEAN_POIS}), a AS ({CLEAN_ACTIVITIES}), u AS (
+    SELECT 0 AS src_rank, src_seq, nom_site, description, latitude, longitude, updated_at, code_insee, nom_commune,
+           created_at, anonymized, est_activite, est_lieu
+    FROM p
+    UNION ALL
+    SELECT 1 AS src_rank, src_seq, nom_site, description, latitude, longitude, updated_at, code_insee, nom_commune,
+           created_at, anonymized, est_activite, false AS est_lieu
+    FROM a WHERE NOT {_blank('nom_commune')}
+), t AS (
+    SELECT src_rank, src_seq, {_trim('nom_site')} AS nom_site, {_trim('description')} AS description, latitude,
+           longitude, updated_at, {_trim('code_insee')} AS code_insee, {_trim('nom_commune')} AS nom_commune,
+           created_at, anonymized, est_activite, est_lieu
+    FROM u
+), lab AS (SELECT DISTINCT code_insee FROM ({CLEAN_LABELS})),
+dep AS (SELECT code_insee, nom_department FROM ({CLEAN_COMMUNES})),
+tr AS ({CLEAN_TRANSLATIONS}), cb AS (
+    SELECT nom_commune, nom_commune_breton FROM tr WHERE nom_commune IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY nom_commune ORDER BY fetch_id, item_pos) = 1
+), db AS (
+    SELECT nom_department, nom_department_breton FROM tr WHERE nom_department IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY nom_department ORDER BY fetch_id, item_pos) = 1
+)
+SELECT t.src_rank::INTEGER AS src_rank, t.src_seq, t.nom_site, t.description, t.latitude, t.longitude, t.updated_at,
+       t.code_insee, t.nom_commune, t.created_at, t.anonymized, t.est_activite, t.est_lieu,
+       lab.code_insee IS NOT NULL AS label_cite_caractere, {_trim('dep.nom_department')} AS nom_department,
+       {_trim('cb.nom_commune_breton')} AS nom_commune_breton,
+       {_trim('db.nom_department_breton')} AS nom_department_breton
+FROM t
+LEFT JOIN lab ON lab.code_insee = t.code_insee
+LEFT JOIN dep ON dep.code_insee = t.code_insee
+LEFT JOIN cb ON cb.nom_commune = t.nom_commune
+LEFT JOIN db ON db.nom_department = dep.nom_department
+"""
+
+# Site table of a load of the merged rows into an empty catalogue: communes of rows with a
+# department, one per code from its first row, numbered by first appearance; named rows
+# resolved by commune name (highest id among homonyms); content repeats loaded once; sites
+# numbered in merge order.
+LOAD_WAREHOUSE = f"""
+WITH m AS ({MERGE_SOURCES}), com_rows AS (
+    SELECT * FROM m WHERE NOT {_blank('nom_department')}
+), com AS (
+    SELECT src_rank, src_seq, nom_commune FROM com_rows WHERE code_insee IS NULL
+    UNION ALL
+    SELECT src_rank, src_seq, nom_commune FROM com_rows WHERE code_insee IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY code_insee ORDER BY src_rank, src_seq) = 1
+), ids AS (
+    SELECT nom_commune, row_number() OVER (ORDER BY src_rank, src_seq) AS commune_id FROM com
+), by_name AS (
+    SELECT nom_commune, max(commune_id) AS commune_id FROM ids GROUP BY nom_commune
+), resolved AS (
+    SELECT m.*, b.commune_id FROM m JOIN by_name b ON b.nom_commune = m.nom_commune
+    WHERE NOT {_blank('m.nom_site')}
+), loaded AS (
+    SELECT * FROM resolved
+    QUALIFY row_number() OVER (PARTITION BY nom_site, est_activite, est_lieu, description, latitude, longitude,
+                                            commune_id, anonymized ORDER BY src_rank, src_seq) = 1
+)
+SELECT row_number() OVER (ORDER BY src_rank, src_seq)::BIGINT AS site_id, nom_site, est_activite, est_lieu,
+       description, latitude, longitude, commune_id::BIGINT AS commune_id, NULL::BIGINT AS prestataire_id,
+       NULL::TIMESTAMPTZ AS deleted_at, created_at, updated_at, anonymized
+FROM loaded
+"""
+
+_OVERRIDES = " UNION ALL ".join(
+    f"SELECT '{n}' AS nom_department, '{b}' AS nom_department_breton, 2 AS src_rank, {i} AS src_seq"
+    for i, (n, b) in enumerate(presets.DEPARTMENT_OVERRIDES))
+
+# Departments after upserting the merged rows' departments and the fixed override by name: the
+# last incoming row wins, existing names keep their id, new names are numbered above the maximum.
+UPSERT_DEPARTMENTS = f"""
+WITH m AS ({MERGE_SOURCES}), inc AS (
+    SELECT nom_department, nom_department_breton, src_rank, src_seq FROM m
+    UNION ALL {_OVERRIDES}
+), k AS (
+    SELECT * FROM inc WHERE NOT {_blank('nom_department')}
+), last AS (
+    SELECT nom_department, nom_department_breton FROM k
+    QUALIFY row_number() OVER (PARTITION BY nom_department ORDER BY src_rank DESC, src_seq DESC) = 1
+), first AS (
+    SELECT nom_department, src_rank, src_seq FROM k
+    QUALIFY row_number() OVER (PARTITION BY nom_department ORDER BY src_rank, src_seq) = 1
+)
+SELECT d.department_id, d.nom_department,
+       CASE WHEN l.nom_department IS NOT NULL THEN l.nom_department_breton ELSE d.nom_department_breton END
+           AS nom_department_breton
+FROM departments d LEFT JOIN last l ON l.nom_department = d.nom_department
+UNION ALL
+SELECT (SELECT coalesce(max(department_id), 0) FROM departments)
+           + row_number() OVER (ORDER BY f.src_rank, f.src_seq) AS department_id,
+       f.nom_department, l.nom_department_breton
+FROM first f JOIN last l ON l.nom_department = f.nom_department
+WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE d.nom_department = f.nom_department)
+"""
