@@ -47,6 +47,16 @@ def test_set_null_where_keeps_null_references_and_columns(spark):
     prov = sorted((r["site_id"], r["prestataire_id"]) for r in out.collect())
     assert prov == [(100, None), (101, None), (102, 3), (103, None), (104, None)]
 
+
+def test_delete_itineraries_ignores_keys_without_itinerary(spark):
+    its = spark.createDataFrame([(10, "x", 1, None), (20, "y", 1, None)], ITS)
+    stops = spark.createDataFrame([(1, 10, 100, 1), (2, 20, 101, 1), (3, 30, 102, 1)], STOPS)
+    keys = spark.createDataFrame([(10,), (30,), (None,)], "parcours_id long")
+    res = M.delete_itineraries(its, stops, keys)
+    assert sorted(r["parcours_site_id"] for r in res.tables["itinerary_stops"].collect()) == [2, 3]
+    assert [r["parcours_id"] for r in res.tables["itineraries"].collect()] == [20]
+    assert [r["parcours_id"] for r in res.report.collect()] == [10]
+
 def test_purge_order_and_cutoff(spark):
     u = users(spark, [(1, "a", 1, OLD, False), (2, "b", 3, OLD, False), (3, "c", 1, OLD, False),
                       (4, "d", 1, EDGE, False)])
