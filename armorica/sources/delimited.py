@@ -20,10 +20,14 @@ _NO_NULL_TOKEN = "\u0000"
 CORRUPT = "_corrupt_record"
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write with a header, every value quoted, overwriting the folder."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", null_text: str = _NO_NULL_TOKEN) -> None:
+    """Write with a header, every value quoted, overwriting the folder.
+
+    Nulls are written as ``null_text``: the NUL token for stages that must keep nulls apart from
+    empty text, or ``""`` for a feed where an empty field means a missing value.
+    """
     (df.write.mode("overwrite")
-     .options(header=True, sep=sep, quote='"', escape='"', quoteAll=True, nullValue=_NO_NULL_TOKEN, emptyValue='""',
+     .options(header=True, sep=sep, quote='"', escape='"', quoteAll=True, nullValue=null_text, emptyValue='""',
               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, encoding="UTF-8", lineSep="\n")
      .csv(path))
 
@@ -41,9 +45,15 @@ def read_staged(spark: SparkSession, path: str, schema: T.StructType, sep: str =
 
 
 def _field_count(line, sep: str):
-    """Number of fields in a raw CSV record (quoted sections may hold separators)."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
-    return F.size(F.split(unquoted, re.escape(sep), -1))
+    """Number of fields in a raw CSV record (quoted sections may hold separators).
+
+    Splitting at every quote leaves the text outside quoted sections at the even positions (a
+    doubled quote inside a section adds an empty piece, which keeps the parity), so separators
+    are counted there only.  No regular expression walks the text, so a field of any length is
+    fine.
+    """
+    outside = F.filter(F.split(line, '"', -1), lambda piece, i: i % 2 == 0)
+    return F.size(F.split(F.array_join(outside, ""), re.escape(sep), -1))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, stage_path: str, sep: str = ";",

@@ -40,6 +40,28 @@ def test_delimited_sets_aside_long_lines(spark):
     assert [r["line_text"] for r in rejects.collect()] == ["6;7;8;9"]
 
 
+
+def test_delimited_counts_fields_of_very_long_lines(spark):
+    d = fresh()
+    long_text = ('word; "quoted" ' * 14000)[:200000]
+    quoted = '"' + long_text.replace('"', '""') + '"'
+    with open(os.path.join(d, "feed.csv"), "w", encoding="utf-8") as f:
+        f.write(f'a;b;c\n1;{quoted};3\n4;{quoted};6;7\n')
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
+    rows, rejects = delimited.read_delimited(spark, os.path.join(d, "feed.csv"), schema, os.path.join(d, "parsed"))
+    got = rows.collect()
+    assert [(r["a"], r["c"]) for r in got] == [("1", "3")]
+    assert got[0]["b"] == long_text
+    assert [len(r["line_text"]) for r in rejects.collect()] == [len(f"4;{quoted};6;7")]
+
+
+def test_feed_written_with_empty_nulls_reads_back_nulls(spark):
+    d = fresh()
+    df = spark.createDataFrame([(1, None, "x"), (2, "", None)], "k long, a string, b string")
+    delimited.write_csv(df, os.path.join(d, "feed"), sep=";", null_text="")
+    rows, _ = delimited.read_delimited(spark, os.path.join(d, "feed"), df.schema, os.path.join(d, "parsed"))
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, None, "x"), (2, None, None)]
+
 def test_label_envelopes(spark):
     bodies = [
         (1, "labels_api", 200, '{"records": [{"fields": {"code_insee": "35001", "nom": " A "}}, {"fields": {}}]}'),
