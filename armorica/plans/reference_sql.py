@@ -965,3 +965,18 @@ SELECT (SELECT coalesce(max(department_id), 0) FROM departments)
 FROM first f JOIN last l ON l.nom_department = f.nom_department
 WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE d.nom_department = f.nom_department)
 """
+
+# POI documents from the raw POI feed: text kept, coordinates read as decimal numbers, and the
+# update date read strictly as a local day in the feed's time zone and written as UTC text.
+_LOCAL_DAY = """CASE WHEN regexp_full_match("Date_de_mise_a_jour", '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN timezone('%s', try_strptime("Date_de_mise_a_jour", '%%Y-%%m-%%d')) END""" % presets.FEED_TZ
+
+SEED_POI_DOCUMENTS = f"""
+SELECT src_seq, "Nom_du_POI" AS nom_site, "Categories_de_POI" AS type_site, "Description" AS description,
+       CASE WHEN regexp_matches("Latitude", '{_NUM}') THEN CAST({_trim('"Latitude"')} AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_matches("Longitude", '{_NUM}') THEN CAST({_trim('"Longitude"')} AS DOUBLE) END AS longitude,
+       "Code_postal_et_commune" AS code_postal_et_nom_commune,
+       strftime(timezone('UTC', coalesce({_LOCAL_DAY}, TIMESTAMPTZ '{presets.AS_OF.isoformat()}')),
+                '%Y-%m-%dT%H:%M:%S+00:00') AS updated_at
+FROM poi_feed
+"""
