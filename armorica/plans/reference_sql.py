@@ -718,8 +718,8 @@ def _redacted(x: str) -> str:
 # Cleaned activity rows: commune defaulted, coordinates backfilled from the point text, rows
 # without coordinates and repeats of an earlier line (ten used columns) dropped, person names
 # masked, descriptions redacted, update times parsed.
-CLEAN_ACTIVITIES = f"""
-WITH pts AS ({PARSE_POINTS}), a AS (
+_ACTIVITY_STEPS = f"""
+pts AS ({PARSE_POINTS}), a AS (
     SELECT f.src_seq, f."Updated" AS raw, f."SyndicObjectName" AS nom_site,
            CASE WHEN isnan(f."GmapLatitude") THEN NULL ELSE f."GmapLatitude" END AS lat0,
            CASE WHEN isnan(f."GmapLongitude") THEN NULL ELSE f."GmapLongitude" END AS lon0,
@@ -737,11 +737,16 @@ WITH pts AS ({PARSE_POINTS}), a AS (
            CASE WHEN fill THEN point_lon ELSE lon0 END AS longitude, code_insee, nom_commune, act_sport, act_cult,
            description, point_geo
     FROM b
-), kept AS (
+), located AS (
     SELECT * FROM c WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+), kept AS (
+    SELECT * FROM located
     QUALIFY row_number() OVER (PARTITION BY raw, nom_site, latitude, longitude, code_insee, nom_commune,
                                             act_sport, act_cult, description, point_geo ORDER BY src_seq) = 1
-)
+)"""
+
+CLEAN_ACTIVITIES = f"""
+WITH {_ACTIVITY_STEPS}
 SELECT src_seq,
        CASE WHEN {_match('nom_site')} THEN '{presets.ACTIVITY_MASK_LABEL} #' || CAST(src_seq + 1 AS VARCHAR)
             ELSE nom_site END AS nom_site,
@@ -758,8 +763,8 @@ FROM kept
 # defaulted to 0, first document per (name, categories, coordinates), blank names filled from
 # the group's first named document, still-blank rows dropped, person names masked,
 # descriptions redacted, activity versus place from the masked name's keywords.
-CLEAN_POIS = f"""
-WITH cats AS ({CATEGORY_LABELS}), split AS ({SPLIT_CODE_COMMUNE}), d AS (
+_POI_STEPS = f"""
+cats AS ({CATEGORY_LABELS}), split AS ({SPLIT_CODE_COMMUNE}), d AS (
     SELECT p.src_seq, p.nom_site, p.description,
            coalesce(CASE WHEN isnan(p.latitude) THEN NULL ELSE p.latitude END, 0.0) AS latitude,
            coalesce(CASE WHEN isnan(p.longitude) THEN NULL ELSE p.longitude END, 0.0) AS longitude,
@@ -775,6 +780,7 @@ WITH cats AS ({CATEGORY_LABELS}), split AS ({SPLIT_CODE_COMMUNE}), d AS (
     FROM first WHERE NOT {_blank('nom_site')} GROUP BY ALL
 ), filled AS (
     SELECT f.src_seq, CASE WHEN {_blank('f.nom_site')} THEN x.donor ELSE f.nom_site END AS nom_site,
+           {_blank('f.nom_site')} AND x.donor IS NOT NULL AS was_filled,
            f.description, f.latitude, f.longitude, f.code_insee, f.nom_commune, f.raw
     FROM first f LEFT JOIN donors x
       ON f.cats IS NOT DISTINCT FROM x.cats AND f.latitude = x.latitude AND f.longitude = x.longitude
@@ -783,7 +789,10 @@ WITH cats AS ({CATEGORY_LABELS}), split AS ({SPLIT_CODE_COMMUNE}), d AS (
 ), masked AS (
     SELECT *, CASE WHEN hit THEN '{presets.POI_MASK_LABEL} #' || CAST(src_seq AS VARCHAR) ELSE nom_site END AS final
     FROM named
-)
+)"""
+
+CLEAN_POIS = f"""
+WITH {_POI_STEPS}
 SELECT src_seq, final AS nom_site, {_redacted('description')} AS description, latitude, longitude,
        code_insee, nom_commune,
        coalesce({_PARSED}, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS updated_at,
@@ -980,3 +989,24 @@ SELECT src_seq, "Nom_du_POI" AS nom_site, "Categories_de_POI" AS type_site, "Des
                 '%Y-%m-%dT%H:%M:%S+00:00') AS updated_at
 FROM poi_feed
 """
+
+
+# Counts of what the POI and activity cleaning rules read, dropped, filled, masked and returned.
+AUDIT_COUNTS = f"""
+WITH {_POI_STEPS}, {_ACTIVITY_STEPS}
+SELECT 'clean_pois' AS job, 'input' AS measure, (SELECT count(*) FROM poi_docs) AS n
+UNION ALL SELECT 'clean_pois', 'repeats_dropped', (SELECT count(*) FROM d) - (SELECT count(*) FROM first)
+UNION ALL SELECT 'clean_pois', 'names_filled', (SELECT count(*) FROM filled WHERE was_filled)
+UNION ALL SELECT 'clean_pois', 'nameless_dropped', (SELECT count(*) FROM filled) - (SELECT count(*) FROM named)
+UNION ALL SELECT 'clean_pois', 'masked', (SELECT count(*) FROM masked WHERE hit)
+UNION ALL SELECT 'clean_pois', 'anonymized', (SELECT count(*) FROM masked WHERE hit OR {_match('description')})
+UNION ALL SELECT 'clean_pois', 'output', (SELECT count(*) FROM masked)
+UNION ALL SELECT 'clean_activities', 'input', (SELECT count(*) FROM activity_feed)
+UNION ALL SELECT 'clean_activities', 'coords_backfilled', (SELECT count(*) FROM b WHERE fill)
+UNION ALL SELECT 'clean_activities', 'unlocated_dropped', (SELECT count(*) FROM c) - (SELECT count(*) FROM located)
+UNION ALL SELECT 'clean_activities', 'repeats_dropped', (SELECT count(*) FROM located) - (SELECT count(*) FROM kept)
+UNION ALL SELECT 'clean_activities', 'masked', (SELECT count(*) FROM kept WHERE {_match('nom_site')})
+UNION ALL SELECT 'clean_activities', 'anonymized',
+    (SELECT count(*) FROM kept WHERE {_match('nom_site')} OR {_match('description')})
+UNION ALL SELECT 'clean_activities', 'output', (SELECT count(*) FROM kept)
+"""
