@@ -172,12 +172,7 @@ def drop_placeholder_code(spark: SparkSession, data_dir: str, enabled: bool = Tr
     rows = cleaning.clean_pois(_t(spark, data_dir, "poi_docs")).rows
     if not enabled:
         return rows
-    stats = rows.agg(F.count("*").alias("n"),
-                     F.count_if(~F.coalesce(F.col("code_insee").isin(*presets.CODE_PLACEHOLDERS),
-                                            F.lit(False))).alias("real")).first()
-    if stats["n"] > 0 and stats["real"] == 0:
-        return rows.drop("code_insee")
-    return rows
+    return cleaning.drop_placeholder_column(rows, "code_insee")
 
 
 # --------------------------------------------------------------------------- profiles

@@ -82,6 +82,19 @@ def clean_communes(reference: CommuneReference) -> DataFrame:
     )
 
 
+def drop_placeholder_column(rows: DataFrame, col: str, placeholders=presets.CODE_PLACEHOLDERS) -> DataFrame:
+    """Drop ``col`` when the table is non-empty and every value is a placeholder; rows stay.
+
+    A null is not a placeholder, so a column holding nulls is kept.  The decision is one
+    aggregation (two counts); the rows themselves are not touched.
+    """
+    is_real = ~F.coalesce(F.col(col).isin(*placeholders), F.lit(False))
+    stats = rows.agg(F.count("*").alias("n"), F.count_if(is_real).alias("real")).first()
+    if stats["n"] > 0 and stats["real"] == 0:
+        return rows.drop(col)
+    return rows
+
+
 # --------------------------------------------------------------------------- web sources
 
 def clean_labels(label_rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from armorica.plans import catalogue_jobs as cj
+from armorica.plans import cleaning
 from tests import bruteforce
 from tests.helpers import _norm
 
@@ -46,3 +47,16 @@ def test_audit_counts_add_up(spark, sf001):
     assert p("input") - p("repeats_dropped") - p("nameless_dropped") == p("output")
     assert a("input") - a("unlocated_dropped") - a("repeats_dropped") == a("output")
     assert p("output") == cj.clean_pois(spark, sf001).count()
+
+
+@pytest.mark.parametrize("codes,dropped", [
+    (["00000", "nan", "00000"], True),
+    (["00000", "29019"], False),
+    (["00000", None], False),
+    ([], False),
+])
+def test_placeholder_code_column_dropped_only_when_all_placeholders(spark, codes, dropped):
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "src_seq long, code_insee string")
+    out = cleaning.drop_placeholder_column(rows, "code_insee")
+    assert ("code_insee" not in out.columns) == dropped
+    assert out.count() == len(codes)
