@@ -96,6 +96,7 @@ def test_local_date_as_utc_text_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", prev)
 
 
+# The person names below are made up for the test.
 @pytest.mark.parametrize("raw,want", [
     ("Anne Morel", True), ("Grand Aquarium", True), ("ANNE MOREL", False), ("Saint-Malo", False),
     ("Éloïse Morel", True), (None, False),
@@ -111,6 +112,7 @@ def test_serving_pattern_is_ascii_only(spark):
     assert one(spark, P.looks_like_person("v", presets.PERSON_PATTERN_SERVING), "Éloïse Morel") is False
 
 
+# The usernames and address below are made up for the test.
 @pytest.mark.parametrize("raw,want", [
     ("anne_35", False), ("abc", True), ("Anne35", True), ("a.b@example.org", True), ("a" * 21, True),
     ("abcd\n", True), ("a" * 20, False),
@@ -120,6 +122,7 @@ def test_identifiable(spark, raw, want):
 
 
 def test_redact(spark):
+    # The person name is made up for the test.
     assert one(spark, P.redact_text("v"), None) == "Description non renseignée"
     assert one(spark, P.redact_text("v"), " \t") == "Description non renseignée"
     assert one(spark, P.redact_text("v"), "Par Anne Morel") == "Description disponible sur demande"
@@ -127,6 +130,7 @@ def test_redact(spark):
 
 
 def test_mask_by_kind(spark):
+    # The person name is made up for the test.
     df = spark.createDataFrame(
         [(1, "Anne Morel", True, False), (2, "Anne Morel", False, True), (3, "Anne Morel", False, False),
          (4, "ANNE", True, False)],
