@@ -918,8 +918,8 @@ LEFT JOIN db ON db.nom_department = dep.nom_department
 # department, one per code from its first row, numbered by first appearance; named rows
 # resolved by commune name (highest id among homonyms); content repeats loaded once; sites
 # numbered in merge order.
-LOAD_WAREHOUSE = f"""
-WITH m AS ({MERGE_SOURCES}), com_rows AS (
+_LOAD_STEPS = f"""
+m AS ({MERGE_SOURCES}), com_rows AS (
     SELECT * FROM m WHERE NOT {_blank('nom_department')}
 ), com AS (
     SELECT src_rank, src_seq, nom_commune FROM com_rows WHERE code_insee IS NULL
@@ -933,7 +933,10 @@ WITH m AS ({MERGE_SOURCES}), com_rows AS (
 ), resolved AS (
     SELECT m.*, b.commune_id FROM m JOIN by_name b ON b.nom_commune = m.nom_commune
     WHERE NOT {_blank('m.nom_site')}
-), loaded AS (
+)"""
+
+LOAD_WAREHOUSE = f"""
+WITH {_LOAD_STEPS}, loaded AS (
     SELECT * FROM resolved
     QUALIFY row_number() OVER (PARTITION BY nom_site, est_activite, est_lieu, description, latitude, longitude,
                                             commune_id, anonymized ORDER BY src_rank, src_seq) = 1
@@ -1010,3 +1013,20 @@ UNION ALL SELECT 'clean_activities', 'anonymized',
     (SELECT count(*) FROM kept WHERE {_match('nom_site')} OR {_match('description')})
 UNION ALL SELECT 'clean_activities', 'output', (SELECT count(*) FROM kept)
 """
+
+# Merged rows a load into an empty catalogue leaves out: blank names, and named rows whose
+# commune name matches no loaded commune.
+MERGED_REJECTS = f"""
+WITH {_LOAD_STEPS}
+SELECT src_rank, src_seq, nom_site, nom_commune, 'blank_name' AS reason FROM m WHERE {_blank('nom_site')}
+UNION ALL
+SELECT src_rank, src_seq, nom_site, nom_commune, 'unresolved_commune' AS reason FROM m
+WHERE NOT {_blank('nom_site')} AND NOT EXISTS (SELECT 1 FROM by_name b WHERE b.nom_commune = m.nom_commune)
+"""
+
+# Successful label fetches whose body is not a JSON object.
+MALFORMED_LABEL_FETCHES = """
+SELECT fetch_id, url, fetched_at FROM fetch_archive
+WHERE source = 'labels_api' AND http_status = 200
+  AND NOT (coalesce(json_valid(body), false) AND json_type(body::JSON) = 'OBJECT')
+"""
