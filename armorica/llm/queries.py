@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armorica.llm import abuse_grammar, hyperminhash
+from armorica.llm import (
+    abuse_grammar,
+    chunked_bpe,
+    host_reputation,
+    hyperminhash,
+    poisson_mixture,
+    secret_network,
+    spot_signatures,
+)
+from armorica.llm import warc_derivatives as warc_derivatives_of
 from armorica.session import read_table
 
 
@@ -21,3 +32,59 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = abuse_grammar.learn(docs, labels.filter(~held_out))
     return abuse_grammar.with_toxicity(docs.select("doc_id", "text"), model, "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = chunked_bpe.with_token_ids(docs, ranks).select("doc_id", "token_ids")
+    return chunked_bpe.with_decoded(encoded, ranks).select(
+        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of each known form, and where all of them lie."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_network.with_secrets(docs, secret_network.learn(docs)).select("doc_id", "secrets")
+    known = F.filter("secrets", lambda s: s.kind != "network")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select(
+        "doc_id", *((F.size("secrets") - F.size(F.array_remove("secrets.kind", kind))).cast("long").alias(f"n_{kind}")
+                    for kind in ("assign", "access", "hex")),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as a training mixture in which small sources count more than by their size."""
+    return poisson_mixture.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def warc_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata and conversion records of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return warc_derivatives_of.derive(warc_derivatives_of.responses(pages, captured="2025-01-01T00:00:00Z"))
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow",
+             "com/de/": "block"}
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rules and by its host's reputation."""
+    return host_reputation.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose second half is another document's."""
+    docs = spot_signatures.with_next_text(read_table(spark, data_dir, "documents"))
+    length, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
+    docs = docs.withColumn("edited", edited)
+    for text, column in (("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next_text", "next_fingerprint")):
+        docs = spot_signatures.with_fingerprint(docs, text, column)
+    alike = F.arrow_udf(spot_signatures.likeness, "double")
+    return docs.select("doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                       "fingerprint", "edited_fingerprint", alike("fingerprint", "edited_fingerprint").alias("near_edited"),
+                       alike("fingerprint", "next_fingerprint").alias("near_next"))
