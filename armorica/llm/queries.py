@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from armorica.llm import (
     abuse_grammar,
+    attention_model,
     chunked_bpe,
     host_reputation,
+    hilbert_neighbours,
     hyperminhash,
     poisson_mixture,
     secret_network,
@@ -88,3 +90,15 @@ def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                        "fingerprint", "edited_fingerprint", alike("fingerprint", "edited_fingerprint").alias("near_edited"),
                        alike("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth vector, among all vectors."""
+    return hilbert_neighbours.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document; a seventh of the documents, chosen by id, teaches nothing."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return attention_model.score_texts(read_table(spark, data_dir, "documents"), held_out, ranks)
