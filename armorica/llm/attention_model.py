@@ -1,6 +1,6 @@
 """Scores of texts by a small causal self-attention model, and by word frequencies.
 
-The model reads subword ids.  Every id belongs to one of 64 classes of about equal frequency: the
+The model reads subword ids.  A word's probability is that of its ids, mixed with its frequency.  Every id belongs to one of 160 classes of ids that follow alike ids: the
 model predicts the class of the next id from the ids before it, and the id within its class follows
 its frequency.  Ids are read in overlapping windows of 32, of which the second half is scored, so
 each id is scored once and sees at least 16 positions back.  All windows of a batch go through the
@@ -9,6 +9,7 @@ masked attention together; no position sees a later one or another text.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -24,37 +25,50 @@ from armorica.session import cut_lineage
 
 STRIDE = 16
 WIDTH = 16
-CLASSES = 64
+CLASSES = 160
 END = int(mix(np.array([12345], dtype=np.uint64))[0])  # stands for the end of a text among word hashes
+BY_FREQUENCY = 0.15  # share of a word's probability that comes from its frequency in all documents
 _CACHED_WORDS = 200_000
 
 
-class _WordIds(dict):
-    """Subword ids of words, each read with a blank before it; forgets all when it is full."""
+class _Words(dict):
+    """Numbers of words and, by number, their subword ids with a blank before the word.
+
+    Every text's end is word 0 with id 0; other ids are one higher than the vocabulary's.
+    """
 
     def __init__(self, ranks: str) -> None:
         super().__init__()
         self._encode = encoding(ranks).encode_ordinary
+        self.ids, self.starts = array("i", [0]), array("i", [0, 1])
+
+    def __missing__(self, word: bytes) -> int:
+        self.ids.extend(self._encode(" " + word.decode()))
+        self.starts.append(len(self.ids))
+        self[word] = number = len(self.starts) - 2
+        return number
 
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        found = self[word] = self._encode(" " + word)
-        return found
 
+_known: dict[str, _Words] = {}
 
-_caches: dict[str, _WordIds] = {}
 
+def subwords(texts: list[str], ranks: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all texts with an end after each; where words begin; the ends' positions.
 
-def subwords(texts: list[str], ranks: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, an end (0, other ids are one higher) after each, and the end positions."""
-    cache = _caches.setdefault(ranks, _WordIds(ranks))
-    parts = [np.fromiter(chain.from_iterable(map(cache.__getitem__, t.split())), dtype=np.int32) for t in texts]
-    ends = np.cumsum([len(p) + 1 for p in parts]) - 1
-    out = np.zeros(int(ends[-1]) + 1 if len(parts) else 0, dtype=np.int32)
-    for p, e in zip(parts, ends, strict=True):
-        out[e - len(p) : e] = p + 1
-    return out, ends
+    Only A-Z are lower-cased.  An end counts as a word.
+    """
+    words = _known.get(ranks)
+    if words is None or len(words) > _CACHED_WORDS:
+        words = _known[ranks] = _Words(ranks)
+    found = [[*map(words.__getitem__, text.encode().lower().split()), 0] for text in texts]
+    number = np.fromiter(chain.from_iterable(found), dtype=np.int64)
+    starts = np.array(words.starts, dtype=np.int64)
+    length = np.diff(starts)[number]
+    begin = np.cumsum(length) - length
+    at = np.repeat(starts[number] - begin, length) + np.arange(length.sum())
+    ids = np.array(words.ids, dtype=np.int32)[at]
+    ids[np.repeat(number, length) > 0] += 1
+    return ids, begin, begin[np.cumsum([len(f) for f in found], dtype=np.int64) - 1]
 
 
 @dataclass
@@ -83,52 +97,48 @@ class Model:
         return before[STRIDE:].reshape(-1, STRIDE), wide(before), wide(text)
 
     def forward(self, now: np.ndarray, seen: np.ndarray, text: np.ndarray) -> tuple:
-        """Class probabilities after each input of each window, and what training needs besides."""
+        """Class scores after each input of each window, and what training needs besides."""
         q, k, v = self.query[now], self.key[seen], self.value[seen]
-        s = np.matmul(q, k.transpose(0, 2, 1)) + self.distance[_BACK]
-        s[(text[:, None, :] != text[:, STRIDE:, None]) | (_BACK < 0)] = -1e9
-        s -= s.max(axis=2, keepdims=True)
-        a = np.exp(s)
-        a /= a.sum(axis=2, keepdims=True)
+        a = np.matmul(q, k.transpose(0, 2, 1))
+        a += np.where(_BACK >= 0, self.distance[_BACK], np.float32(-1e9))
+        np.exp(a, out=a)
+        several = np.flatnonzero(text[:, 0] != text[:, -1])
+        a[several] *= text[several, None, :] == text[several, STRIDE:, None]
+        a /= np.matmul(a, np.ones((2 * STRIDE, 1), dtype=a.dtype))
         mixed = np.matmul(a, v)
-        z = self.direct[now] + mixed @ self.out
-        z -= z.max(axis=2, keepdims=True)
-        p = np.exp(z)
-        p /= p.sum(axis=2, keepdims=True)
-        return p, a, mixed, q, k, v
-
-    def log10(self, texts: list[str], ranks: str) -> np.ndarray:
-        """The log10 probability of each text, its end included."""
-        ids, ends = subwords(texts, ranks)
+        z = (mixed.reshape(-1, WIDTH) @ self.out).reshape(*now.shape, CLASSES)
+        z += self.direct[now]
+        return z, a, mixed, q, k, v
+
+    def log10(self, texts: list[str], ranks: str) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each word, given all before it, and where each text's end lies among them."""
+        ids, starts, ends = subwords(texts, ranks)
+        if not len(ids):
+            return np.zeros(0), np.zeros(0, np.int64)
         now, seen, text = self.windows(ids, ends)
         target = np.zeros(now.size, dtype=np.int64)
         target[: len(ids)] = self.cls[ids]
         logs = []
-        for i in range(0, len(now), 1024):
-            p = self.forward(now[i : i + 1024], seen[i : i + 1024], text[i : i + 1024])[0]
-            p = p.reshape(-1, CLASSES)
-            logs.append(np.log(p[np.arange(len(p)), target[i * STRIDE : i * STRIDE + len(p)]] + 1e-30))
+        for i in range(0, len(now), 128):
+            z = self.forward(now[i : i + 128], seen[i : i + 128], text[i : i + 128])[0].reshape(-1, CLASSES)
+            asked = z[np.arange(len(z)), target[i * STRIDE : i * STRIDE + len(z)]]
+            logs.append(asked - np.log(np.exp(z, out=z) @ np.ones(CLASSES, dtype=z.dtype)))
         each = np.concatenate(logs)[: len(ids)] + self.within[ids]
-        return np.diff(np.append(0, np.cumsum(each, dtype=np.float64)[ends])) / np.log(10)
+        return np.add.reduceat(each.astype(np.float64), starts) / np.log(10), np.searchsorted(starts, ends)
 
 
 _BACK = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)[None, :]  # how far back a key lies
 
 
-def train(texts: list[str], ranks: str, units: int = 1500, steps: int = 500, seed: int = 3) -> Model:
+def train(texts: list[str], ranks: str, units: int = 1500, steps: int = 700, seed: int = 3) -> Model:
     """Fit the model by Adam on the texts' windows; rarer ids than the first ``units`` share a row."""
-    ids, ends = subwords(texts, ranks)
+    ids, _, ends = subwords(texts, ranks)
     size = encoding(ranks).n_vocab + 1
     counts = np.bincount(ids, minlength=size) + 0.1
     order = np.argsort(-counts, kind="stable")
     unit = np.full(size, units, dtype=np.int32)
     unit[order[:units]] = np.arange(units)
-    cls, left, at, filled = np.zeros(size, dtype=np.int64), counts.sum(), 0, 0.0
-    for i, c in zip(order, counts[order], strict=True):  # each class takes an equal part of what is left
-        cls[i] = at
-        filled += c
-        if at < CLASSES - 1 and filled >= left / (CLASSES - at):
-            left, at, filled = left - filled, at + 1, 0.0
+    cls = _classes(unit[ids], units, counts[order[:units]])[unit]
     total = np.bincount(cls, weights=counts, minlength=CLASSES)
     within = np.log(counts / total[cls])
     draw = np.random.default_rng(seed)
@@ -145,8 +155,9 @@ def train(texts: list[str], ranks: str, units: int = 1500, steps: int = 500, see
     m, s = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
     for step in range(1, steps + 1):
         b = draw.integers(0, len(now), 256)
-        p, a, mixed, q, k, v = model.forward(now[b], seen[b], text[b])
-        dz = p
+        z, a, mixed, q, k, v = model.forward(now[b], seen[b], text[b])
+        dz = np.exp(z)
+        dz /= dz.sum(axis=2, keepdims=True)
         np.put_along_axis(dz, target[b][..., None], np.take_along_axis(dz, target[b][..., None], 2) - 1, 2)
         dz *= real[b][..., None] / real[b].sum()
         dmixed = dz @ w["out"].T
@@ -165,6 +176,23 @@ def train(texts: list[str], ranks: str, units: int = 1500, steps: int = 500, see
     return model
 
 
+def _classes(stream: np.ndarray, units: int, counts: np.ndarray) -> np.ndarray:
+    """Group units that follow alike units: k-means over the main directions of who precedes whom."""
+    pairs = np.bincount(stream[1:].astype(np.int64) * (units + 1) + stream[:-1], minlength=(units + 1) ** 2)
+    pairs = pairs.reshape(units + 1, units + 1) + 1e-3
+    expected = pairs.sum(axis=1, keepdims=True) * pairs.sum(axis=0, keepdims=True) / pairs.sum()
+    left, strength, _ = np.linalg.svd(np.log1p(pairs / np.maximum(expected, 1e-9)), full_matrices=False)
+    place = left[:, :24] * strength[:24]
+    weight = np.append(counts, counts[-1:])
+    # Start from the most frequent units: they become classes of their own or the core of one.
+    centres = place[:CLASSES].copy()
+    for _ in range(25):
+        near = ((place**2).sum(axis=1)[:, None] - 2 * place @ centres.T + (centres**2).sum(axis=1)).argmin(axis=1)
+        for c in np.unique(near):
+            centres[c] = np.average(place[near == c], axis=0, weights=weight[near == c])
+    return near
+
+
 def _rows(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sums of the values that belong to each row of a table."""
     order = np.argsort(at.ravel(), kind="stable")
@@ -213,13 +241,17 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str, sample_docs: int
         known = Lexicon(*common.value)
         for batch in texts:
             rows = []
-            for part in blocks(batch, 1 << 21):
+            for part in blocks(batch, 1 << 20):
                 hashes, offsets = word_hashes(part)
                 at, c = known.find(hashes)
                 text = np.searchsorted(offsets, at, side="right") - 1
+                each, ends = shared.value.log10(part.to_pylist(), ranks)
+                often = np.zeros(len(each))
+                often[at + text] = c / max(total, 1)  # a text's end stands between its words and the next one's
+                each = np.log10((1 - BY_FREQUENCY) * 10**each + BY_FREQUENCY * often + 1e-300)
                 rows.append((np.diff(offsets) + 1, np.bincount(text, minlength=len(part)),
                              np.bincount(text, weights=np.log10(c + 1.0), minlength=len(part)),
-                             shared.value.log10(part.to_pylist(), ranks)))
+                             np.diff(np.cumsum(each)[ends], prepend=0)))
             n, found, logs, scores = (np.concatenate(x) for x in zip(*rows, strict=True)) if rows else [np.zeros(0)] * 4
             yield pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(found.astype(np.int64)), pa.array(logs), pa.array(scores)],
                                              ["n_tokens", "found", "logs", "score"])
