@@ -6,15 +6,17 @@ documents that share a band are candidates, the share of equal registers (less w
 chance) estimates their similarity, and the full shingle sets confirm each link.
 
 Candidates are never expanded into all pairs of a band's group.  Equal sets count as one.  First
-each set is compared with the smallest document that it shares a band with, which joins groups of
-copies whatever their size; then only sets in different components still meet.
+each set is compared with one centre, the document of its groups that meets most others; this joins
+groups of copies whatever their size.  Documents of one centre that remain apart can only be linked
+if they share shingles that the centre lacks, or if both lie almost whole within the centre; so only
+such pairs meet.  Documents of different centres meet by their sketches.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armorica.llm.components import components
@@ -26,6 +28,7 @@ BAND = 4
 MANTISSA_BITS = 10
 ROUNDS = 3
 
+_PLACE = "linked boolean, both long, size long, own array<long>"
 _NONE = np.uint64(2**64 - 1)
 _SKETCH = "n_shingles long, sum long, twist long, registers binary, bands array<long>, low0 long, low1 long"
 
@@ -134,31 +137,83 @@ def _same_slices(a: pa.Array, b: pa.Array):
         at += len(x)
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full sets reach the similarity; unlikely ones go by estimate.
+def _against_centre(a: pa.Array, b: pa.Array, words: int, percent: int) -> pa.Array:
+    """How the set of each text in ``a`` lies to its centre's in ``b``.
 
-    The estimate's standard deviation is at most 0.045, and pairs go if it is five times that
-    below the asked similarity.
+    ``both`` counts the shingles that they share, and ``own`` has those that b lacks.
     """
-    def alike(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+    rows = []
+    for x, y in zip(blocks(a, 1 << 22), _same_slices(a, b), strict=True):
+        for s, t in zip(shingle_sets(x, words), shingle_sets(y, words), strict=True):
+            own = np.setdiff1d(s, t, assume_unique=True)
+            both = len(s) - len(own)
+            rows.append({"linked": both > 0 and 100 * both >= percent * (len(s) + len(t) - both), "both": both,
+                         "size": len(s), "own": own.view(np.int64)})
+    return pa.array(rows, pa.struct([("linked", pa.bool_()), ("both", pa.int64()), ("size", pa.int64()),
+                                     ("own", pa.list_(pa.int64()))]))
+
+
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` with the texts ``t_a`` and ``t_b``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.join(ids, "doc_id", "left_semi").distinct()
+    text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"t_{x}"))
+    return pairs.join(text("a"), "a").join(text("b"), "b")
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose estimated similarity is ``least`` or more."""
+    def similarity(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
         return estimate(a, b, n_a, n_b)
 
+    side = lambda x: sketches.select(F.col("doc_id").alias(x), F.col("registers").alias(f"r_{x}"),
+                                     F.col("n_shingles").alias(f"n_{x}"))
+    found = pairs.join(side("a"), "a").join(side("b"), "b").filter(
+        F.arrow_udf(similarity, "double")("r_a", "r_b", "n_a", "n_b") >= least)
+    return cut_lineage(found.select("a", "b").distinct(), "candidates")
+
+
+def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose full sets reach the similarity.
+
+    Pairs go by estimate if it is five standard deviations below the asked similarity.
+    """
     def link(a: pa.Array, b: pa.Array) -> pa.Array:
         return linked(a, b, words, percent)
 
-    side = lambda x: sketches.select(F.col("doc_id").alias(x), F.col("registers").alias(f"r_{x}"),
-                                     F.col("n_shingles").alias(f"n_{x}"))
     spread = 5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
-    likely = (pairs.join(side("a"), "a").join(side("b"), "b")
-              .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-              .filter(F.arrow_udf(alike, "double")("r_a", "r_b", "n_a", "n_b") >= percent / 100 - spread)
-              .select("a", "b").distinct())
-    likely = cut_lineage(likely, "candidates")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(ids, "doc_id", "left_semi").distinct()
-    text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"t_{x}"))
-    return (likely.join(text("a"), "a").join(text("b"), "b")
-            .filter(F.arrow_udf(link, "boolean")("t_a", "t_b")).select("a", "b").distinct())
+    likely = _with_texts(_alike(pairs, sketches, percent / 100 - spread), docs)
+    return likely.filter(F.arrow_udf(link, "boolean")("t_a", "t_b")).select("a", "b").distinct()
+
+
+def _around_centres(near: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` in different components that may be linked though both are near one centre."""
+    near = near.join(component.withColumnRenamed("node", "a"), "a", "left").withColumn("c", F.coalesce("component", "a"))
+    near = cut_lineage(near.select("a", "b", "both", "size", "own", "c"), "near")
+    several = lambda rows, *by: rows.join(
+        rows.groupBy(*by).agg(F.min("c").alias("x"), F.max("c").alias("y")).filter("x < y").select(*by), [*by])
+    ids = [F.col("x.a").alias("a"), F.col("y.a").alias("b")]
+
+    share = f"{percent} / {100 + percent}D"
+    smallest = near.groupBy("b").agg(F.min("size").alias("least"))
+    near = near.join(smallest, "b")
+
+    # A set linked to a shares so many of a's own shingles that, the most common ones last, one of
+    # the first is among them.
+    needed = F.greatest(F.ceil(F.expr(f"{share} * (size + least) - 1e-6")) - F.col("both"), F.lit(1))
+    own = near.select("a", "b", "c", (F.size("own") - needed + 1).alias("first"), F.explode("own").alias("shingle"))
+    common = own.groupBy("b", "shingle").agg(F.count("*").alias("n"), F.min("c").alias("x"), F.max("c").alias("y"))
+    own = own.join(common, ["b", "shingle"]).withColumn(
+        "at", F.row_number().over(Window.partitionBy("a", "b").orderBy("n", "shingle"))).filter("at <= first and x < y")
+    own = several(own.select("a", "b", "c", "shingle"), "b", "shingle")
+    sharing = own.alias("x").join(own.alias("y"), F.expr("x.b = y.b and x.shingle = y.shingle and x.c < y.c")).select(*ids)
+
+    # Without such a shingle two sets share at most what the centre shares with each.
+    within = near.filter(F.expr(f"both >= {share} * (size + least) - 1e-6"))
+    within = several(within.select("a", "b", "c", "both", "size"), "b")
+    inside = within.alias("x").join(within.alias("y"), F.expr(
+        f"x.b = y.b and x.c < y.c and least(x.both, y.both) >= {share} * (x.size + y.size) - 1e-6")).select(*ids)
+    return sharing.unionByName(inside)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,24 +243,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = cut_lineage(sets.dropDuplicates(["doc_id", *identity]), "sets")
 
     banded = sets.select("doc_id", "low0", "low1", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("z")).filter("b < z")
-    groups = cut_lineage(banded.join(shared.select("band", "b"), "band"), "bands")
-    nearest = groups.filter("doc_id > b").groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), F.count("*").alias("met"))
+    groups = cut_lineage(banded.join(shared.filter("x < y").select("band", "met"), "band"), "bands")
     same = copies.filter("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    links = cut_lineage(_confirmed(nearest, sets, docs, words, percent), "links")
+
+    def place(a: pa.Array, b: pa.Array) -> pa.Array:
+        return _against_centre(a, b, words, percent)
+
+    meets = groups.groupBy("doc_id").agg(F.struct(F.sum("met").alias("met"), (-F.col("doc_id")).alias("less")).alias("rank"))
+    ranked = groups.select("band", "doc_id").join(meets, "doc_id")
+    centre = ranked.groupBy("band").agg(F.max("rank").alias("top"))
+    pairs = ranked.join(centre, "band").filter("rank < top").select(F.col("doc_id").alias("a"), (-F.col("top.less")).alias("b"), "top").distinct()
+    pairs = cut_lineage(pairs, "pairs")
+    pairs = _alike(pairs.select("a", "b"), sets, 2 * percent / 100 - 1.2).join(pairs, ["a", "b"])
+    near = _with_texts(pairs.groupBy("a").agg((-F.max("top").getField("less")).alias("b")), docs)
+    near = near.select("a", "b", F.arrow_udf(place, _PLACE)("t_a", "t_b").alias("p")).select("a", "b", "p.*")
+    near = cut_lineage(near, "near")
+    links = near.filter("linked").select("a", "b")
     found = components(links)
 
-    member = groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "low0", "low1", F.coalesce("component", "doc_id").alias("c"))
-    split = member.groupBy("band").agg(F.min("c").alias("x"), F.max("c").alias("y")).filter("x < y").select("band")
-    member = cut_lineage(member.join(split, "band"), "bands")
+    centre = near.select(F.col("a").alias("doc_id"), F.col("b").alias("centre")).distinct()
+    member = groups.join(centre, "doc_id", "left").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    member = member.select("band", "doc_id", "low0", "low1", F.coalesce("component", "doc_id").alias("c"),
+                           F.coalesce("centre", "doc_id").alias("centre"))
+    split = member.groupBy("band").agg(F.min("c").alias("x"), F.max("c").alias("y"), F.min("centre").alias("v"), F.max("centre").alias("w"))
+    member = cut_lineage(member.join(split.filter("x < y and v < w").select("band"), "band"), "bands")
     # One bit of each register: unrelated sets differ in half of them, linked ones in few.
     unlike = (1 - percent / 100) / 2
     most = int(REGISTERS * unlike + 5 * (REGISTERS * unlike * (1 - unlike)) ** 0.5)
     x, y = member.alias("x"), member.alias("y")
     differ = F.expr("bit_count(x.low0 ^ y.low0) + bit_count(x.low1 ^ y.low1)")
-    rest = x.join(y, F.expr("x.band = y.band and x.c < y.c") & (differ <= most)).select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    rest = x.join(y, F.expr("x.band = y.band and x.c < y.c and x.centre != y.centre") & (differ <= most)).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    rest = rest.unionByName(_around_centres(near, found, percent)).distinct()
     links = links.unionByName(_confirmed(rest, sets, docs, words, percent)).unionByName(same)
     found = components(links).withColumnRenamed("node", "doc_id")
     out = sketched.select("doc_id", "n_shingles").join(found, "doc_id", "left")
