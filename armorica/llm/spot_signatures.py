@@ -86,7 +86,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", column: str = "fingerp
     return docs.withColumn(column, F.arrow_udf(fingerprints, "string")(text))
 
 
-def with_next_text(docs: DataFrame, rows_per_bucket: int = 10_000) -> DataFrame:
+def with_next_text(docs: DataFrame, rows_per_bucket: int = 2_000) -> DataFrame:
     """``doc_id, text, next_text`` in descending order of ``doc_id``; after the last comes the first.
 
     Rows without a ``doc_id`` come last, and rows of one ``doc_id`` in the order of their texts.
