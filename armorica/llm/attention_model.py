@@ -1,6 +1,6 @@
 """Scores of texts by a small causal self-attention model, and by word frequencies.
 
-The model reads subword ids.  A word's probability is that of its ids, mixed with its frequency.  Every id belongs to one of 160 classes of ids that follow alike ids: the
+The model reads subword ids.  A word's probability is that of its ids, mixed with its frequency.  Every id belongs to one of 128 classes of ids that follow alike ids: the
 model predicts the class of the next id from the ids before it, and the id within its class follows
 its frequency.  Ids are read in overlapping windows of 32, of which the second half is scored, so
 each id is scored once and sees at least 16 positions back.  All windows of a batch go through the
@@ -25,10 +25,10 @@ from armorica.session import cut_lineage
 
 STRIDE = 16
 WIDTH = 16
-CLASSES = 160
+CLASSES = 128
 END = int(mix(np.array([12345], dtype=np.uint64))[0])  # stands for the end of a text among word hashes
 BY_FREQUENCY = 0.15  # share of a word's probability that comes from its frequency in all documents
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 500_000
 
 
 class _Words(dict):
