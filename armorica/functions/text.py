@@ -85,7 +85,8 @@ _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 def parse_decimal(c) -> Column:
     """Finite decimal number from text (sign, digits, fraction, exponent); anything else is null."""
     t = trim_ws(c)
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_point(c, sep: str = ",") -> tuple[Column, Column]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from armorica import presets
 from armorica.functions.privacy import is_identifiable
 from armorica.operators.ordering import assign_ids
+from armorica.session import cut_lineage
 
 USER_COLUMNS = ("user_id", "username", "password_hash", "role_id", "deleted_at", "anonymized",
                 "created_at", "updated_at")
@@ -77,7 +78,7 @@ def register_users(users: DataFrame, registrations: DataFrame, as_of: datetime =
     """Accept registrations (reg_id, username, password_hash) whose username is free.
 
     A username is taken if any existing user has it (deleted users included) or an earlier
-    registration of the batch asked for it.  Accepted users get ids above the current maximum
+    registration of the batch asked for it.  One without a username is rejected.  Accepted users get ids above the current maximum
     in reg_id order, the visitor role and fresh timestamps.
     """
     taken = users.select(F.col("username").alias("__u")).distinct()
@@ -85,7 +86,8 @@ def register_users(users: DataFrame, registrations: DataFrame, as_of: datetime =
     regs = registrations.join(first_claim, "username", "left").join(
         taken, registrations["username"] == taken["__u"], "left")
     reason = (
-        F.when(F.col("__u").isNotNull(), F.lit("username_taken"))
+        F.when(F.coalesce(registrations["username"], F.lit("")) == "", F.lit("username_missing"))
+        .when(F.col("__u").isNotNull(), F.lit("username_taken"))
         .when(F.col("reg_id") != F.col("__first"), F.lit("username_repeated_in_batch"))
     )
     judged = regs.withColumn("reason", reason)
@@ -106,13 +108,17 @@ def patch_rows(target: DataFrame, changes: DataFrame, key: str, allowed, as_of:
     """Apply partial updates limited to ``allowed`` columns.
 
     ``changes`` holds ``key``, a ``set_cols`` array naming the columns it sets, and one column per
-    allowed name with the new value.  An empty text input is skipped.  Rows with at least one
-    applied change get ``touch`` = ``as_of``.  Changes for unknown keys and changes that would make
-    a value of a ``unique`` column taken are returned as rejects and not applied.
+    allowed name with the new value.  An empty or null text input is skipped.  Rows with at least one
+    applied change get ``touch`` = ``as_of``.  Returned as rejects and not applied are changes for
+    unknown keys, all changes for a key that has several, and changes that would make a value of a
+    ``unique`` column taken, also by a row whose own change was rejected.
     """
     allowed = [c for c in allowed if c in target.columns]
     ch = changes.select(key, "set_cols", *[F.col(c).alias(f"__new_{c}") for c in allowed if c in changes.columns])
+    several = ch.groupBy(key).agg(F.count("*").alias("__n")).filter("__n > 1").select(key)
+    ch = ch.join(several, key, "left_anti")
     unmatched = ch.join(target.select(key), key, "left_anti").select(key, F.lit("unknown_key").alias("reason"))
+    unmatched = unmatched.unionByName(several.select(key, F.lit("key_repeated").alias("reason")))
     joined = target.join(ch, key, "left")
 
     def applied(c: str):
@@ -120,35 +126,35 @@ def patch_rows(target: DataFrame, changes: DataFrame, key: str, allowed, as_of:
             return F.lit(False)
         is_set = F.coalesce(F.array_contains(F.col("set_cols"), c), F.lit(False))
         if dict(target.dtypes)[c] == "string":
-            is_set = is_set & ~F.coalesce(F.col(f"__new_{c}") == "", F.lit(False))
+            is_set = is_set & (F.coalesce(F.col(f"__new_{c}"), F.lit("")) != "")
         return is_set
 
     present = [c for c in allowed if f"__new_{c}" in joined.columns]
-    nxt = joined.select(
-        *[F.when(applied(c), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in present else F.col(c)
-          for c in target.columns],
-        F.greatest(*[applied(c) for c in allowed], F.lit(False)).alias("__changed"),
-        *[applied(c).alias(f"__set_{c}") for c in unique],
-    )
+    changes_to = {c: F.when(applied(c), F.col(f"__new_{c}")).otherwise(F.col(c)) for c in present}
+    changed = F.greatest(*[applied(c) for c in allowed], F.lit(False))
     rejects = unmatched
-    for u in unique:
-        dup = nxt.groupBy(u).agg(F.count("*").alias("__n")).filter(F.col("__n") > 1).select(u)
-        bad = nxt.filter(F.col(f"__set_{u}")).join(dup, u, "left_semi").select(
-            key, F.lit(f"{u}_taken").alias("reason"))
-        rejects = rejects.unionByName(bad)
-        nxt_bad = bad.select(key, F.lit(True).alias("__bad"))
-        reverted = nxt.join(nxt_bad, key, "left")
-        # Rejected changes are withdrawn: those rows keep their previous values.
-        prev = target.select(key, *[F.col(c).alias(f"__old_{c}") for c in target.columns if c != key])
-        reverted = reverted.join(prev, key, "left")
-        nxt = reverted.select(
-            *[F.when(F.col("__bad").isNotNull(), F.col(f"__old_{c}")).otherwise(F.col(c)).alias(c) if c != key
-              else F.col(c) for c in target.columns],
-            (F.col("__changed") & F.col("__bad").isNull()).alias("__changed"),
-            *[F.col(f"__set_{c}") for c in unique],
-        )
-    out = nxt.withColumn(touch, F.when(F.col("__changed"), F.lit(as_of)).otherwise(F.col(touch))).drop("__changed")
-    return Outcome(out.select(*target.columns), rejects)
+    withdrawn = target.select(key).limit(0)
+    for u in [c for c in unique if c in present]:
+        asked = cut_lineage(joined.select(key, F.col(u).alias("__old"), changes_to[u].alias("__new"), applied(u).alias("__set")), "patch")
+        refused = target.select(key).limit(0)
+        while True:
+            # A refused change leaves its old value taken, which can make another change impossible.
+            state = asked.join(refused.withColumn("__no", F.lit(True)), key, "left").select(
+                key, (F.col("__set") & F.col("__no").isNull()).alias("__set"),
+                F.when(F.col("__no").isNull(), F.col("__new")).otherwise(F.col("__old")).alias("__value"))
+            taken = state.groupBy("__value").agg(F.count("*").alias("__n")).filter("__n > 1").select("__value")
+            more = cut_lineage(state.filter("__set").join(taken, "__value", "left_semi").select(key), "patch")
+            if more.isEmpty():
+                break
+            refused = refused.unionByName(more)
+        rejects = rejects.unionByName(refused.select(key, F.lit(f"{u}_taken").alias("reason")))
+        withdrawn = withdrawn.unionByName(refused)
+    withdrawn = withdrawn.distinct().withColumn("__no", F.lit(True))
+    nxt = joined.join(withdrawn, key, "left").withColumn("__changed", changed & F.col("__no").isNull())
+    value = lambda c: F.when(F.col("__changed"), changes_to[c]).otherwise(F.col(c)) if c in changes_to else F.col(c)
+    out = nxt.select(*[F.when(F.col("__changed"), F.lit(as_of)).otherwise(value(c)).alias(c) if c == touch else value(c).alias(c)
+                       for c in target.columns])
+    return Outcome(out, rejects)
 
 
 def soft_delete(target: DataFrame, keys: DataFrame, key: str, as_of: datetime,

@@ -13,7 +13,14 @@ from armorica.plans import catalogue_views
 from armorica.session import run_dir, table_path
 from armorica.sources import delimited, documents, export, snapshots
 
-SOURCE_NAMES = ("poi_docs", "activity_feed", "commune_list", "fetch_archive")
+SOURCE_SCHEMAS = {
+    "poi_docs": documents.POI_DOCUMENT_SCHEMA,
+    "activity_feed": delimited.ACTIVITY_FEED_SCHEMA,
+    "commune_list": "line_no long, code_officiel_departement string, nom_officiel_departement string, "
+                    "code_officiel_commune string, nom_officiel_commune string",
+    "fetch_archive": "fetch_id long, source string, url string, fetched_at timestamp, http_status int, "
+                     "content_type string, body string",
+}
 
 
 def read_poi_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,31 +29,33 @@ def read_poi_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_poi_documents(spark: SparkSession, data_dir: str, tz: str = presets.FEED_TZ,
-                       as_of: datetime = presets.AS_OF) -> DataFrame:
-    """Map the raw POI feed to documents, append them to a collection and return the collection."""
+                       as_of: datetime = presets.AS_OF, root: str | None = None) -> DataFrame:
+    """Map the raw POI feed to documents, append them to the collection under ``root`` and return it."""
     feed = spark.read.schema(documents.POI_FEED_SCHEMA).parquet(table_path(data_dir, "poi_feed"))
     docs = documents.poi_documents_from_feed(feed, tz, as_of)
-    path = f"{run_dir(spark, 'poi_collection')}/documents"
+    path = f"{root or run_dir(spark, 'poi_collection')}/documents"
     documents.write_documents(docs, path)
     schema = T.StructType([f for f in docs.schema.fields])
     return spark.read.schema(schema).json(path)
 
 
-def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the POI documents as a CSV stage and read them back with their schema."""
+def stage_csv_roundtrip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the POI documents as a CSV stage, replacing that under ``root``, and read them back with their schema."""
     docs = read_poi_documents(spark, data_dir)
-    path = f"{run_dir(spark, 'stages')}/poi_docs"
+    path = f"{root or run_dir(spark, 'stages')}/poi_docs"
     delimited.write_csv(docs, path)
     return delimited.read_staged(spark, path, documents.POI_DOCUMENT_SCHEMA)
 
 
-def read_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each source live (saving a snapshot), else its last snapshot, else empty; report the tier."""
-    root = f"{run_dir(spark, 'snapshots')}"
+def read_with_fallback(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read each source live (saving a snapshot), else its last snapshot, else empty; report the tier.
+
+    Snapshots are kept under ``root``; only runs with the same root can fall back on earlier ones.
+    """
+    root = root or run_dir(spark, "snapshots")
     parts = []
-    for name in SOURCE_NAMES:
-        path = table_path(data_dir, name)
-        schema = spark.read.parquet(path).schema
+    for name in SOURCE_SCHEMAS:
+        path, schema = table_path(data_dir, name), SOURCE_SCHEMAS[name]
 
         def live(p=path):
             return spark.read.parquet(p)
@@ -60,9 +69,12 @@ def read_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def export_public_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the public site and itinerary views as JSON lines and return the published objects."""
-    root = run_dir(spark, "public_export")
+def export_public_json(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the public site and itinerary views as JSON lines and return the published objects.
+
+    They replace an earlier export under the same ``root``.
+    """
+    root = root or run_dir(spark, "public_export")
     sites = catalogue_views.public_site_catalogue(spark, data_dir)
     its = catalogue_views.public_itineraries(spark, data_dir)
     export.export_json(sites, f"{root}/sites")

@@ -138,8 +138,8 @@ def load_departments(existing: DataFrame | None, incoming: DataFrame, keep_null_
     j = existing.join(per_name, "nom_department", "full_outer")
     old = j.filter(F.col("department_id").isNotNull()).select(
         "department_id", "nom_department",
-        F.when(F.col("__first").isNotNull(), F.col("__bzh")).otherwise(F.col("nom_department_breton"))
-        .alias("nom_department_breton"))
+        F.when(F.col("__first").isNotNull() & (F.lit(keep_null_updates) | F.col("__bzh").isNotNull()), F.col("__bzh"))
+        .otherwise(F.col("nom_department_breton")).alias("nom_department_breton"))
     new = j.filter(F.col("department_id").isNull()).select(
         "nom_department", F.col("__bzh").alias("nom_department_breton"),
         F.col("__first.src_rank").alias("__r"), F.col("__first.src_seq").alias("__s"))

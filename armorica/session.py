@@ -45,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
         # A single-machine session has no shared storage to name: use a fresh scratch folder.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))

@@ -145,3 +145,11 @@ def test_no_python_udf_in_cleaning_plan(spark, sf0001):
     plan = cj.clean_pois(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_numbers_too_large_are_no_points(spark):
+    from armorica.functions.text import parse_point
+
+    lat, lon = parse_point("p")
+    row = spark.createDataFrame([("1e999,2",)], "p string").select(lat.alias("lat"), lon.alias("lon")).first()
+    assert row["lat"] is None or row["lon"] is None

@@ -152,3 +152,27 @@ def test_constraints_find_each_kind(spark):
     assert got == sorted([("communes", "not_null", "nom_commune", "1", 1), ("communes", "primary_key", "commune_id", "1", 2),
                           ("departments", "unique", "nom_department", "A", 2),
                           ("communes", "reference", "department_id", "9", 1)])
+
+
+def test_patches_that_depend_on_each_other(spark):
+    u = users(spark, [(1, "a", 2, OLD, False), (2, "b", 2, OLD, False), (3, "c", 2, OLD, False), (4, "d", 2, OLD, False)])
+    ch = spark.createDataFrame([(1, "b"), (3, "a"), (4, "x"), (4, "y"), (2, None)], "user_id long, username string")
+    ch = ch.withColumn("set_cols", F.array(F.lit("username")))
+    out = A.patch_rows(u, ch, "user_id", ["username"], AS_OF, unique=("username",))
+    # 1 cannot become b, so a stays taken for 3; of two changes for 4 neither counts; a null name is skipped.
+    assert sorted((r["user_id"], r["username"]) for r in out.rows.collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    assert {(r["user_id"], r["reason"]) for r in out.rejects.collect()} == {
+        (1, "username_taken"), (3, "username_taken"), (4, "key_repeated")}
+
+
+def test_registration_needs_a_username(spark):
+    regs = spark.createDataFrame([(1, None, "h"), (2, "", "h"), (3, "new", "h")], "reg_id long, username string, password_hash string")
+    res = A.register_users(users(spark, [(1, "anne", 2, OLD, False)]), regs, AS_OF)
+    assert [r["username"] for r in res.rows.collect()] == ["new"]
+    assert {r["reason"] for r in res.rejects.collect()} == {"username_missing"}
+
+
+def test_rekey_rejects_one_id_with_two_new_ones(spark):
+    sites = spark.createDataFrame([(1, "a", None, None)], SITES)
+    with pytest.raises(ValueError):
+        M.rekey(sites, {}, "site_id", spark.createDataFrame([(1, 5), (1, 6)], "old_id long, new_id long"))

@@ -117,3 +117,35 @@ def test_fallback_tiers(spark):
     assert (snap.tier, snap.rows.count()) == ("snapshot", 4)
     empty = snapshots.read_with_fallback(spark, "other", lambda: spark.read.parquet(missing), root, schema)
     assert (empty.tier, empty.rows.count()) == ("empty", 0)
+
+
+def test_jobs_with_a_lasting_root(spark, sf0001, tmp_path):
+    from armorica.plans import source_jobs as jobs
+
+    root = str(tmp_path / "root")
+    tiers = lambda d: {(r["tier"], r["row_count"] > 0) for r in jobs.read_with_fallback(spark, d, root).collect()}
+    assert tiers(str(tmp_path / "missing")) == {("empty", False)}
+    assert tiers(sf0001) == {("live", True)}
+    assert tiers(str(tmp_path / "missing")) == {("snapshot", True)}
+    once = jobs.seed_poi_documents(spark, sf0001, root=root).count()
+    assert jobs.seed_poi_documents(spark, sf0001, root=root).count() == 2 * once
+    once = jobs.export_public_json(spark, sf0001, root=root).count()
+    assert jobs.export_public_json(spark, sf0001, root=root).count() == once
+    once = jobs.stage_csv_roundtrip(spark, sf0001, root=root).count()
+    assert jobs.stage_csv_roundtrip(spark, sf0001, root=root).count() == once
+
+
+def test_poi_stream_emits_each_document_once(spark, sf0001, tmp_path):
+    from datetime import datetime, timezone
+
+    from armorica.streaming import ingest
+
+    docs = spark.read.parquet(f"{sf0001}/poi_docs.parquet").filter("length(trim(nom_site)) > 0").limit(1)
+    named = docs.withColumn("src_seq", F.lit(2).cast("long"))
+    blank = docs.withColumns({"nom_site": F.lit(None).cast("string"), "description": F.lit("other"), "src_seq": F.lit(1).cast("long")})
+    other = named.withColumns({"latitude": F.lit(1.5), "src_seq": F.lit(3).cast("long")})
+    # The first document waits for a name, gets it from the second, and must not come again.
+    for n, batch in enumerate([blank, named, other, other.withColumn("latitude", F.lit(2.5)).withColumn("src_seq", F.lit(4).cast("long"))]):
+        ingest.process_poi_batch(batch, n, str(tmp_path), datetime(2025, 1, 1, tzinfo=timezone.utc))
+    out = [r["src_seq"] for r in ingest.read_output(spark, str(tmp_path / "output")).collect()]
+    assert sorted(out) == [1, 2, 3, 4]
