@@ -133,16 +133,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, least_evidence: float = 25.0) -> Mod
         return model
     for length in STEM_BYTES:
         seen = []
-        for s in segments(texts, between=PUNCTUATION):
+        for s in segments(texts, 1 << 20, PUNCTUATION):
             long_enough = s.ends - s.starts >= length
             pair = np.stack([s.hashes(length)[long_enough], s.text[long_enough].astype(np.uint64)])
             order = np.lexsort(pair)
             pair = pair[:, order]
-            seen.append(pair[:, np.append(True, (pair[:, 1:] != pair[:, :-1]).any(axis=0))] if len(order) else pair)
-        stem, text = np.concatenate(seen, axis=1)
-        stem, at = np.unique(stem, return_inverse=True)
-        n = np.bincount(at, minlength=len(stem))
-        bad = np.bincount(at, weights=toxic[text.astype(np.int64)], minlength=len(stem))
+            if len(order):  # each stem once a text, then its texts and the toxic ones among them
+                pair = pair[:, np.append(True, (pair[:, 1:] != pair[:, :-1]).any(axis=0))]
+                stem, at = np.unique(pair[0], return_inverse=True)
+                seen.append((stem, np.bincount(at), np.bincount(at, weights=toxic[pair[1].astype(np.int64)])))
+        stem, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x[0] for x in seen)]), return_inverse=True)
+        n, bad = (np.bincount(at, weights=np.concatenate([np.zeros(0), *(x[i] for x in seen)]), minlength=len(stem)) for i in (1, 2))
         evidence = 2 * (bad * np.log(np.maximum(bad, 1e-9) / (n * base))
                         + (n - bad) * np.log(np.maximum(n - bad, 1e-9) / (n * (1 - base))))
         weight = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((n - bad + 0.5) / ((~toxic).sum() + 1))
@@ -158,7 +159,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, least_evidence: float = 25.0) -> Mod
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, toxic_docs: int = 3000, clean_docs: int = 6000,
+def learn(docs: DataFrame, labels: DataFrame, toxic_docs: int = 2000, clean_docs: int = 4000,
           longest: int = 20_000) -> Model:
     """Fit the grammar on a bounded sample of ``labels(doc_id, toxic)`` and their texts.
 
