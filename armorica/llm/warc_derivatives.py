@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
-_SPACES = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r" ?\n[ \n]*")
+_SPACES = re.compile(r"[^\S\n ][^\S\n]*| [^\S\n]+")  # all but single blanks
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 _LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -29,7 +28,8 @@ _READ = "metadata string, text string"
 def page_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block."""
     text = _TAG.sub("", _BLOCK.sub("\n", _UNSEEN.sub(" ", page)))
-    return _LINES.sub("\n", _SPACES.sub(" ", html.unescape(text))).strip()
+    lines = (line.strip() for line in _SPACES.sub(" ", html.unescape(text)).split("\n"))
+    return "\n".join(line for line in lines if line)
 
 
 def page_fields(page: str) -> str:
@@ -65,11 +65,12 @@ def responses(pages: DataFrame, captured: str) -> DataFrame:
     share their record id.
     """
     body = F.coalesce("html", F.lit(""))
-    return pages.select(
-        record_id(F.col("page_id"), F.col("url"), digest(body)).alias("record_id"), F.col("url").alias("target_uri"),
-        F.lit(captured).alias("date"), F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                                                F.octet_length(body).cast("string"), F.lit("\r\n")).alias("http_headers"),
-        body.alias("payload"), digest(body).alias("payload_digest"))
+    read = pages.select("page_id", "url", body.alias("payload"), digest(body).alias("payload_digest"))
+    status = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ")
+    return read.select(
+        record_id(F.col("page_id"), F.col("url"), F.col("payload_digest")).alias("record_id"), F.col("url").alias("target_uri"),
+        F.lit(captured).alias("date"), F.concat(status, F.octet_length("payload").cast("string"), F.lit("\r\n")).alias("http_headers"),
+        "payload", "payload_digest")
 
 
 def derive(captures: DataFrame) -> DataFrame:
