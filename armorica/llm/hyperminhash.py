@@ -186,8 +186,12 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: in
     return likely.filter(F.arrow_udf(link, "boolean")("t_a", "t_b")).select("a", "b").distinct()
 
 
-def _around_centres(near: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` in different components that may be linked though both are near one centre."""
+def around_centres(near: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` in different components that may be linked though both are near one centre.
+
+    ``near(a, b, both, size, own)`` has for each set ``a`` its centre ``b``, how many elements they
+    share, the size of ``a``, and its elements that ``b`` lacks.
+    """
     near = near.join(component.withColumnRenamed("node", "a"), "a", "left").withColumn("c", F.coalesce("component", "a"))
     near = cut_lineage(near.select("a", "b", "both", "size", "own", "c"), "near")
     several = lambda rows, *by: rows.join(
@@ -275,7 +279,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     differ = F.expr("bit_count(x.low0 ^ y.low0) + bit_count(x.low1 ^ y.low1)")
     rest = x.join(y, F.expr("x.band = y.band and x.c < y.c and x.centre != y.centre") & (differ <= most)).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    rest = rest.unionByName(_around_centres(near, found, percent)).distinct()
+    rest = rest.unionByName(around_centres(near, found, percent)).distinct()
     links = links.unionByName(_confirmed(rest, sets, docs, words, percent)).unionByName(same)
     found = components(links).withColumnRenamed("node", "doc_id")
     out = sketched.select("doc_id", "n_shingles").join(found, "doc_id", "left")
