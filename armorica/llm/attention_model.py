@@ -1,9 +1,10 @@
 """Scores of texts by a small causal self-attention model, and by word frequencies.
 
-The model reads subword ids.  A word's probability is that of its ids, mixed with its frequency.  Every id belongs to one of 128 classes of ids that follow alike ids: the
-model predicts the class of the next id from the ids before it, and the id within its class follows
-its frequency.  Ids are read in overlapping windows of 32, of which the second half is scored, so
-each id is scored once and sees at least 16 positions back.  All windows of a batch go through the
+The model reads subword ids.  A word's probability is that of its ids, mixed with its frequency.
+Every id belongs to one of 128 classes of ids that follow alike ids: the model predicts the class of
+the next id from the ids before it, and the id within its class follows its frequency.  Ids are read
+in overlapping windows of 32, of which the second half is scored, so each id is scored once and sees
+at least 16 positions back.  All windows of a batch go through the
 masked attention together; no position sees a later one or another text.
 """
 
@@ -98,7 +99,7 @@ class Model:
 
     def forward(self, now: np.ndarray, seen: np.ndarray, text: np.ndarray) -> tuple:
         """Class scores after each input of each window, and what training needs besides."""
-        q, k, v = self.query[now], self.key[seen], self.value[seen]
+        q, k, v = self.query.take(now, axis=0), self.key.take(seen, axis=0), self.value.take(seen, axis=0)
         a = np.matmul(q, k.transpose(0, 2, 1))
         a += np.where(_BACK >= 0, self.distance[_BACK], np.float32(-1e9))
         np.exp(a, out=a)
@@ -107,7 +108,7 @@ class Model:
         a /= np.matmul(a, np.ones((2 * STRIDE, 1), dtype=a.dtype))
         mixed = np.matmul(a, v)
         z = (mixed.reshape(-1, WIDTH) @ self.out).reshape(*now.shape, CLASSES)
-        z += self.direct[now]
+        z += self.direct.take(now, axis=0)
         return z, a, mixed, q, k, v
 
     def log10(self, texts: list[str], ranks: str) -> tuple[np.ndarray, np.ndarray]:
