@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armorica import presets
@@ -45,17 +45,18 @@ def sanitize_usernames(users: DataFrame) -> DataFrame:
         "collides", F.coalesce(F.col("collides"), F.lit(False)))
 
 
+def needs_pseudonym() -> Column:
+    """Whether a row is a live, not yet anonymised user with an identifiable name."""
+    return (F.col("deleted_at").isNull() & ~F.coalesce(F.col("anonymized"), F.lit(False))
+            & F.coalesce(is_identifiable("username"), F.lit(False)))
+
+
 def pseudonymize_users(users: DataFrame, as_of: datetime = presets.AS_OF, prefix: str = "user") -> Outcome:
     """Live, not yet anonymised users with identifiable names get '<prefix>_<id>'.
 
     A pseudonym already used by another user is a reject; that user is left unchanged.
     """
-    target = (
-        F.col("deleted_at").isNull()
-        & ~F.coalesce(F.col("anonymized"), F.lit(False))
-        & is_identifiable("username")
-    )
-    cand = users.withColumn("__pseudo", F.when(target, F.concat(F.lit(prefix + "_"), F.col("user_id").cast("string"))))
+    cand = users.withColumn("__pseudo", F.when(needs_pseudonym(), F.concat(F.lit(prefix + "_"), F.col("user_id").cast("string"))))
     names = users.select(F.col("user_id").alias("__other"), F.col("username").alias("__name"))
     clashes = cand.filter(F.col("__pseudo").isNotNull()).join(
         names, (F.col("__pseudo") == F.col("__name")) & (F.col("user_id") != F.col("__other")), "left_semi"

@@ -230,8 +230,48 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- users and maintenance
 
 def pseudonymize_users(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF) -> DataFrame:
-    """User table after pseudonymising identifiable live users."""
-    return A.pseudonymize_users(_t(spark, data_dir, "app_users"), as_of).rows
+    """User table after pseudonymising identifiable live users.
+
+    It is published together with the pseudonyms that collide with another user's name, and with
+    the numbers of changed and colliding users.
+    """
+    store = CatalogStore(spark, run_dir(spark, "users"))
+    version = _write_pseudonyms(store, _t(spark, data_dir, "app_users"), as_of)
+    store.publish(version, ["app_users", "colliding_pseudonyms", "pseudonym_counts"])
+    return store.read("app_users", version)
+
+
+def _write_pseudonyms(store: CatalogStore, users: DataFrame, as_of: datetime, table: str = "app_users") -> str:
+    res = A.pseudonymize_users(users, as_of)
+    version = store.write({table: res.rows, "colliding_pseudonyms": res.rejects})
+    refused = store.read("colliding_pseudonyms", version).count()
+    changed = users.filter(A.needs_pseudonym()).count() - refused
+    store.write({"pseudonym_counts": store.spark.createDataFrame(
+        [("user", "pseudonymised", changed), ("user", "collision", refused)], "entity string, action string, n long")}, version)
+    return version
+
+
+PRIVACY_ACTIONS = (("user", "pseudonymised"), ("user", "collision"), *M.PURGE_ACTIONS)
+
+
+def privacy_maintenance(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF,
+                        days: int = presets.RETENTION_DAYS) -> DataFrame:
+    """Pseudonymise identifiable users, then purge expired records: rows touched by each action.
+
+    The four next tables, the colliding pseudonyms and the purge report, which names the users that
+    are held, are published as one version.
+    """
+    store = CatalogStore(spark, run_dir(spark, "privacy"))
+    version = _write_pseudonyms(store, _t(spark, data_dir, "app_users"), as_of, "pseudonymised_users")
+    res = M.purge_expired(_t(spark, data_dir, "itineraries"), _t(spark, data_dir, "itinerary_stops"),
+                          _t(spark, data_dir, "tourist_sites"), store.read("pseudonymised_users", version), as_of, days)
+    store.write({**res.tables, "purge_report": res.report}, version)
+    counts = store.read("purge_report", version).groupBy("entity", "action").agg(F.count("*").alias("n"))
+    counts = counts.unionByName(store.read("pseudonym_counts", version))
+    actions = spark.createDataFrame(list(PRIVACY_ACTIONS), "entity string, action string")
+    store.write({"action_counts": actions.join(counts, ["entity", "action"], "left").fillna(0, ["n"])}, version)
+    store.publish(version, [*res.tables, "colliding_pseudonyms", "purge_report", "action_counts"])
+    return store.read("action_counts", version)
 
 
 def create_itineraries(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF) -> DataFrame:
@@ -257,7 +297,9 @@ def purge_expired(spark: SparkSession, data_dir: str, as_of: datetime = presets.
                           _t(spark, data_dir, "tourist_sites"), _t(spark, data_dir, "app_users"), as_of, days)
     store = CatalogStore(spark, run_dir(spark, "purge"))
     version = store.write({**res.tables, "purge_report": res.report})
-    store.publish(version, list(res.tables) + ["purge_report"])
+    counts = store.read("purge_report", version).groupBy("entity", "action").agg(F.count("*").alias("n"))
+    store.write({"purge_counts": counts}, version)
+    store.publish(version, [*res.tables, "purge_report", "purge_counts"])
     return store.read("purge_report", version)
 
 
@@ -340,6 +382,15 @@ def apply_delete_itineraries(spark: SparkSession, itineraries: DataFrame, stops:
     return store.read("itinerary_stops", version)
 
 
+def apply_delete_sites(spark: SparkSession, sites: DataFrame, stops: DataFrame, keys: DataFrame) -> DataFrame:
+    """Hard-delete sites with their stops; both next tables are published together."""
+    res = M.delete_sites(sites, stops, keys)
+    store = CatalogStore(spark, run_dir(spark, "sites"))
+    version = store.write({**res.tables, "delete_report": res.report})
+    store.publish(version, [*res.tables, "delete_report"])
+    return store.read("delete_report", version)
+
+
 def apply_delete_users(spark: SparkSession, users: DataFrame, itineraries: DataFrame, sites: DataFrame,
                        keys: DataFrame) -> DataFrame:
     """Hard-delete users under the key rules; the next user and site tables are published together."""

@@ -67,7 +67,7 @@ def normalize_commune_list(commune_list: DataFrame) -> CommuneReference:
     departments = ordering.assign_ids(dep_first, ["line_no"], "department_id").select(
         "department_id", "code_department", "nom_department")
     com_first = ordering.dedup_first(rows, ["code_commune"], "line_no")
-    communes = com_first.drop("nom_department").join(F.broadcast(departments), "code_department", "inner").select(
+    communes = com_first.drop("nom_department").join(departments, "code_department", "inner").select(
         "code_commune", "nom_commune", "code_department", "nom_department", "department_id")
     return CommuneReference(communes, departments)
 

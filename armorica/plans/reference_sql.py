@@ -565,6 +565,26 @@ UNION ALL SELECT 'stop', parcours_site_id, 'purged' FROM stop_gone
 UNION ALL SELECT 'site_provider', site_id, 'cleared' FROM cleared
 """
 
+# Rows touched by each action of a privacy run: pseudonyms first, then the purge.
+PRIVACY_MAINTENANCE = f"""
+WITH actions(entity, action) AS (
+    VALUES ('user', 'pseudonymised'), ('user', 'collision'), ('itinerary', 'purged'), ('site', 'purged'),
+           ('user', 'purged'), ('stop', 'purged'), ('user', 'held'), ('site_provider', 'cleared')
+), touched AS (
+    SELECT entity, action FROM ({PURGE_EXPIRED})
+    UNION ALL
+    SELECT 'user', CASE WHEN EXISTS (SELECT 1 FROM app_users o WHERE o.user_id <> u.user_id
+                                     AND o.username = 'user_' || CAST(u.user_id AS VARCHAR))
+                        THEN 'collision' ELSE 'pseudonymised' END
+    FROM app_users u
+    WHERE deleted_at IS NULL AND NOT coalesce(anonymized, false)
+      AND NOT coalesce(regexp_full_match(username, '[a-z0-9_]{{4,20}}'), false)
+)
+SELECT a.entity, a.action, count(t.entity) AS n
+FROM actions a LEFT JOIN touched t ON t.entity = a.entity AND t.action = a.action
+GROUP BY a.entity, a.action
+"""
+
 # One row per item listed in successful heritage-label responses whose body is a JSON object:
 # the 'records' list if present, else 'results'; each item's 'fields' object when present.
 FLATTEN_LABEL_ENVELOPES = """

@@ -155,7 +155,7 @@ def merged_empty_departments(spark: SparkSession) -> DataFrame:
 def load_communes(existing: DataFrame | None, merged: DataFrame, departments: DataFrame) -> DataFrame:
     """Insert communes of rows whose department resolved; one per new code, first row wins."""
     dep_ids = departments.select("nom_department", "department_id")
-    rows = merged.join(F.broadcast(dep_ids), "nom_department", "inner").select(
+    rows = merged.join(dep_ids, "nom_department", "inner").select(
         "src_rank", "src_seq", "nom_commune", "nom_commune_breton", "code_insee", "label_cite_caractere",
         "department_id")
     coded = ordering.dedup_first(rows.filter(F.col("code_insee").isNotNull()), ["code_insee"], MERGE_ORDER)

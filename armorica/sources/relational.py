@@ -39,4 +39,4 @@ def communes_with_department_sql(spark: SparkSession, url: str, properties: dict
     """Communes joined to their department in the database, in (department id, name) order."""
     communes = read_relational(spark, url, "Commune", "commune_id", properties=properties)
     departments = read_relational(spark, url, "Department", properties=properties)
-    return communes.join(F.broadcast(departments), "department_id").orderBy("department_id", "nom_commune")
+    return communes.join(departments, "department_id").orderBy("department_id", "nom_commune")

@@ -57,6 +57,15 @@ def test_delete_itineraries_ignores_keys_without_itinerary(spark):
     assert [r["parcours_id"] for r in res.tables["itineraries"].collect()] == [20]
     assert [r["parcours_id"] for r in res.report.collect()] == [10]
 
+def test_delete_sites_takes_their_stops(spark):
+    sites = spark.createDataFrame([(100, "s", 2, None), (101, "t", None, OLD), (102, "u", 3, None)], SITES)
+    stops = spark.createDataFrame([(1, 10, 100, 1), (2, 10, 102, 4), (3, 11, 100, 2), (4, 11, 999, 3)], STOPS)
+    res = M.delete_sites(sites, stops, spark.createDataFrame([(100,), (101,), (999,), (None,), (100,)], "site_id long"))
+    assert sorted(map(tuple, res.report.collect())) == [(100, 2), (101, 0)]
+    assert res.tables["tourist_sites"].collect() == sites.filter("site_id = 102").collect()
+    assert sorted(res.tables["itinerary_stops"].collect()) == sorted(stops.filter("site_id in (102, 999)").collect())
+
+
 def test_purge_order_and_cutoff(spark):
     u = users(spark, [(1, "a", 1, OLD, False), (2, "b", 3, OLD, False), (3, "c", 1, OLD, False),
                       (4, "d", 1, EDGE, False)])
