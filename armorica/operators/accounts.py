@@ -165,3 +165,33 @@ def soft_delete(target: DataFrame, keys: DataFrame, key: str, as_of: datetime,
     j = target.join(marked, key, "left")
     return j.select(*[F.when(F.col("__hit").isNotNull(), F.lit(as_of)).otherwise(F.col(c)).alias(c)
                       if c == col else F.col(c) for c in target.columns])
+
+
+def change_roles(roles: DataFrame, users: DataFrame, changes: list[tuple[int, str, int | None, str | None]]) -> Outcome:
+    """Create, rename and delete roles, each change seeing the state that the one before left.
+
+    ``changes`` holds change number, action, role id and name.  A name that another role has is
+    "taken", a role that any user has is "in_use", and an id without a role is "unmatched".  The
+    rejects list the outcome of every change.  Roles are few; of the users only the distinct role
+    ids are read here.
+    """
+    spark, names = roles.sparkSession, dict(roles.select("role_id", "nom_role").collect())
+    possible = [*names, *range(max(names, default=0) + 1, max(names, default=0) + len(changes) + 1)]
+    used = {r[0] for r in users.filter(F.col("role_id").isin(possible)).select("role_id").distinct().collect()}
+    outcomes = []
+    for number, action, role_id, name in sorted(changes):
+        outcome = "applied"
+        if action != "create" and role_id not in names:
+            outcome = "unmatched"
+        elif action != "delete" and any(n == name and i != role_id for i, n in names.items()):
+            outcome = "taken"
+        elif action == "delete" and role_id in used:
+            outcome = "in_use"
+        elif action == "delete":
+            del names[role_id]
+        else:
+            role_id = max(names, default=0) + 1 if action == "create" else role_id
+            names[role_id] = name
+        outcomes.append((number, role_id, outcome))
+    return Outcome(spark.createDataFrame([*names.items()], "role_id long, nom_role string"),
+                   spark.createDataFrame(outcomes, "change_no int, role_id long, outcome string"))

@@ -382,6 +382,14 @@ def apply_delete_itineraries(spark: SparkSession, itineraries: DataFrame, stops:
     return store.read("itinerary_stops", version)
 
 
+def apply_role_changes(spark: SparkSession, roles: DataFrame, users: DataFrame, changes: list) -> DataFrame:
+    """Change roles under the key rules and publish the next role table; returns each change's outcome."""
+    res = A.change_roles(roles, users, changes)
+    store = CatalogStore(spark, run_dir(spark, "roles"))
+    version = store.write_and_publish({"roles": res.rows, "role_changes": res.rejects})
+    return store.read("role_changes", version)
+
+
 def apply_delete_sites(spark: SparkSession, sites: DataFrame, stops: DataFrame, keys: DataFrame) -> DataFrame:
     """Hard-delete sites with their stops; both next tables are published together."""
     res = M.delete_sites(sites, stops, keys)

@@ -57,6 +57,18 @@ def test_delete_itineraries_ignores_keys_without_itinerary(spark):
     assert [r["parcours_id"] for r in res.tables["itineraries"].collect()] == [20]
     assert [r["parcours_id"] for r in res.report.collect()] == [10]
 
+def test_role_changes_follow_each_other(spark):
+    u = users(spark, [(1, "a", 1, None, False), (2, "b", 2, OLD, False)])
+    roles = spark.createDataFrame([(1, "admin"), (2, "visitor"), (3, "provider")], "role_id long, nom_role string")
+    res = A.change_roles(roles, u, [
+        (1, "create", None, "guide"), (2, "create", None, "admin"), (3, "rename", 2, "reader"), (4, "rename", 3, "guide"),
+        (5, "delete", 2, None), (6, "delete", 4, None), (7, "delete", 9, None), (8, "create", None, "visitor")])
+    assert sorted(map(tuple, res.rejects.collect())) == [
+        (1, 4, "applied"), (2, None, "taken"), (3, 2, "applied"), (4, 3, "taken"), (5, 2, "in_use"), (6, 4, "applied"),
+        (7, 9, "unmatched"), (8, 4, "applied")]
+    assert dict(res.rows.collect()) == {1: "admin", 2: "reader", 3: "provider", 4: "visitor"}
+
+
 def test_delete_sites_takes_their_stops(spark):
     sites = spark.createDataFrame([(100, "s", 2, None), (101, "t", None, OLD), (102, "u", 3, None)], SITES)
     stops = spark.createDataFrame([(1, 10, 100, 1), (2, 10, 102, 4), (3, 11, 100, 2), (4, 11, 999, 3)], STOPS)
