@@ -11,8 +11,8 @@ masked attention together; no position sees a later one or another text.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -29,7 +29,10 @@ WIDTH = 16
 CLASSES = 128
 END = int(mix(np.array([12345], dtype=np.uint64))[0])  # stands for the end of a text among word hashes
 BY_FREQUENCY = 0.15  # share of a word's probability that comes from its frequency in all documents
+BATCH = 512  # windows of one training step
+ROUNDS = 8
 _CACHED_WORDS = 500_000
+_BLOCK_BYTES = 1 << 22
 
 
 class _Words(dict):
@@ -111,6 +114,16 @@ class Model:
         z += self.direct.take(now, axis=0)
         return z, a, mixed, q, k, v
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([getattr(self, k).ravel() for k in self.WEIGHTS]).astype(np.float64)
+
+    def with_flat(self, flat: np.ndarray) -> Model:
+        """This model with other weights, in the order of ``flat``."""
+        ends = np.cumsum([getattr(self, k).size for k in self.WEIGHTS])
+        parts = zip(self.WEIGHTS, np.split(flat.astype(np.float32), ends[:-1]), strict=True)
+        return replace(self, **{k: x.reshape(getattr(self, k).shape) for k, x in parts})
+
     def log10(self, texts: list[str], ranks: str) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each word, given all before it, and where each text's end lies among them."""
         ids, starts, ends = subwords(texts, ranks)
@@ -131,56 +144,141 @@ class Model:
 _BACK = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)[None, :]  # how far back a key lies
 
 
-def train(texts: list[str], ranks: str, units: int = 1500, steps: int = 700, seed: int = 3) -> Model:
-    """Fit the model by Adam on the texts' windows; rarer ids than the first ``units`` share a row."""
-    ids, _, ends = subwords(texts, ranks)
+def _id_counts(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    """``at, n``: how often each id stands in a partition's texts."""
+    counts = np.zeros(encoding(ranks).n_vocab + 1, dtype=np.int64)
+    for batch in batches:
+        for texts in blocks(batch.column(0), _BLOCK_BYTES):
+            counts += np.bincount(subwords(texts.to_pylist(), ranks)[0], minlength=len(counts))
+    yield _filled(counts)
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch], ranks: str, unit: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``at, n``: how often each unit follows each other one; a text's first id follows an end."""
+    size = int(unit.max()) + 1
+    counts = np.zeros(size**2, dtype=np.int64)
+    for batch in batches:
+        for texts in blocks(batch.column(0), _BLOCK_BYTES):
+            stream = unit[np.append(0, subwords(texts.to_pylist(), ranks)[0])].astype(np.int64)
+            counts += np.bincount(stream[1:] * size + stream[:-1], minlength=len(counts))
+    yield _filled(counts)
+
+
+def _filled(counts: np.ndarray) -> pa.RecordBatch:
+    at = np.flatnonzero(counts)
+    return pa.record_batch([pa.array(at), pa.array(counts[at])], ["at", "n"])
+
+
+def _summed(texts: DataFrame, count: Callable, size: int) -> np.ndarray:
+    """The counts of all partitions, added up, as an array of ``size``."""
+    rows = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size, dtype=np.int64)
+    out[rows.column("at").to_numpy()] = rows.column("n").to_numpy()
+    return out
+
+
+def train(docs: DataFrame, ranks: str, units: int = 1500, least_steps: int = 350, seed: int = 3) -> Model:
+    """Fit the model to every ``text`` of ``docs``; rarer ids than the first ``units`` share a row.
+
+    Ids, and which follow which, are counted in all texts.  Each text then takes part in one of
+    ROUNDS rounds, and every window of it in a step by Adam.  In a round the partitions learn on their
+    own from the same weights; a weight's new value is the mean of theirs, by how often each met it.
+    A small corpus is read several times, for about ``least_steps`` steps.
+    """
+    texts = docs.select("text")
     size = encoding(ranks).n_vocab + 1
-    counts = np.bincount(ids, minlength=size) + 0.1
+    seen = _summed(texts, lambda batches: _id_counts(batches, ranks), size)
+    counts = seen + 0.1
     order = np.argsort(-counts, kind="stable")
     unit = np.full(size, units, dtype=np.int32)
     unit[order[:units]] = np.arange(units)
-    cls = _classes(unit[ids], units, counts[order[:units]])[unit]
+    pairs = _summed(texts, lambda batches: _pair_counts(batches, ranks, unit), (units + 1) ** 2)
+    pairs = pairs.reshape(units + 1, units + 1)
+    of_unit = _classes(pairs, counts[order[:units]])
+    cls = of_unit[unit]
     total = np.bincount(cls, weights=counts, minlength=CLASSES)
-    within = np.log(counts / total[cls])
     draw = np.random.default_rng(seed)
     w = {k: draw.normal(0, 0.3, (units + 1, WIDTH)) for k in ("query", "key", "value")}
-    w |= {"direct": np.zeros((units + 1, CLASSES)) + np.log(np.maximum(total, 1) / total.sum()),
+    w |= {"direct": _after(pairs, of_unit, np.maximum(total, 1) / total.sum()),
           "distance": np.zeros(2 * STRIDE), "out": draw.normal(0, 0.1, (WIDTH, CLASSES))}
-    w = {k: v.astype(np.float32) for k, v in w.items()}
-    model = Model(unit, cls, within, **w)
-    if not len(ids):
-        return model
-    now, seen, text = model.windows(ids, ends)
-    target = np.append(cls[ids], np.zeros(now.size - len(ids), dtype=np.int64)).reshape(now.shape)
-    real = (np.arange(now.size) < len(ids)).reshape(now.shape)
-    m, s = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        b = draw.integers(0, len(now), 256)
-        z, a, mixed, q, k, v = model.forward(now[b], seen[b], text[b])
-        dz = np.exp(z)
-        dz /= dz.sum(axis=2, keepdims=True)
-        np.put_along_axis(dz, target[b][..., None], np.take_along_axis(dz, target[b][..., None], 2) - 1, 2)
-        dz *= real[b][..., None] / real[b].sum()
-        dmixed = dz @ w["out"].T
-        da = np.matmul(dmixed, v.transpose(0, 2, 1))
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True))
-        g = {"out": np.einsum("bti,btj->ij", mixed, dz), "direct": _rows(now[b], dz, units + 1),
-             "distance": np.bincount(_BACK.clip(0).ravel(), weights=ds.sum(axis=0).ravel(), minlength=2 * STRIDE),
-             "query": _rows(now[b], np.matmul(ds, k), units + 1),
-             "key": _rows(seen[b], np.matmul(ds.transpose(0, 2, 1), q), units + 1),
-             "value": _rows(seen[b], np.matmul(a.transpose(0, 2, 1), dmixed), units + 1)}
-        rate = 0.02 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for name in Model.WEIGHTS:
-            m[name] = 0.9 * m[name] + 0.1 * g[name].astype(np.float32)
-            s[name] = 0.99 * s[name] + 0.01 * g[name].astype(np.float32) ** 2
-            w[name] -= (rate * (m[name] / (1 - 0.9**step)) / (np.sqrt(s[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    model = Model(unit, cls, np.log(counts / total[cls]), **{k: v.astype(np.float32) for k, v in w.items()})
+
+    steps = int(seen.sum()) // (STRIDE * BATCH)
+    passes = -(-least_steps // max(steps, ROUNDS))
+    tasks = max(1, steps * passes // ROUNDS // 50)  # too few steps between two means would teach little
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
+    for i in range(ROUNDS if seen.any() else 0):
+        rate = 0.02 * min(1.0, 2 * (1 - (i + 0.5) / ROUNDS))
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        def study(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            weights, met = fit(shared.value, _gathered(batches), ranks, rate, passes, seed)
+            at = np.flatnonzero(met)
+            yield pa.record_batch([pa.array(at), pa.array(met[at]), pa.array(weights[at] * met[at])], ["at", "n", "x"])
+
+        learned = docs.filter(place == i).select("text").coalesce(tasks).mapInArrow(study, "at long, n double, x double")
+        rows = learned.groupBy("at").agg((F.sum("x") / F.sum("n")).alias("x")).toArrow()
+        flat = model.flat()
+        flat[rows.column("at").to_numpy()] = rows.column("x").to_numpy()
+        model = model.with_flat(flat)
     return model
 
 
-def _classes(stream: np.ndarray, units: int, counts: np.ndarray) -> np.ndarray:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    """The texts of all batches in lists of about _BLOCK_BYTES, so that few steps have few windows."""
+    held, size = [], 0
+    for batch in batches:
+        for texts in blocks(batch.column(0), _BLOCK_BYTES):
+            held += texts.to_pylist()
+            size += texts.nbytes
+            if size >= _BLOCK_BYTES:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def fit(model: Model, parts: Iterable[list[str]], ranks: str, rate: float, passes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """All weights after steps by Adam over every window of the texts, and how often each weight was met."""
+    w = {k: getattr(model, k).copy() for k in Model.WEIGHTS}
+    model = replace(model, **w)
+    rows = len(model.query)
+    m, s = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
+    draw, step, times = np.random.default_rng(seed), 0, np.zeros(rows)
+    for texts in parts:
+        ids, _, ends = subwords(texts, ranks)
+        now, seen, text = model.windows(ids, ends)
+        target = np.append(model.cls[ids], np.zeros(now.size - len(ids), dtype=np.int64)).reshape(now.shape)
+        real = (np.arange(now.size) < len(ids)).reshape(now.shape)
+        times += np.bincount(now[real], minlength=rows)
+        for b in chain.from_iterable(np.array_split(draw.permutation(len(now)), -(-len(now) // BATCH)) for _ in range(passes)):
+            step += 1
+            z, a, mixed, q, k, v = model.forward(now[b], seen[b], text[b])
+            dz = np.exp(z, out=z)
+            dz /= dz.sum(axis=2, keepdims=True)
+            np.put_along_axis(dz, target[b][..., None], np.take_along_axis(dz, target[b][..., None], 2) - 1, 2)
+            dz *= (real[b][..., None] / real[b].sum()).astype(np.float32)
+            dmixed = (dz.reshape(-1, CLASSES) @ w["out"].T).reshape(mixed.shape)
+            da = np.matmul(dmixed, v.transpose(0, 2, 1))
+            ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+            inputs, before = _places(now[b]), _places(seen[b])
+            g = {"out": mixed.reshape(-1, WIDTH).T @ dz.reshape(-1, CLASSES), "direct": _rows(inputs, dz, rows),
+                 "distance": np.bincount(_BACK.clip(0).ravel(), weights=ds.sum(axis=0).ravel(), minlength=2 * STRIDE),
+                 "query": _rows(inputs, np.matmul(ds, k), rows),
+                 "key": _rows(before, np.matmul(ds.transpose(0, 2, 1), q), rows),
+                 "value": _rows(before, np.matmul(a.transpose(0, 2, 1), dmixed), rows)}
+            for name in Model.WEIGHTS:
+                m[name] += np.float32(0.1) * (g[name].astype(np.float32) - m[name])
+                s[name] += np.float32(0.01) * (g[name].astype(np.float32) ** 2 - s[name])
+                w[name] -= np.float32(rate / (1 - 0.9**step)) * m[name] / (np.sqrt(s[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+    of_row = {"query": times, "key": times, "value": times, "direct": times}
+    met = [np.repeat(of_row[k], w[k].shape[1]) if k in of_row else np.full(w[k].size, times.sum()) for k in Model.WEIGHTS]
+    return model.flat(), np.concatenate(met)
+
+
+def _classes(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Group units that follow alike units: k-means over the main directions of who precedes whom."""
-    pairs = np.bincount(stream[1:].astype(np.int64) * (units + 1) + stream[:-1], minlength=(units + 1) ** 2)
-    pairs = pairs.reshape(units + 1, units + 1) + 1e-3
+    pairs = pairs + 1e-3
     expected = pairs.sum(axis=1, keepdims=True) * pairs.sum(axis=0, keepdims=True) / pairs.sum()
     left, strength, _ = np.linalg.svd(np.log1p(pairs / np.maximum(expected, 1e-9)), full_matrices=False)
     place = left[:, :24] * strength[:24]
@@ -194,12 +292,27 @@ def _classes(stream: np.ndarray, units: int, counts: np.ndarray) -> np.ndarray:
     return near
 
 
-def _rows(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+def _after(pairs: np.ndarray, of_unit: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The log probability of each class after each unit, by the pairs counted and the classes' shares."""
+    follow = np.zeros((CLASSES, len(pairs)))
+    np.add.at(follow, of_unit, pairs)
+    return np.log((follow.T + 5 * share) / (follow.sum(axis=0)[:, None] + 5))
+
+
+def _places(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of places in a table by row, the rows met, and where each begins in that order."""
+    at = at.ravel().astype(np.int16)  # sorted by radix
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    return order, at[first], first
+
+
+def _rows(places: tuple[np.ndarray, np.ndarray, np.ndarray], values: np.ndarray, size: int) -> np.ndarray:
     """Sums of the values that belong to each row of a table."""
-    order = np.argsort(at.ravel(), kind="stable")
-    found, first = np.unique(at.ravel()[order], return_index=True)
+    order, found, first = places
     out = np.zeros((size, values.shape[-1]), dtype=np.float32)
-    out[found] = np.add.reduceat(values.reshape(-1, values.shape[-1])[order], first, axis=0)
+    out[found] = np.add.reduceat(values.reshape(-1, values.shape[-1]).take(order, axis=0), first, axis=0)
     return out
 
 
@@ -212,31 +325,27 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
 
 
-def score_texts(docs: DataFrame, held_out: Column, ranks: str, sample_docs: int = 2_000, longest: int = 20_000,
-                frequent: int = 100_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, ranks: str, frequent: int = 100_000) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``docs``.
 
     ``base_score`` is the log10 probability of a text's words, and its end, by their counts in all
     documents that are not ``held_out``, each count raised by one.  ``score`` is that by the
-    attention model, trained on about ``sample_docs`` of them of at most ``longest`` characters.
+    attention model, trained on all of them.
 
     A null text is an empty one: it has only an end.  Repeated rows count, and are scored, each.
     Counts of the ``frequent`` most frequent words go to every task; those of all others meet the
     texts by a join.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.filter("not held_out").select("text")
-    counts = training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
+    training = docs.filter("not held_out").select("doc_id", "text")
+    counts = training.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
     counts = cut_lineage(counts, "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("c"), "word").limit(frequent).toArrow()
     common = docs.sparkSession.sparkContext.broadcast(
         (top.column("word").to_numpy().view(np.uint64), top.column("c").to_numpy().astype(np.int64)))
 
-    share = min(1.0, sample_docs / max(training.count(), 1))
-    sample = training.filter((F.length("text") <= longest) & (F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1_000_000)) < share * 1_000_000))
-    model = train([t for t in sample.limit(2 * sample_docs).toArrow().column("text").to_pylist()], ranks)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(train(training, ranks))
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Lexicon(*common.value)
