@@ -330,68 +330,63 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str, frequent: int = 1
 
     ``base_score`` is the log10 probability of a text's words, and its end, by their counts in all
     documents that are not ``held_out``, each count raised by one.  ``score`` is that by the
-    attention model, trained on all of them.
+    attention model, trained on all of them, mixed with the words' frequencies.
 
     A null text is an empty one: it has only an end.  Repeated rows count, and are scored, each.
     Counts of the ``frequent`` most frequent words go to every task; those of all others meet the
-    texts by a join.
+    texts' words by a join.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.filter("not held_out").select("doc_id", "text")
     counts = training.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
     counts = cut_lineage(counts, "counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    end = F.col("word") == int(np.uint64(END).view(np.int64))
+    total, distinct, end_count = counts.agg(
+        F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(end, F.col("c"))), F.lit(0))).first()
     top = counts.orderBy(F.desc("c"), "word").limit(frequent).toArrow()
     common = docs.sparkSession.sparkContext.broadcast(
         (top.column("word").to_numpy().view(np.uint64), top.column("c").to_numpy().astype(np.int64)))
-
     shared = docs.sparkSession.sparkContext.broadcast(train(training, ranks))
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Lexicon(*common.value)
         for batch in texts:
-            rows = []
+            rows, rare_words = [], []
             for part in blocks(batch, 1 << 20):
                 hashes, offsets = word_hashes(part)
+                text = np.repeat(np.arange(len(part)), np.diff(offsets))
                 at, c = known.find(hashes)
-                text = np.searchsorted(offsets, at, side="right") - 1
+                rare = np.ones(len(hashes), dtype=bool)
+                rare[at] = False
                 each, ends = shared.value.log10(part.to_pylist(), ranks)
+                place = np.arange(len(hashes)) + text  # a text's end stands between its words and the next one's
+                rare_words.append((hashes[rare].view(np.int64), each[place[rare]]))
                 often = np.zeros(len(each))
-                often[at + text] = c / max(total, 1)  # a text's end stands between its words and the next one's
+                often[place[at]], often[ends] = c / max(total, 1), end_count / max(total, 1)
                 each = np.log10((1 - BY_FREQUENCY) * 10**each + BY_FREQUENCY * often + 1e-300)
-                rows.append((np.diff(offsets) + 1, np.bincount(text, minlength=len(part)),
-                             np.bincount(text, weights=np.log10(c + 1.0), minlength=len(part)),
-                             np.diff(np.cumsum(each)[ends], prepend=0)))
-            n, found, logs, scores = (np.concatenate(x) for x in zip(*rows, strict=True)) if rows else [np.zeros(0)] * 4
-            yield pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(found.astype(np.int64)), pa.array(logs), pa.array(scores)],
-                                             ["n_tokens", "found", "logs", "score"])
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Lexicon(*common.value)
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            at_text = 0
-            for part in blocks(batch.column(1), 1 << 22):
-                hashes, offsets = word_hashes(part)
-                rare = np.ones(len(hashes), dtype=bool)
-                rare[known.find(hashes)[0]] = False
-                text = np.repeat(np.arange(len(part)), np.diff(offsets))[rare]
-                yield pa.record_batch([pa.array(keys[at_text + text]), pa.array(hashes[rare].view(np.int64))], ["key", "word"])
-                at_text += len(part)
-
-    # Texts are known by a hash here; what equal texts add up to is divided by their number.
-    keyed = docs.select(F.xxhash64("text").alias("key"), "text")
-    rare = keyed.mapInArrow(rare_words, "key long, word long").groupBy("key", "word").agg(F.count("*").alias("n"))
-    met = rare.join(counts, "word").groupBy("key").agg(F.sum("n").alias("rare_n"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("rare_logs"))
-    copies = keyed.groupBy("key").agg(F.count("*").alias("copies"))
-    met = met.join(copies, "key")
-    scored = docs.select("doc_id", "held_out", F.xxhash64("text").alias("key"),
-                         F.arrow_udf(score, "n_tokens long, found long, logs double, score double")("text").alias("s"))
-    end = top.column("c").to_numpy()[top.column("word").to_numpy() == np.uint64(END).view(np.int64)] if total else np.zeros(0)
-    end_count = int(end[0]) if len(end) else 0
-    base = (F.col("s.logs") + F.coalesce(F.col("rare_logs") / F.col("copies"), F.lit(0.0)) + F.log10(F.lit(end_count + 1.0))
+                rows.append((np.diff(offsets) + 1, np.bincount(text[at], minlength=len(part)),
+                             np.bincount(text[at], weights=np.log10(c + 1.0), minlength=len(part)),
+                             np.diff(np.cumsum(each)[ends], prepend=0), np.bincount(text[rare], minlength=len(part))))
+            n, found, logs, scores, n_rare = (np.concatenate(x) for x in zip(*rows, strict=True)) if rows else [np.zeros(0)] * 5
+            word, own = (np.concatenate(x) for x in zip(*rare_words, strict=True)) if rows else (np.zeros(0, np.int64), np.zeros(0))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)).astype(np.int32)),
+                                             pa.StructArray.from_arrays([pa.array(word), pa.array(own)], ["word", "own"]))
+            yield pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(found.astype(np.int64)), pa.array(logs), pa.array(scores), lists],
+                                             ["n_tokens", "found", "logs", "score", "rare"])
+
+    read = "n_tokens long, found long, logs double, score double, rare array<struct<word:long,own:double>>"
+    scored = cut_lineage(docs.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"),
+                                     F.arrow_udf(score, read)("text").alias("s")), "scores")
+    # A rarer word was scored as one that is never met; its frequency raises that.
+    alone = (1 - BY_FREQUENCY) * F.pow(F.lit(10.0), F.col("own")) + F.lit(1e-300)
+    raised = F.log10(alone + BY_FREQUENCY * F.col("c") / F.lit(float(max(total, 1)))) - F.log10(alone)
+    rare = scored.select("row", F.explode("s.rare").alias("r")).select("row", "r.word", "r.own")
+    met = rare.join(counts, "word").groupBy("row").agg(
+        F.count("*").alias("rare_n"), F.sum(F.log10(F.col("c") + 1)).alias("rare_logs"), F.sum(raised).alias("raised"))
+    base = (F.col("s.logs") + F.coalesce("rare_logs", F.lit(0.0)) + F.log10(F.lit(end_count + 1.0))
             - F.col("s.n_tokens") * F.log10(F.lit(float(total + distinct + 1))))
-    return scored.join(met, "key", "left").select(
+    return scored.join(met, "row", "left").select(
         "doc_id", "held_out", "s.n_tokens",
-        (F.col("s.found") + F.coalesce((F.col("rare_n") / F.col("copies")).cast("long"), F.lit(0)) + F.lit(int(end_count > 0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), F.col("s.score").alias("score"))
+        (F.col("s.found") + F.coalesce("rare_n", F.lit(0)) + F.lit(int(end_count > 0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("s.score") + F.coalesce("raised", F.lit(0.0))).alias("score"))
