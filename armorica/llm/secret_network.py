@@ -1,8 +1,7 @@
 """Secrets in texts: known forms by pattern, others by a small character convolutional network.
 
 The patterns find assigned passwords and tokens, access keys and long hexadecimal strings.  The
-network, written in numpy, reads every other candidate (a run of key characters with a digit) with
-the characters around it.  It learns from labelled findings; its scores are calibrated on findings
+network, written in numpy, reads every other candidate (a run of key characters) with the characters around it.  It learns from labelled findings; its scores are calibrated on findings
 that it did not learn from, and its threshold is the highest one that keeps the asked recall there.
 """
 
@@ -16,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armorica.session import cut_lineage
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
@@ -37,7 +38,7 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m[0]))]
+    return [m.span() for m in CANDIDATE.finditer(text)]
 
 
 def windows(text: str, start: int, end: int) -> list[np.ndarray]:
@@ -139,11 +140,16 @@ def findings(texts: pa.Array) -> pa.Array:
 
 
 def learn(docs: DataFrame, sample_docs: int = 30_000, most: int = 6_000) -> Network:
-    """Train on the findings of about ``sample_docs`` documents, chosen by a hash; ``most`` findings."""
+    """Train on the findings of about ``sample_docs`` documents, chosen by a hash.
+
+    At most ``most`` secrets and as many other findings are used: ordinary long words outnumber secrets.
+    """
     share = min(1.0, sample_docs / max(docs.count(), 1))
     sample = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     found = sample.select(F.explode(F.arrow_udf(findings, "array<struct<codes:array<bigint>,label:int>>")("text")).alias("f"))
-    rows = found.select("f.*").orderBy(F.xxhash64("codes")).limit(most).toArrow()
+    found = cut_lineage(found.select("f.*"), "findings")
+    secrets, others = (found.filter(F.col("label") == y).orderBy(F.xxhash64("codes")).limit(most) for y in (1, 0))
+    rows = secrets.unionByName(others).orderBy(F.xxhash64("codes")).toArrow()
     codes = np.array(rows.column("codes").to_pylist(), dtype=np.int64).reshape(-1, INSIDE + 2 * AROUND)
     return train(codes, rows.column("label").to_numpy())
 
