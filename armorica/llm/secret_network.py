@@ -122,7 +122,7 @@ def train(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: in
         q = 1 / (1 + np.exp(-(a * z + b).clip(-50, 50)))
         a, b = a - 0.5 * (((q - y) * z).mean() / max(z.var(), 1) + 1e-3 * a), b - 0.5 * (q - y).mean()
     net.slope, net.shift = a, b
-    net.threshold = max(0.5, float(np.quantile(net.chance(codes[held])[y == 1], 1 - recall)))
+    net.threshold = float(np.quantile(net.chance(codes[held])[y == 1], 1 - recall, method="lower"))
     return net
 
 
@@ -143,11 +143,12 @@ def learn(docs: DataFrame, sample_docs: int = 30_000, most: int = 6_000) -> Netw
     """Train on the findings of about ``sample_docs`` documents, chosen by a hash.
 
     At most ``most`` secrets and as many other findings are used: ordinary long words outnumber secrets.
+    Equal findings count once.
     """
     share = min(1.0, sample_docs / max(docs.count(), 1))
     sample = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     found = sample.select(F.explode(F.arrow_udf(findings, "array<struct<codes:array<bigint>,label:int>>")("text")).alias("f"))
-    found = cut_lineage(found.select("f.*"), "findings")
+    found = cut_lineage(found.select("f.*").distinct(), "findings")
     secrets, others = (found.filter(F.col("label") == y).orderBy(F.xxhash64("codes")).limit(most) for y in (1, 0))
     rows = secrets.unionByName(others).orderBy(F.xxhash64("codes")).toArrow()
     codes = np.array(rows.column("codes").to_pylist(), dtype=np.int64).reshape(-1, INSIDE + 2 * AROUND)
