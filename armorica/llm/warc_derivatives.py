@@ -15,7 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+# A head ends at its end tag, which may be left out, or where the body starts; not within a script or comment.
+_HEAD = (r"<head\b(?>(?:[^<]+|<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<(?!/head\b|body\b))*)"
+         r"(?:</head\s*>|(?=<body\b))")
+_UNSEEN = re.compile(_HEAD + r"|<!--.*?(?:-->|\Z)|<title\b[^>]*>.*?</title\s*>"
+                     r"|<(script|style|template|noscript)\b.*?(?:</\2\s*>|\Z)", re.I | re.S)
 _BLOCK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-z!][^>]*>", re.I)
 _SPACES = re.compile(r"[^\S\n ][^\S\n]*| [^\S\n]+")  # all but single blanks
