@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armorica.llm import (
     abuse_grammar,
     attention_model,
+    chat_examples,
     chunked_bpe,
     host_reputation,
     hilbert_neighbours,
     hyperminhash,
+    merkle_manifest,
     poisson_mixture,
     secret_network,
     spot_signatures,
+    turn_repair,
 )
 from armorica.llm import warc_derivatives as warc_derivatives_of
 from armorica.session import read_table
@@ -102,3 +105,55 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return attention_model.score_texts(read_table(spark, data_dir, "documents"), held_out, ranks)
+
+
+def example_digests(conversations: DataFrame) -> DataFrame:
+    """What the examples of each conversation say and teach, read back from their texts."""
+    examples = chat_examples.reply_examples(conversations)
+    lessons = F.array_sort(F.collect_list(F.struct("n_turns", chat_examples.learned_text().alias("learned"))))
+    whole = examples.groupBy("conv_id").agg(
+        F.max_by("text", "n_turns").alias("text"), F.array_join(lessons.learned, "").alias("learned"),
+        F.sum(F.length("text")).alias("formatted_chars"))
+    turns = whole.withColumn("turns", chat_examples.turns_of(F.col("text")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return turns.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def repair_digests(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults of each conversation, its cheapest edits, and a digest of what they make of it.
+
+    ``ids`` lists the conversations to report on, of which some may have lost all their rows.
+    """
+    listed = lambda value, between="": F.expr(f"listagg({value}, '{between}') within group (order by step)")
+    faults = lambda kind: F.count_if(F.col("fault") == kind).alias(kind)
+    cost = (F.when(F.col("edit") == "D", turn_repair.DELETE).when(F.col("edit") == "I", turn_repair.INSERT)
+            .when(F.col("edit") == "R", turn_repair.RELABEL).otherwise(0))
+    cost += F.coalesce((F.col("fault") == "truncated") & (F.col("edit") != "D"), F.lit(False)).cast("int")
+    edits = turn_repair.repair(conversations).unionByName(ids.select("conv_id").distinct(), allowMissingColumns=True)
+    found = edits.groupBy("conv_id").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.size(F.collect_set("turn")), F.lit(0)).alias("gaps"),
+        faults("blank"), faults("duplicate"), faults("truncated"),
+        F.coalesce(listed("rpad(substring(old_role, 1, 1), 1, '?')"), F.lit("")).alias("roles"),
+        F.sum(cost).cast("long").alias("cost"), F.coalesce(listed("edit"), F.lit("")).alias("audit"),
+        F.sha2(F.coalesce(listed("if(edit = 'D', null, role || ':' || text)", "\n"), F.lit("")), 256).alias("repaired_sha256"))
+    pairs = F.greatest(F.length("roles") - 1, F.lit(0))
+    illegal = (pairs - F.regexp_count("roles", F.lit("(?=su|ua|au)"))).cast("long").alias("illegal")
+    return found.select("conv_id", "gaps", "blank", "duplicate", "truncated", illegal, "cost", "audit", "repaired_sha256")
+
+
+def manifest_checks(documents: DataFrame, found: dict[str, Column]) -> DataFrame:
+    """Each document's place in the Merkle tree of all, and whether what was found of it still belongs there.
+
+    ``found`` holds the columns that may have changed since the tree was built.
+    """
+    columns = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    leaves = documents.select("doc_id", "lang", merkle_manifest.row_digest(*columns.values()).alias("leaf"),
+                              merkle_manifest.row_digest(*(columns | found).values()).alias("found"))
+    proven = merkle_manifest.with_proofs(leaves, "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle_manifest.folded(F.col("found"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
