@@ -86,7 +86,7 @@ def parse_decimal(c) -> Column:
     """Finite decimal number from text (sign, digits, fraction, exponent); anything else is null."""
     t = trim_ws(c)
     value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_point(c, sep: str = ",") -> tuple[Column, Column]:

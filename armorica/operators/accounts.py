@@ -75,12 +75,13 @@ def pseudonymize_users(users: DataFrame, as_of: datetime = presets.AS_OF, prefix
 
 
 def register_users(users: DataFrame, registrations: DataFrame, as_of: datetime = presets.AS_OF,
-                   role_id: int = presets.VISITOR_ROLE_ID) -> Outcome:
+                   role_id: int = presets.VISITOR_ROLE_ID, last_id: int | None = None) -> Outcome:
     """Accept registrations (reg_id, username, password_hash) whose username is free.
 
     A username is taken if any existing user has it (deleted users included) or an earlier
-    registration of the batch asked for it.  One without a username is rejected.  Accepted users get ids above the current maximum
-    in reg_id order, the visitor role and fresh timestamps.
+    registration of the batch asked for it.  One without a username is rejected.  Accepted users get
+    ids above ``last_id`` (by default the highest present one) in reg_id order, the visitor role and
+    fresh timestamps.
     """
     taken = users.select(F.col("username").alias("__u")).distinct()
     first_claim = registrations.groupBy("username").agg(F.min("reg_id").alias("__first"))
@@ -94,7 +95,7 @@ def register_users(users: DataFrame, registrations: DataFrame, as_of: datetime =
     judged = regs.withColumn("reason", reason)
     rejects = judged.filter(F.col("reason").isNotNull()).select("reg_id", "username", "reason")
     accepted = judged.filter(F.col("reason").isNull()).select("reg_id", "username", "password_hash")
-    start = users.agg(F.max("user_id")).first()[0] or 0
+    start = last_id if last_id is not None else users.agg(F.max("user_id")).first()[0] or 0
     ided = assign_ids(accepted, ["reg_id"], "user_id", start=int(start))
     rows = ided.select(
         "reg_id", "user_id", "username", "password_hash", F.lit(role_id).cast("long").alias("role_id"),

@@ -44,15 +44,17 @@ def order_key(order) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order) -> DataFrame:
+def dedup_first(df: DataFrame, keys: Sequence[str], order, counts: dict[str, Column] | None = None) -> DataFrame:
     """Keep the row with the smallest ``order`` per key; nulls in keys compare equal.
 
-    ``order`` (a column or list of columns) must be unique.  Runs as one hash aggregation with
-    map-side combine, so a hot key is reduced before the shuffle.
+    ``order`` (a column or list of columns) must be unique.  ``counts`` names further columns to
+    aggregate over all rows of a key.  Runs as one aggregation with map-side combine, so a hot key
+    is reduced before the shuffle.
     """
-    cols = df.columns
-    first = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), order_key(order)).alias("__first"))
-    return first.select(*[F.col("__first")[c].alias(c) for c in cols])
+    cols, counts = df.columns, counts or {}
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), order_key(order)).alias("__first"),
+                                  *[c.alias(name) for name, c in counts.items()])
+    return first.select(*[F.col("__first")[c].alias(c) for c in cols], *counts)
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str], order) -> DataFrame:

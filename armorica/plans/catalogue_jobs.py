@@ -7,24 +7,20 @@ returns a DataFrame.  Jobs that publish tables write them under the cluster's sh
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armorica import presets
 from armorica.functions import text as T
 from armorica.operators import maintenance as M
-from armorica.operators import accounts as A
 from armorica.operators import profile as PR
+from armorica.plans import catalogue_changes as changes
 from armorica.plans import cleaning, warehouse
-from armorica.session import read_table, run_dir, shared_dir
+from armorica.plans.field_jobs import max_id
+from armorica.session import read_table, run_dir
 from armorica.sources import fetches
 from armorica.sources.versions import CatalogStore
 
-CATALOGUE_TABLES = ("departments", "communes", "tourist_sites", "app_users", "itineraries", "itinerary_stops")
-
-
 def _t(spark, data_dir, name):
     return read_table(spark, data_dir, name)
 
@@ -49,7 +45,7 @@ def extract_translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_commune_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Official commune reference; the commune and department tables are published together."""
     ref = cleaning.normalize_commune_list(_t(spark, data_dir, "commune_list"))
-    store = CatalogStore(spark, f"{shared_dir(spark)}/commune_reference")
+    store = CatalogStore(spark, run_dir(spark, "commune_reference"))
     version = store.write_and_publish({"communes": ref.communes, "departments": ref.departments})
     return store.read("communes", version)
 
@@ -69,9 +65,17 @@ def clean_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_translations(fetches.extract_list_pairs(_t(spark, data_dir, "fetch_archive")))
 
 
+def _reported(spark: SparkSession, cleaned: cleaning.Cleaned) -> DataFrame:
+    """Store a cleaning job's result and, beside it, its audit counts; returns the rows."""
+    folder = run_dir(spark, cleaned.job)
+    cleaned = cleaned.stored(f"{folder}/rows")
+    cleaned.audit.write.parquet(f"{folder}/audit")
+    return cleaned.rows
+
+
 def clean_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, deduplicated, filled, masked and classified POI documents."""
-    return cleaning.clean_pois(_t(spark, data_dir, "poi_docs")).rows
+    return _reported(spark, cleaning.clean_pois(_t(spark, data_dir, "poi_docs")))
 
 
 def activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,7 @@ def activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, located, deduplicated and masked activity rows."""
-    return cleaning.clean_activities(activity_rows(spark, data_dir)).rows
+    return _reported(spark, cleaning.clean_activities(activity_rows(spark, data_dir)))
 
 
 def audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,36 +117,36 @@ def merged_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     load created).  Rows left out only because they repeat an earlier row's content are loaded
     once and are not rejects.
     """
-    merged = merge_sources(spark, data_dir)
-    return warehouse.load_warehouse(merged).rejected_sites
+    merged, empty = merge_sources(spark, data_dir), warehouse.empty_catalogue(spark)
+    departments = warehouse.load_departments(empty["departments"], warehouse.incoming_departments(merged), False, 0)
+    return warehouse.rejected_sites(merged, warehouse.new_communes(empty["communes"], merged, departments, 0))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site table of a load of the merged rows into an empty catalogue."""
-    return warehouse.build_catalogue(spark, data_dir).sites()
+    return warehouse.build_catalogue(spark, data_dir).read("tourist_sites")
 
 
 def build_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end build; returns the published site table."""
-    return warehouse.build_catalogue(spark, data_dir).sites()
+    return warehouse.build_catalogue(spark, data_dir).read("tourist_sites")
 
 
 def reload_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalogue, then load the same sources into it again; nothing may change."""
-    first = warehouse.build_catalogue(spark, data_dir)
-    second = warehouse.build_catalogue(spark, data_dir, existing_root=first.store.root)
-    return second.sites()
+    store = warehouse.build_catalogue(spark, data_dir)
+    return store.read("tourist_sites", warehouse.load_sources(store, data_dir))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each catalogue table, deleted rows included."""
-    return PR.table_counts({n: _t(spark, data_dir, n) for n in CATALOGUE_TABLES})
+    return PR.table_counts({n: _t(spark, data_dir, n) for n in changes.CATALOGUE_TABLES})
 
 
 def upsert_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments after upserting the merged rows' departments plus the fixed override."""
-    incoming = warehouse.incoming_departments(merged_rows(spark, data_dir))
-    return warehouse.load_departments(_t(spark, data_dir, "departments"), incoming, keep_null_updates=True)
+    incoming, departments = warehouse.incoming_departments(merged_rows(spark, data_dir)), _t(spark, data_dir, "departments")
+    return warehouse.load_departments(departments, incoming, True, max_id(departments, "department_id"))
 
 
 def attach_translations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,83 +233,38 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- users and maintenance
 
-def pseudonymize_users(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF) -> DataFrame:
-    """User table after pseudonymising identifiable live users.
+def pseudonymize_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User table after pseudonymising identifiable live users."""
+    return changes.pseudonymize_users(changes.catalogue_of(spark, data_dir, ("app_users",)))
 
-    It is published together with the pseudonyms that collide with another user's name, and with
-    the numbers of changed and colliding users.
-    """
-    store = CatalogStore(spark, run_dir(spark, "users"))
-    version = _write_pseudonyms(store, _t(spark, data_dir, "app_users"), as_of)
-    store.publish(version, ["app_users", "colliding_pseudonyms", "pseudonym_counts"])
-    return store.read("app_users", version)
 
+def privacy_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows touched by each action of a privacy run: pseudonyms, then the purge of expired records."""
+    tables = ("itineraries", "itinerary_stops", "tourist_sites", "app_users")
+    return changes.privacy_maintenance(changes.catalogue_of(spark, data_dir, tables))
 
-def _write_pseudonyms(store: CatalogStore, users: DataFrame, as_of: datetime, table: str = "app_users") -> str:
-    res = A.pseudonymize_users(users, as_of)
-    version = store.write({table: res.rows, "colliding_pseudonyms": res.rejects})
-    refused = store.read("colliding_pseudonyms", version).count()
-    changed = users.filter(A.needs_pseudonym()).count() - refused
-    store.write({"pseudonym_counts": store.spark.createDataFrame(
-        [("user", "pseudonymised", changed), ("user", "collision", refused)], "entity string, action string, n long")}, version)
-    return version
 
+def create_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted itinerary requests as headers with their stops, appended to the catalogue."""
+    store = changes.catalogue_of(spark, data_dir, ("app_users", "tourist_sites", "itineraries", "itinerary_stops"))
+    return changes.create_itineraries(store, _t(spark, data_dir, "itinerary_requests"))
 
-PRIVACY_ACTIONS = (("user", "pseudonymised"), ("user", "collision"), *M.PURGE_ACTIONS)
 
+def purge_expired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the retention purge removed, held or cleared."""
+    tables = ("itineraries", "itinerary_stops", "tourist_sites", "app_users")
+    return changes.purge_expired(changes.catalogue_of(spark, data_dir, tables))
 
-def privacy_maintenance(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF,
-                        days: int = presets.RETENTION_DAYS) -> DataFrame:
-    """Pseudonymise identifiable users, then purge expired records: rows touched by each action.
 
-    The four next tables, the colliding pseudonyms and the purge report, which names the users that
-    are held, are published as one version.
-    """
-    store = CatalogStore(spark, run_dir(spark, "privacy"))
-    version = _write_pseudonyms(store, _t(spark, data_dir, "app_users"), as_of, "pseudonymised_users")
-    res = M.purge_expired(_t(spark, data_dir, "itineraries"), _t(spark, data_dir, "itinerary_stops"),
-                          _t(spark, data_dir, "tourist_sites"), store.read("pseudonymised_users", version), as_of, days)
-    store.write({**res.tables, "purge_report": res.report}, version)
-    counts = store.read("purge_report", version).groupBy("entity", "action").agg(F.count("*").alias("n"))
-    counts = counts.unionByName(store.read("pseudonym_counts", version))
-    actions = spark.createDataFrame(list(PRIVACY_ACTIONS), "entity string, action string")
-    store.write({"action_counts": actions.join(counts, ["entity", "action"], "left").fillna(0, ["n"])}, version)
-    store.publish(version, [*res.tables, "colliding_pseudonyms", "purge_report", "action_counts"])
-    return store.read("action_counts", version)
-
-
-def create_itineraries(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF) -> DataFrame:
-    """Accepted itinerary requests as headers with their stops; appended to a new catalogue version."""
-    its, stops = _t(spark, data_dir, "itineraries"), _t(spark, data_dir, "itinerary_stops")
-    res = M.create_itineraries(_t(spark, data_dir, "itinerary_requests"), _t(spark, data_dir, "app_users"),
-                               _t(spark, data_dir, "tourist_sites"), its, stops, as_of)
-    store = CatalogStore(spark, run_dir(spark, "itineraries"))
-    headers = res.itineraries.select("parcours_id", "nom_parcours", "createur_id", "created_at", "updated_at",
-                                     F.lit(None).cast("timestamp").alias("deleted_at"))
-    version = store.write({"created": res.itineraries, "rejected_requests": res.rejects})
-    created = store.read("created", version)
-    store.write({"itineraries": its.unionByName(headers.select(*its.columns)),
-                 "itinerary_stops": stops.unionByName(res.stops.select(*stops.columns))}, version)
-    store.publish(version, ["created", "rejected_requests", "itineraries", "itinerary_stops"])
-    return created
-
-
-def purge_expired(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF,
-                  days: int = presets.RETENTION_DAYS) -> DataFrame:
-    """Retention purge report; the four next tables are published as one version."""
-    res = M.purge_expired(_t(spark, data_dir, "itineraries"), _t(spark, data_dir, "itinerary_stops"),
-                          _t(spark, data_dir, "tourist_sites"), _t(spark, data_dir, "app_users"), as_of, days)
-    store = CatalogStore(spark, run_dir(spark, "purge"))
-    version = store.write({**res.tables, "purge_report": res.report})
-    counts = store.read("purge_report", version).groupBy("entity", "action").agg(F.count("*").alias("n"))
-    store.write({"purge_counts": counts}, version)
-    store.publish(version, [*res.tables, "purge_report", "purge_counts"])
-    return store.read("purge_report", version)
+def refresh_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site table after loading the source feeds into the catalogue in use, which keeps its ids and rows."""
+    store = changes.catalogue_of(spark, data_dir, ("departments", "communes", "tourist_sites"))
+    return store.read("tourist_sites", warehouse.load_sources(store, data_dir, keep_null_updates=True))
 
 
 def check_catalogue_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every not-null, key, unique and reference violation of the catalogue tables."""
-    tables = {n: _t(spark, data_dir, n) for n in CATALOGUE_TABLES}
+    tables = {n: _t(spark, data_dir, n) for n in changes.CATALOGUE_TABLES}
     tables["roles"] = spark.createDataFrame(list(presets.ROLES), "role_id long, nom_role string")
     return M.check_constraints(tables, **CATALOGUE_RULES)
 
@@ -341,82 +300,6 @@ CATALOGUE_RULES = dict(
 )
 
 
-# --------------------------------------------------------------------------- batches of changes
-
-def apply_patch_users(spark: SparkSession, users: DataFrame, changes: DataFrame,
-                      as_of: datetime = presets.AS_OF) -> DataFrame:
-    """Apply user patches (allow-listed columns only) and publish the next user table."""
-    res = A.patch_rows(users, changes, "user_id", presets.USER_PATCH_COLUMNS, as_of, unique=("username",))
-    store = CatalogStore(spark, run_dir(spark, "users"))
-    version = store.write({"app_users": res.rows, "rejected_changes": res.rejects})
-    store.publish(version, ["app_users", "rejected_changes"])
-    return store.read("app_users", version)
-
-
-def apply_registrations(spark: SparkSession, users: DataFrame, registrations: DataFrame,
-                        as_of: datetime = presets.AS_OF) -> DataFrame:
-    """Register accounts, append them to the user table and publish it; returns the new users."""
-    res = A.register_users(users, registrations, as_of)
-    store = CatalogStore(spark, run_dir(spark, "users"))
-    version = store.write({"registered": res.rows, "rejected_registrations": res.rejects})
-    new_users = store.read("registered", version).select(*users.columns)
-    store.write({"app_users": users.unionByName(new_users)}, version)
-    store.publish(version, ["registered", "rejected_registrations", "app_users"])
-    return store.read("registered", version)
-
-
-def apply_soft_delete_users(spark: SparkSession, users: DataFrame, keys: DataFrame,
-                            as_of: datetime = presets.AS_OF) -> DataFrame:
-    """Stamp deleted_at on the keyed users and publish the next user table."""
-    store = CatalogStore(spark, run_dir(spark, "users"))
-    version = store.write_and_publish({"app_users": A.soft_delete(users, keys, "user_id", as_of)})
-    return store.read("app_users", version)
-
-
-def apply_delete_itineraries(spark: SparkSession, itineraries: DataFrame, stops: DataFrame,
-                             keys: DataFrame) -> DataFrame:
-    """Hard-delete itineraries with their stops; both next tables are published together."""
-    res = M.delete_itineraries(itineraries, stops, keys)
-    store = CatalogStore(spark, run_dir(spark, "itineraries"))
-    version = store.write_and_publish(res.tables)
-    return store.read("itinerary_stops", version)
-
-
-def apply_role_changes(spark: SparkSession, roles: DataFrame, users: DataFrame, changes: list) -> DataFrame:
-    """Change roles under the key rules and publish the next role table; returns each change's outcome."""
-    res = A.change_roles(roles, users, changes)
-    store = CatalogStore(spark, run_dir(spark, "roles"))
-    version = store.write_and_publish({"roles": res.rows, "role_changes": res.rejects})
-    return store.read("role_changes", version)
-
-
-def apply_delete_sites(spark: SparkSession, sites: DataFrame, stops: DataFrame, keys: DataFrame) -> DataFrame:
-    """Hard-delete sites with their stops; both next tables are published together."""
-    res = M.delete_sites(sites, stops, keys)
-    store = CatalogStore(spark, run_dir(spark, "sites"))
-    version = store.write({**res.tables, "delete_report": res.report})
-    store.publish(version, [*res.tables, "delete_report"])
-    return store.read("delete_report", version)
-
-
-def apply_delete_users(spark: SparkSession, users: DataFrame, itineraries: DataFrame, sites: DataFrame,
-                       keys: DataFrame) -> DataFrame:
-    """Hard-delete users under the key rules; the next user and site tables are published together."""
-    res = M.delete_users(users, itineraries, sites, keys)
-    store = CatalogStore(spark, run_dir(spark, "users"))
-    version = store.write({**res.tables, "delete_report": res.report})
-    store.publish(version, list(res.tables) + ["delete_report"])
-    return store.read("delete_report", version)
-
-
-def apply_rekey_sites(spark: SparkSession, sites: DataFrame, stops: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Change site ids and carry them to the stops; both next tables are published together."""
-    out = M.rekey(sites, {"itinerary_stops": (stops, "site_id")}, "site_id", id_map)
-    store = CatalogStore(spark, run_dir(spark, "sites"))
-    version = store.write_and_publish({"tourist_sites": out["__parent"], "itinerary_stops": out["itinerary_stops"]})
-    return store.read("itinerary_stops", version)
-
-
 def flag_texts(df: DataFrame, key: str, col: str) -> DataFrame:
     """Text flags read with the one rule used at every stage."""
     return df.select(key, col, T.parse_bool(col).alias("flag"))

@@ -2,12 +2,12 @@
 
 Each job is a lazy plan over one source; steps are listed in the order they apply, because the
 order is part of the rules (for instance repeats are removed before nameless POIs are filled).
-The POI and activity jobs also return an audit table of what they dropped, filled and masked.
+The POI and activity jobs also tell how many rows they dropped, filled and masked.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,27 +22,31 @@ from armorica.plans.field_jobs import backfill_pair, trimmed_commune_list
 
 @dataclass
 class Cleaned:
-    """Rows of a cleaning job and its audit counts (job, measure, n)."""
+    """Result of a cleaning job: its rows, and its audit counts (job, measure, n).
 
-    rows: DataFrame
-    audit: DataFrame
+    Both come from ``staged``, which also holds the rows dropped last and marks of what was done.
+    Once that is stored, counting cleans nothing again.
+    """
 
+    job: str
+    staged: DataFrame
+    columns: tuple
+    measures: dict
 
-def _audit(job: str, counts: DataFrame) -> DataFrame:
-    """Turn a one-row table of counts into (job, measure, n) rows."""
-    cols = counts.columns
-    return counts.select(F.lit(job).alias("job"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("measure"), F.col(c).cast("long").alias("n")) for c in cols
-    ])).alias("m")).select("job", "m.measure", "m.n")
+    @property
+    def rows(self) -> DataFrame:
+        return self.staged.filter("__kept").select(*self.columns)
 
+    @property
+    def audit(self) -> DataFrame:
+        counts = self.staged.agg(*[F.coalesce(n, F.lit(0)).cast("long").alias(m) for m, n in self.measures.items()])
+        listed = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("n")) for m in self.measures])
+        return counts.select(F.lit(self.job).alias("job"), F.explode(listed).alias("m")).select("job", "m.measure", "m.n")
 
-def _sum_audit(job: str, *counts: DataFrame) -> DataFrame:
-    """Add up one-row count tables measure by measure (a measure may be split into parts)."""
-    parts = [_audit(job, c) for c in counts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("job", "measure").agg(F.sum("n").cast("long").alias("n"))
+    def stored(self, path: str) -> Cleaned:
+        """The same result, written to ``path`` and read back."""
+        self.staged.write.parquet(path)
+        return replace(self, staged=self.staged.sparkSession.read.parquet(path))
 
 
 # --------------------------------------------------------------------------- commune list
@@ -182,26 +186,21 @@ def clean_pois(docs: DataFrame, as_of: datetime = presets.AS_OF, keep_categories
     asks for them as a ``categories`` column.
     """
     prepared = poi_prepared(docs, as_of)
-    first = ordering.dedup_first(prepared, POI_REPEAT_KEY, "src_seq")
+    first = ordering.dedup_first(prepared, POI_REPEAT_KEY, "src_seq", counts={"__copies": F.count(F.lit(1))})
     blank = T.is_blank("nom_site")
     filled = ordering.fill_from_group(first, "nom_site", POI_GROUP_KEY, "src_seq", blank, filled_flag="__filled")
-    staged = filled.withColumn("__kept", ~T.is_blank("nom_site"))
-    finished = poi_finish(staged.filter("__kept"))
+    finished = poi_finish(filled.withColumn("__kept", ~T.is_blank("nom_site")))
     extra = [F.col("cats").alias("categories")] if keep_categories else []
-    rows = finished.select(*POI_COLUMNS, *extra)
-    counts_in = docs.agg(F.count("*").alias("input"), F.count("*").alias("repeats_dropped"))
-    counts_mid = staged.agg(
-        (-F.count("*")).alias("repeats_dropped"),
-        F.count_if(F.col("__filled")).alias("names_filled"),
-        F.count_if(~F.col("__kept")).alias("nameless_dropped"),
-    )
-    counts_out = finished.agg(
-        F.count_if(F.col("__masked")).alias("masked"),
-        F.count_if(F.col("anonymized")).alias("anonymized"),
-        F.count("*").alias("output"),
-    )
-    audit = _sum_audit("clean_pois", counts_in, counts_mid, counts_out)
-    return Cleaned(rows, audit)
+    marks = ["__kept", "__copies", "__filled", "__masked"]
+    return Cleaned("clean_pois", finished.select(*POI_COLUMNS, *extra, *marks), (*POI_COLUMNS, *(["categories"] if extra else [])), {
+        "input": F.sum("__copies"),
+        "repeats_dropped": F.sum(F.expr("__copies - 1")),
+        "names_filled": F.count_if("__filled"),
+        "nameless_dropped": F.count_if(F.expr("not __kept")),
+        "masked": F.count_if(F.expr("__kept and __masked")),
+        "anonymized": F.count_if(F.expr("__kept and anonymized")),
+        "output": F.count_if("__kept"),
+    })
 
 
 # --------------------------------------------------------------------------- activity feed
@@ -262,21 +261,16 @@ def clean_activities(rows: DataFrame, as_of: datetime = presets.AS_OF) -> Cleane
     redact descriptions; parse dates (run day as fallback).
     """
     located = activity_located(rows)
-    kept = located.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    unique = ordering.distinct_rows(kept, ACTIVITY_USED, "src_seq")
+    unique = ordering.dedup_first(located, ACTIVITY_USED, "src_seq", counts={
+        "__copies": F.count(F.lit(1)), "__backfills": F.count_if("__backfilled")})
+    unique = unique.withColumn("__kept", F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     finished = activity_finish(unique, as_of)
-    out = finished.select(*ACTIVITY_OUTPUT)
-    c1 = located.agg(
-        F.count("*").alias("input"),
-        F.count_if(F.col("__backfilled")).alias("coords_backfilled"),
-        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("unlocated_dropped"),
-    )
-    c2 = kept.agg(F.count("*").alias("repeats_dropped"))
-    c3 = finished.agg(
-        F.count_if(F.col("__masked")).alias("masked"),
-        F.count_if(F.col("anonymized")).alias("anonymized"),
-        F.count("*").alias("output"),
-        (-F.count("*")).alias("repeats_dropped"),
-    )
-    audit = _sum_audit("clean_activities", c1, c2, c3)
-    return Cleaned(out, audit)
+    return Cleaned("clean_activities", finished.select(*ACTIVITY_OUTPUT, "__kept", "__copies", "__backfills", "__masked"), ACTIVITY_OUTPUT, {
+        "input": F.sum("__copies"),
+        "coords_backfilled": F.sum("__backfills"),
+        "unlocated_dropped": F.sum(F.expr("if(__kept, 0, __copies)")),
+        "repeats_dropped": F.sum(F.expr("if(__kept, __copies - 1, 0)")),
+        "masked": F.count_if(F.expr("__kept and __masked")),
+        "anonymized": F.count_if(F.expr("__kept and anonymized")),
+        "output": F.count_if("__kept"),
+    })

@@ -167,14 +167,17 @@ def commune_ids_by_name(communes: DataFrame) -> DataFrame:
     return communes.groupBy("nom_commune").agg(F.max("commune_id").alias("commune_id"))
 
 
+def with_commune_id(rows: DataFrame, name: str, communes: DataFrame) -> DataFrame:
+    """``rows`` with the ``commune_id`` of the commune named ``name``; null if the name is blank or unknown."""
+    ids = commune_ids_by_name(communes).withColumnRenamed("nom_commune", "__key")
+    return rows.withColumn("__key", F.when(~T.is_blank(name), F.col(name))).join(ids, "__key", "left").drop("__key")
+
+
 def resolve_commune_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commune ids for the commune names of activity rows; unmatched rows have a null id."""
     df = read_table(spark, data_dir, "activity_feed").select(
         "src_seq", T.trim_ws("DetailIDENTADRESSECOMMUNE").alias("nom_commune"))
-    ids = commune_ids_by_name(read_table(spark, data_dir, "communes"))
-    named = df.withColumn("__key", F.when(~T.is_blank("nom_commune"), F.col("nom_commune")))
-    out = named.join(ids.withColumnRenamed("nom_commune", "__key"), "__key", "left")
-    return out.select("src_seq", "nom_commune", "commune_id")
+    return with_commune_id(df, "nom_commune", read_table(spark, data_dir, "communes"))
 
 
 def reclassify_catalogue_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -998,6 +998,38 @@ FROM first f JOIN last l ON l.nom_department = f.nom_department
 WHERE NOT EXISTS (SELECT 1 FROM departments d WHERE d.nom_department = f.nom_department)
 """
 
+# Site table after loading the merged rows into the present catalogue: communes with a new code are
+# added, and named rows become sites unless a site or an earlier row has the same content.
+REFRESH_CATALOGUE = f"""
+WITH m AS ({MERGE_SOURCES}), new_com AS (
+    SELECT src_rank, src_seq, nom_commune FROM m
+    WHERE NOT {_blank('nom_department')} AND code_insee IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY code_insee ORDER BY src_rank, src_seq) = 1
+        AND NOT EXISTS (SELECT 1 FROM communes c WHERE c.code_insee = m.code_insee)
+), com AS (
+    SELECT nom_commune, commune_id FROM communes
+    UNION ALL
+    SELECT nom_commune, (SELECT coalesce(max(commune_id), 0) FROM communes) + row_number() OVER (ORDER BY src_rank, src_seq) FROM new_com
+), resolved AS (
+    SELECT m.*, b.commune_id FROM m
+    JOIN (SELECT nom_commune, max(commune_id) AS commune_id FROM com GROUP BY nom_commune) b ON b.nom_commune = m.nom_commune
+    WHERE NOT {_blank('m.nom_site')}
+), loaded AS (
+    SELECT r.* FROM resolved r
+    WHERE NOT EXISTS (SELECT 1 FROM tourist_sites s WHERE {' AND '.join(
+        f's.{c} IS NOT DISTINCT FROM r.{c}' for c in
+        ('nom_site', 'est_activite', 'est_lieu', 'description', 'latitude', 'longitude', 'commune_id', 'anonymized'))})
+    QUALIFY row_number() OVER (PARTITION BY nom_site, est_activite, est_lieu, description, latitude, longitude,
+                                            commune_id, anonymized ORDER BY src_rank, src_seq) = 1
+)
+SELECT site_id, nom_site, est_activite, est_lieu, description, latitude, longitude, commune_id, prestataire_id,
+       deleted_at, created_at, updated_at, anonymized FROM tourist_sites
+UNION ALL
+SELECT (SELECT coalesce(max(site_id), 0) FROM tourist_sites) + row_number() OVER (ORDER BY src_rank, src_seq), nom_site,
+       est_activite, est_lieu, description, latitude, longitude, commune_id, NULL, NULL, created_at, updated_at, anonymized
+FROM loaded
+"""
+
 # POI documents from the raw POI feed: text kept, coordinates read as decimal numbers, and the
 # update date read strictly as a local day in the feed's time zone and written as UTC text.
 _LOCAL_DAY = """CASE WHEN regexp_full_match("Date_de_mise_a_jour", '[0-9]{4}-[0-9]{2}-[0-9]{2}')

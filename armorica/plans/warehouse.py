@@ -2,27 +2,27 @@
 
 The load is re-runnable: existing rows always win (departments are matched by name, communes by
 code, sites by their content), so loading the same merged rows again changes nothing.  All
-tables of a load are published together as one new version of the catalogue.
+tables of a load are published together as one new version of the catalogue, to which communes and
+sites are appended: a load writes what is new, and compares it with keys of the stored sites.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armorica import presets
 from armorica.functions import text as T
 from armorica.operators import ordering
-from armorica.operators.maintenance import null_safe_anti
 from armorica.operators.views import roles_table
 from armorica.plans import cleaning
 from armorica.plans.field_jobs import commune_ids_by_name
 from armorica.session import read_table, run_dir
 from armorica.sources.fetches import extract_list_pairs, flatten_label_envelopes
-from armorica.sources.versions import CatalogStore
+from armorica.sources.versions import CatalogStore, Change
 
 MERGED_COLUMNS = (
     "src_rank", "src_seq", "nom_site", "description", "latitude", "longitude", "updated_at", "code_insee",
@@ -101,15 +101,6 @@ def merge_sources(*, pois: DataFrame, activities: DataFrame, labels: DataFrame,
 
 # --------------------------------------------------------------------------- load
 
-@dataclass
-class Load:
-    """Tables of a load plus what could not be loaded."""
-
-    tables: dict
-    unresolved_communes: DataFrame
-    rejected_sites: DataFrame
-
-
 def incoming_departments(merged: DataFrame, overrides=presets.DEPARTMENT_OVERRIDES) -> DataFrame:
     """(nom_department, nom_department_breton, src_rank, src_seq) in load order, overrides last."""
     rows = merged.select("nom_department", "nom_department_breton", "src_rank", "src_seq")
@@ -121,11 +112,11 @@ def incoming_departments(merged: DataFrame, overrides=presets.DEPARTMENT_OVERRID
     return rows.unionByName(extra).filter(~T.is_blank("nom_department"))
 
 
-def load_departments(existing: DataFrame | None, incoming: DataFrame, keep_null_updates: bool) -> DataFrame:
+def load_departments(existing: DataFrame, incoming: DataFrame, keep_null_updates: bool, last_id: int) -> DataFrame:
     """Upsert departments by name: existing names keep their id and take the winning Breton name.
 
     The winner is the last incoming row (or the last row with a Breton name when
-    ``keep_null_updates`` is false).  New names get ids above the maximum by first appearance.
+    ``keep_null_updates`` is false).  New names get ids above ``last_id`` by first appearance.
     """
     order = F.struct("src_rank", "src_seq")
     win_order = order if keep_null_updates else F.when(F.col("nom_department_breton").isNotNull(), order)
@@ -133,8 +124,6 @@ def load_departments(existing: DataFrame | None, incoming: DataFrame, keep_null_
         F.max_by("nom_department_breton", win_order).alias("__bzh"),
         F.min(order).alias("__first"),
     )
-    if existing is None:
-        existing = merged_empty_departments(incoming.sparkSession)
     j = existing.join(per_name, "nom_department", "full_outer")
     old = j.filter(F.col("department_id").isNotNull()).select(
         "department_id", "nom_department",
@@ -143,158 +132,146 @@ def load_departments(existing: DataFrame | None, incoming: DataFrame, keep_null_
     new = j.filter(F.col("department_id").isNull()).select(
         "nom_department", F.col("__bzh").alias("nom_department_breton"),
         F.col("__first.src_rank").alias("__r"), F.col("__first.src_seq").alias("__s"))
-    start = existing.agg(F.max("department_id")).first()[0] or 0
-    new = ordering.assign_ids(new, ["__r", "__s"], "department_id", start=int(start))
+    new = ordering.assign_ids(new, ["__r", "__s"], "department_id", start=last_id)
     return old.unionByName(new.select(*DEPARTMENT_COLUMNS))
 
 
-def merged_empty_departments(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "department_id long, nom_department string, nom_department_breton string")
-
-
-def load_communes(existing: DataFrame | None, merged: DataFrame, departments: DataFrame) -> DataFrame:
-    """Insert communes of rows whose department resolved; one per new code, first row wins."""
+def new_communes(existing: DataFrame, merged: DataFrame, departments: DataFrame, last_id: int) -> DataFrame:
+    """Communes of rows whose department resolved; one per code that no commune has, first row wins."""
     dep_ids = departments.select("nom_department", "department_id")
     rows = merged.join(dep_ids, "nom_department", "inner").select(
         "src_rank", "src_seq", "nom_commune", "nom_commune_breton", "code_insee", "label_cite_caractere",
         "department_id")
     coded = ordering.dedup_first(rows.filter(F.col("code_insee").isNotNull()), ["code_insee"], MERGE_ORDER)
-    uncoded = rows.filter(F.col("code_insee").isNull())
-    cand = coded.unionByName(uncoded)
-    if existing is not None:
-        cand = cand.join(existing.select("code_insee").filter(F.col("code_insee").isNotNull()), "code_insee",
-                         "left_anti")
-        start = existing.agg(F.max("commune_id")).first()[0] or 0
-    else:
-        start = 0
-    new = ordering.assign_ids(cand, MERGE_ORDER, "commune_id", start=int(start)).select(*COMMUNE_COLUMNS)
-    return new if existing is None else existing.select(*COMMUNE_COLUMNS).unionByName(new)
-
-
-def load_sites(existing: DataFrame | None, merged: DataFrame, communes: DataFrame):
-    """Insert named merged rows resolved to a commune by name (homonyms: highest id).
-
-    Rows equal to an earlier one (or to a stored site) in every content column are loaded once.
-    Returns (sites, rejected rows with their reason, unresolved commune names).  A row is
-    rejected for a blank name ('blank_name') or a commune name that matches no loaded commune
-    ('unresolved_commune').
+    fresh = coded.unionByName(rows.filter(F.col("code_insee").isNull())).join(
+        existing.select("code_insee").filter(F.col("code_insee").isNotNull()), "code_insee", "left_anti")
+    return ordering.assign_ids(fresh, MERGE_ORDER, "commune_id", start=last_id).select(*COMMUNE_COLUMNS)
+
+
+def rejected_sites(merged: DataFrame, communes: DataFrame) -> DataFrame:
+    """Merged rows that a load leaves out: 'blank_name', or 'unresolved_commune' if no commune has the name.
+
+    Rows left out only because they repeat an earlier row's content are not rejects.
     """
-    blank = T.is_blank("nom_site")
-    named = merged.filter(~blank)
-    ids = commune_ids_by_name(communes)
-    resolved = named.join(ids, "nom_commune", "left")
-    unmatched = resolved.filter(F.col("commune_id").isNull())
-    reject_cols = ["src_rank", "src_seq", "nom_site", "nom_commune"]
-    rejected = merged.filter(blank).select(*reject_cols, F.lit("blank_name").alias("reason")).unionByName(
-        unmatched.select(*reject_cols, F.lit("unresolved_commune").alias("reason")))
-    unresolved = unmatched.groupBy("nom_commune").agg(F.count("*").alias("n_rows"))
-    ok = resolved.filter(F.col("commune_id").isNotNull()).select(
-        "src_rank", "src_seq", *SITE_CONTENT, "created_at", "updated_at")
-    first = ordering.dedup_first(ok, SITE_CONTENT, MERGE_ORDER)
-    if existing is not None:
-        first = null_safe_anti(first, existing, list(SITE_CONTENT))
-        start = existing.agg(F.max("site_id")).first()[0] or 0
-    else:
-        start = 0
-    new = ordering.assign_ids(first, MERGE_ORDER, "site_id", start=int(start)).withColumns({
-        "prestataire_id": F.lit(None).cast("long"), "deleted_at": F.lit(None).cast("timestamp")})
-    new = new.select(*SITE_COLUMNS)
-    sites = new if existing is None else existing.select(*SITE_COLUMNS).unionByName(new)
-    return sites, rejected, unresolved
-
-
-def load_warehouse(merged: DataFrame, existing: dict | None = None) -> Load:
-    """Load merged rows into the catalogue (empty when ``existing`` is None)."""
-    existing = existing or {}
-    spark = merged.sparkSession
-    roles = existing.get("roles")
-    if roles is None:
-        roles = roles_table(spark)
-    departments = load_departments(existing.get("departments"), incoming_departments(merged), keep_null_updates=False)
-    communes = load_communes(existing.get("communes"), merged, departments)
-    sites, rejected, unresolved = load_sites(existing.get("tourist_sites"), merged, communes)
-    tables = {"roles": roles, "departments": departments, "communes": communes, "tourist_sites": sites}
-    return Load(tables, unresolved, rejected)
-
-
-def table_counts(tables: dict) -> DataFrame:
-    """Row count of each table, deleted rows included."""
-    parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    blank, reject = T.is_blank("nom_site"), ["src_rank", "src_seq", "nom_site", "nom_commune"]
+    unresolved = merged.filter(~blank).join(communes.select("nom_commune"), "nom_commune", "left_anti")
+    return merged.filter(blank).select(*reject, F.lit("blank_name").alias("reason")).unionByName(
+        unresolved.select(*reject, F.lit("unresolved_commune").alias("reason")))
 
 
-# --------------------------------------------------------------------------- whole job
+def site_content() -> Column:
+    """One text for what makes a site the same as another; nulls are equal, and so are 0 and -0."""
+    return F.sha2(F.to_json(F.struct(*[
+        (F.col(c) + F.lit(0.0)).alias(c) if c in ("latitude", "longitude") else F.col(c) for c in SITE_CONTENT])), 256)
+
+
+def new_sites(merged: DataFrame, communes: DataFrame, stored: list[DataFrame], last_id: int) -> DataFrame:
+    """Sites of named rows that resolve to a commune by name (homonyms: highest id).
+
+    Rows equal to an earlier one, or to one whose ``site_content`` is in ``stored``, in every content
+    column are left out.  One shuffle by content serves both comparisons.
+    """
+    rows = merged.filter(~T.is_blank("nom_site")).join(commune_ids_by_name(communes), "nom_commune").select(
+        *MERGE_ORDER, *SITE_CONTENT, "created_at", "updated_at")
+    first = rows.groupBy(site_content().alias("key")).agg(
+        F.min_by(F.struct(*rows.columns), F.struct(*MERGE_ORDER)).alias("row"))
+    for keys in stored:
+        first = first.join(keys, "key", "left_anti")
+    return ordering.assign_ids(first.select("row.*"), MERGE_ORDER, "site_id", start=last_id).withColumns({
+        "prestataire_id": F.lit(None).cast("long"), "deleted_at": F.lit(None).cast("timestamp")}).select(*SITE_COLUMNS)
+
+
+def empty_catalogue(spark: SparkSession) -> dict:
+    """The tables of a catalogue that holds nothing but its roles."""
+    no_rows = {
+        "departments": "department_id long, nom_department string, nom_department_breton string",
+        "communes": "commune_id long, nom_commune string, nom_commune_breton string, code_insee string, "
+                    "label_cite_caractere boolean, department_id long",
+        "tourist_sites": "site_id long, nom_site string, est_activite boolean, est_lieu boolean, description string, "
+                         "latitude double, longitude double, commune_id long, prestataire_id long, deleted_at timestamp, "
+                         "created_at timestamp, updated_at timestamp, anonymized boolean",
+    }
+    return {"roles": roles_table(spark)} | {name: spark.createDataFrame([], schema) for name, schema in no_rows.items()}
 
-@dataclass
-class CatalogueRun:
-    """Result of a catalogue build: store, published version and reports."""
 
-    store: CatalogStore
-    version: str
-    unresolved_communes: DataFrame
-    counts: DataFrame
-    rejected_sites: DataFrame
+def load_warehouse(merged: DataFrame, change: Change, keep_null_updates: bool = False) -> None:
+    """Load merged rows into the catalogue that ``change`` alters.
 
-    def sites(self) -> DataFrame:
-        return self.store.read("tourist_sites", self.version)
+    Departments are written anew; new communes and sites are appended.  ``rejected_sites`` and
+    ``unresolved_communes`` are stored as reports.
+    """
+    departments = change.replace("departments", load_departments(
+        change.read("departments"), incoming_departments(merged), keep_null_updates, change.last_id("departments")))
+    change.append("communes", new_communes(change.read("communes"), merged, departments, change.last_id("communes")))
+    communes = change.read("communes")
+    rejected = change.report("rejected_sites", rejected_sites(merged, communes))
+    change.report("unresolved_communes", rejected.filter("reason = 'unresolved_commune'").groupBy("nom_commune").agg(
+        F.count("*").alias("n_rows")))
+    stored = change.keys("tourist_sites", site_content())
+    change.append("tourist_sites", new_sites(merged, communes, stored, change.last_id("tourist_sites")))
 
 
+# --------------------------------------------------------------------------- whole job
+
 def clean_sources(spark: SparkSession, data_dir: str, as_of: datetime = presets.AS_OF,
-                  stage=None) -> dict:
-    """Every cleaned source, as lazy plans.
+                  folder: str | None = None) -> dict:
+    """Every cleaned source; ``audit`` tells what the POI and activity jobs did.
 
-    ``stage(name, df) -> df`` may store a result and return it read back; the commune reference
-    is staged before the commune extract is derived from it, so it is computed once.
+    With ``folder`` each result is stored there and read back, so that nothing is computed twice.
     """
-    stage = stage or (lambda name, df: df)
-    commune_list = read_table(spark, data_dir, "commune_list")
+    def stage(name, df):
+        if folder is None:
+            return df
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     fetches = read_table(spark, data_dir, "fetch_archive")
-    ref = cleaning.normalize_commune_list(commune_list)
+    ref = cleaning.normalize_commune_list(read_table(spark, data_dir, "commune_list"))
     ref = cleaning.CommuneReference(stage("communes_ref", ref.communes), stage("departments_ref", ref.departments))
+    pois = cleaning.clean_pois(read_table(spark, data_dir, "poi_docs"), as_of)
+    activities = cleaning.clean_activities(cleaning.activity_columns(read_table(spark, data_dir, "activity_feed")), as_of)
+    if folder is not None:
+        pois, activities = pois.stored(f"{folder}/pois"), activities.stored(f"{folder}/activities")
     return {
         "communes_ref": ref.communes,
         "departments_ref": ref.departments,
         "labels": stage("labels", cleaning.clean_labels(flatten_label_envelopes(fetches))),
         "communes": stage("communes", cleaning.clean_communes(ref)),
         "translations": stage("translations", cleaning.clean_translations(extract_list_pairs(fetches))),
-        "pois": stage("pois", cleaning.clean_pois(read_table(spark, data_dir, "poi_docs"), as_of).rows),
-        "activities": stage("activities", cleaning.clean_activities(
-            cleaning.activity_columns(read_table(spark, data_dir, "activity_feed")), as_of).rows),
+        "pois": pois.rows,
+        "activities": activities.rows,
+        "audit": pois.audit.unionByName(activities.audit),
     }
 
 
+def load_sources(store: CatalogStore, data_dir: str, as_of: datetime = presets.AS_OF,
+                 keep_null_updates: bool = False) -> int:
+    """Clean and merge the five raw sources of a data folder and load them into a catalogue.
+
+    Snapshots of each cleaned source and of the merged table are stored first.  The new version holds
+    the reports of the load and, as ``cleaning_audit``, those of the cleaning; returns its number.  Any
+    failure raises before it is published, so no partial catalogue becomes visible.
+    """
+    spark = store.spark
+    change = store.change()
+    for name, rows in empty_catalogue(spark).items():
+        if name not in change.tables:
+            change.replace(name, rows)
+    folder = f"{store.root}/stages/{uuid.uuid4().hex}"
+    staged = clean_sources(spark, data_dir, as_of, folder)
+    change.report("cleaning_audit", staged["audit"])
+    merge_sources(pois=staged["pois"], activities=staged["activities"], labels=staged["labels"],
+                  communes=staged["communes"], translations=staged["translations"]).write.parquet(f"{folder}/merged")
+    load_warehouse(spark.read.parquet(f"{folder}/merged"), change, keep_null_updates)
+    return change.publish()
+
+
 def build_catalogue(spark: SparkSession, data_dir: str, root: str | None = None,
-                    as_of: datetime = presets.AS_OF, existing_root: str | None = None) -> CatalogueRun:
+                    as_of: datetime = presets.AS_OF) -> CatalogStore:
     """Five raw sources in, cleaned and anonymised catalogue tables out, published as one version.
 
-    Stage snapshots of each cleaned source and the merged table are written under the run's
-    folder first; the load reads the merged snapshot.  With ``existing_root`` the load goes into
-    that catalogue's current version (existing rows win).  Any failure raises before the
-    publish step, so no partial catalogue becomes visible.
+    If ``root`` already holds a catalogue, the sources are loaded into it.
     """
-    root = root or run_dir(spark, "catalogue")
-    stage_root = f"{root}/stages/{CatalogStore(spark, root).new_version()}"
-
-    def stage(name, df):
-        path = f"{stage_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    staged = clean_sources(spark, data_dir, as_of, stage)
-    merged = merge_sources(pois=staged["pois"], activities=staged["activities"], labels=staged["labels"],
-                           communes=staged["communes"], translations=staged["translations"])
-    merged.write.mode("overwrite").parquet(f"{stage_root}/merged")
-    merged = spark.read.parquet(f"{stage_root}/merged")
-    target = CatalogStore(spark, existing_root or root)
-    existing = None
-    if existing_root is not None:
-        existing = target.read_all(["roles", "departments", "communes", "tourist_sites"])
-    load = load_warehouse(merged, existing)
-    version = target.write(load.tables)
-    written = {n: target.read(n, version) for n in load.tables}
-    target.publish(version, written.keys())
-    return CatalogueRun(target, version, load.unresolved_communes, table_counts(written), load.rejected_sites)
+    store = CatalogStore(spark, root or run_dir(spark, "catalogue"))
+    load_sources(store, data_dir, as_of)
+    return store

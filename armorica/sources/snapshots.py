@@ -32,9 +32,7 @@ def read_with_fallback(spark: SparkSession, name: str, live: Callable[[], DataFr
     """
     store = CatalogStore(spark, f"{snapshot_root.rstrip('/')}/{name}")
     try:
-        df = live()
-        version = store.write({name: df})
-        store.publish(version, [name])
+        version = store.write_and_publish({name: live()})
         return Sourced(name, store.read(name, version), LIVE)
     except (AnalysisException, FileNotFoundError):
         pass

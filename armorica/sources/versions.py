@@ -1,82 +1,181 @@
-"""Versioned table sets: write every table of a change to a new version, then publish it.
+"""Versions of a set of tables that share the files which did not change.
 
-Parquet folders cannot be updated in place, and overwriting a folder that the plan still reads
-loses the input.  A catalogue therefore lives under one root folder:
+A table is a list of Parquet folders that are written once and never changed:
 
-    <root>/versions/<version>/<table>/   one Parquet folder per table
-    <root>/_published/                   one small marker row per published version
+    <root>/tables/<table>/<id>/     rows that one change wrote
+    <root>/_published/              for each version, a row per table: its folders, row count and last id
 
-A version becomes visible only when its marker is appended, after every table of the version
-has been written and committed; readers take the newest marker.  A job that fails before
-publishing leaves the previous version as the current one, and the half-written folder is
-never read.
+An append adds a folder, a replaced table gets a new one, and all other tables keep theirs, so a version
+costs no more than what changed.  A version becomes visible only when its rows under ``_published`` are
+written, after all its tables, and readers take the newest; a job that fails before leaves the current
+version as it was.  Earlier versions stay readable.  One job at a time may change a set of tables; ``publish``
+refuses a change whose base is no longer the current version.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+PUBLISHED = ("version long, table_name string, is_report boolean, folders array<string>, row_count long, "
+             "last_id long, keys array<string>, published_at timestamp")
+
+
+@dataclass(frozen=True)
+class Stored:
+    """Where a table's rows lie, how many they are, and the highest id that any of its rows ever had.
+
+    ``keys`` are the folders that hold the keys of the first folders, see ``Change.keys``.
+    """
+
+    folders: tuple[str, ...]
+    row_count: int
+    last_id: int
+    is_report: bool = False
+    keys: tuple[str, ...] = ()
+
+
+def _measures(rows: DataFrame) -> list[Column]:
+    """Row count and highest id; a table's id is its first column, if that holds integers."""
+    first, kind = rows.dtypes[0]
+    highest = F.max(F.col(f"`{first}`")) if kind in ("int", "bigint") else F.lit(0)
+    return [F.count(F.lit(1)).alias("row_count"), F.coalesce(highest, F.lit(0)).cast("long").alias("last_id")]
+
+
+def _bucketed(path: str) -> str:
+    """Name under which a session knows a folder of keys; only tables with a name can have buckets."""
+    return f"keys_{path.split('/')[-2]}"
+
 
 class CatalogStore:
-    """A set of tables published together under ``root``."""
+    """Tables that are published together under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def markers(self) -> str:
-        return f"{self.root}/_published"
-
-    def table_path(self, version: str, name: str) -> str:
-        return f"{self.root}/versions/{version}/{name}"
-
-    def new_version(self) -> str:
-        """A fresh version id that sorts after earlier ones."""
-        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-    def write(self, tables: dict[str, DataFrame], version: str | None = None) -> str:
-        """Write all tables to a new version (not yet visible) and return its id."""
-        version = version or self.new_version()
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.table_path(version, name))
-        return version
-
-    def publish(self, version: str, tables) -> None:
-        """Make ``version`` the current one by appending its marker row."""
-        marker = self.spark.createDataFrame(
-            [(version, datetime.now(timezone.utc), ",".join(sorted(tables)))],
-            "version string, published_at timestamp, tables string",
-        )
-        marker.coalesce(1).write.mode("append").parquet(self.markers)
-
-    def write_and_publish(self, tables: dict[str, DataFrame]) -> str:
-        """Write every table, then publish them as one version."""
-        version = self.write(tables)
-        self.publish(version, tables.keys())
-        return version
-
-    def current_version(self) -> str | None:
-        """Id of the newest published version, or None when nothing is published."""
+    def published(self) -> DataFrame:
+        """All published tables of all versions, as ``PUBLISHED`` lists them."""
         try:
-            row = self.spark.read.parquet(self.markers).agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return row[0] if row else None
-
-    def read(self, name: str, version: str | None = None) -> DataFrame:
-        """A table of the given version, or of the current one."""
-        version = version or self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"no published version under {self.root}")
-        return self.spark.read.parquet(self.table_path(version, name))
-
-    def read_all(self, names, version: str | None = None) -> dict[str, DataFrame]:
-        version = version or self.current_version()
-        return {n: self.read(n, version) for n in names}
+            return self.spark.read.schema(PUBLISHED).parquet(f"{self.root}/_published")
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], PUBLISHED)
+
+    def current_version(self) -> int:
+        """Number of the newest version; 0 when nothing is published."""
+        return self.published().agg(F.max("version")).first()[0] or 0
+
+    def history(self) -> DataFrame:
+        """``version, table_name, row_count, is_current`` of every table in every published version."""
+        tables = self.published().filter("not is_report")
+        return tables.select("version", "table_name", "row_count",
+                             (F.col("version") == self.current_version()).alias("is_current"))
+
+    def stored(self, version: int | None = None) -> tuple[int, dict[str, Stored]]:
+        """Number and tables of the given version, or of the current one; 0 and none if there is none."""
+        found = self.published() if version is None else self.published().filter(F.col("version") == version)
+        tables = F.collect_list(F.struct("table_name", "folders", "row_count", "last_id", "is_report", "keys"))
+        newest = found.groupBy("version").agg(tables.alias("tables")).orderBy(F.desc("version")).first()
+        if newest is None:
+            return 0, {}
+        return newest.version, {t.table_name: Stored(tuple(t.folders), t.row_count, t.last_id, t.is_report, tuple(t.keys))
+                                for t in newest.tables}
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A table or report of the given version, or of the current one."""
+        _, stored = self.stored(version)
+        if name not in stored:
+            raise FileNotFoundError(f"no published table {name} under {self.root}")
+        return self.spark.read.parquet(*stored[name].folders)
+
+    def change(self) -> Change:
+        """Begin the next version, which has the tables of the current one until they are changed."""
+        return Change(self)
+
+    def write_and_publish(self, tables: dict[str, DataFrame]) -> int:
+        """Publish a version in which these tables have these rows."""
+        change = self.change()
+        for name, rows in tables.items():
+            change.replace(name, rows)
+        return change.publish()
+
+
+class Change:
+    """The next version of a ``CatalogStore`` while its tables are written."""
+
+    def __init__(self, store: CatalogStore):
+        self.store = store
+        self.base, tables = store.stored()
+        self.tables = {name: t for name, t in tables.items() if not t.is_report}
+
+    def _write(self, name: str, rows: DataFrame) -> Stored:
+        folder, seen = f"{self.store.root}/tables/{name}/{uuid.uuid4().hex}", Observation()
+        rows.observe(seen, *_measures(rows)).write.parquet(folder)
+        return Stored((folder,), seen.get["row_count"], seen.get["last_id"])
+
+    def read(self, name: str) -> DataFrame:
+        """A table as this version has it so far."""
+        return self.store.spark.read.parquet(*self.tables[name].folders)
+
+    def last_id(self, name: str) -> int:
+        """The highest id that a row of the table ever had, also if the row was deleted since."""
+        return self.tables[name].last_id if name in self.tables else 0
+
+    def adopt(self, name: str, path: str) -> None:
+        """Take a Parquet table as it lies at ``path``, without copying it."""
+        rows = self.store.spark.read.parquet(path)
+        self.tables[name] = Stored((path,), *rows.agg(*_measures(rows)).first())
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give a table new rows, which may be derived from its present ones; returns them as stored."""
+        new = self._write(name, rows)
+        self.tables[name] = replace(new, last_id=max(new.last_id, self.last_id(name)))
+        return self.read(name)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, whose files stay as they are; returns the added rows as stored."""
+        old = self.tables[name]
+        new = self._write(name, rows.to(self.read(name).schema))
+        self.tables[name] = replace(old, folders=old.folders + new.folders, row_count=old.row_count + new.row_count,
+                                    last_id=max(old.last_id, new.last_id))
+        return self.store.spark.read.parquet(*new.folders)
+
+    def keys(self, name: str, key: Column) -> list[DataFrame]:
+        """The distinct values of ``key`` in each folder of a table, as a column ``key`` of text.
+
+        They are stored in buckets, so a join on them shuffles only its other side.  As folders never
+        change, only those that are new since the last call are read.  A table has one such key.
+        """
+        table, spark = self.tables[name], self.store.spark
+        for folder in table.folders[len(table.keys):]:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            path = f"{self.store.root}/keys/{name}/{uuid.uuid4().hex}/{buckets}"
+            rows = spark.read.parquet(folder).select(key.alias("key")).distinct().repartition(buckets, "key")
+            rows.write.bucketBy(buckets, "key").sortBy("key").option("path", path).saveAsTable(_bucketed(path))
+            table = replace(table, keys=(*table.keys, path))
+        self.tables[name] = table
+        for path in table.keys:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {_bucketed(path)} (key STRING) USING parquet CLUSTERED BY (key) "
+                      f"SORTED BY (key) INTO {path.rsplit('/', 1)[1]} BUCKETS LOCATION '{path}'")
+        return [spark.table(_bucketed(path)) for path in table.keys]
+
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store what the change has to tell; it belongs to this version alone."""
+        self.tables[name] = replace(self._write(name, rows), is_report=True)
+        return self.read(name)
+
+    def publish(self) -> int:
+        """Make this the current version and return its number."""
+        if self.store.current_version() != self.base:
+            raise RuntimeError(f"{self.store.root} was changed since version {self.base}")
+        now = datetime.now(timezone.utc)
+        rows = [(self.base + 1, name, t.is_report, list(t.folders), t.row_count, t.last_id, list(t.keys), now) for name, t in self.tables.items()]
+        self.store.spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.store.root}/_published")
+        return self.base + 1

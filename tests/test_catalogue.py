@@ -14,19 +14,17 @@ from armorica.operators import maintenance as M
 
 
 def test_reload_changes_nothing(spark, sf0001):
-    first = warehouse.build_catalogue(spark, sf0001)
-    second = warehouse.build_catalogue(spark, sf0001, existing_root=first.store.root)
+    store = warehouse.build_catalogue(spark, sf0001)
+    assert warehouse.build_catalogue(spark, sf0001, root=store.root).current_version() == 2
     for t in ("tourist_sites", "communes", "departments"):
-        a = first.store.read(t, first.version)
-        b = second.store.read(t, second.version)
+        a, b = store.read(t, 1), store.read(t, 2)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert second.version > first.version
 
 
 def test_built_catalogue_keeps_key_rules(spark, sf0001):
-    run = warehouse.build_catalogue(spark, sf0001)
-    t = {n: run.store.read(n, run.version) for n in ("departments", "communes", "tourist_sites", "roles")}
+    store = warehouse.build_catalogue(spark, sf0001)
+    t = {n: store.read(n) for n in ("departments", "communes", "tourist_sites", "roles")}
     sites = t["tourist_sites"]
     ids = [r["site_id"] for r in sites.select("site_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
@@ -38,8 +36,10 @@ def test_built_catalogue_keeps_key_rules(spark, sf0001):
                     M.Reference("communes", "department_id", "departments", "department_id")],
     )
     assert M.check_constraints(t, **rules).count() == 0
-    counts = {r["table_name"]: r["row_count"] for r in run.counts.collect()}
+    counts = {r["table_name"]: r["row_count"] for r in store.history().collect()}
     assert counts["roles"] == 3 and counts["tourist_sites"] == len(ids)
+    audit = store.read("cleaning_audit")
+    assert audit.exceptAll(cj.audit_counts(spark, sf0001)).count() == 0 and audit.count() == 14
 
 
 def test_merge_keeps_one_row_per_input_row(spark, sf0001):
@@ -107,10 +107,10 @@ def test_clean_pois_can_keep_categories(spark, sf0001):
 
 
 def test_merged_rejects_account_for_every_unloaded_row(spark, sf0001):
-    run = warehouse.build_catalogue(spark, sf0001)
+    store = warehouse.build_catalogue(spark, sf0001)
     merged = cj.merge_sources(spark, sf0001)
     rejects = cj.merged_rejects(spark, sf0001)
-    names = run.store.read("communes", run.version).select("nom_commune").distinct()
+    names = store.read("communes").select("nom_commune").distinct()
     named = merged.filter(F.length(F.trim(F.col("nom_site"))) > 0)
     resolved = named.join(names, "nom_commune", "left_semi").count()
     assert rejects.count() + resolved == merged.count()
@@ -119,7 +119,10 @@ def test_merged_rejects_account_for_every_unloaded_row(spark, sf0001):
     assert blank.filter(F.length(F.trim(F.coalesce(F.col("nom_site"), F.lit("")))) > 0).count() == 0
     unresolved = rejects.filter(F.col("reason") == "unresolved_commune")
     assert unresolved.join(names, "nom_commune", "left_semi").count() == 0
-    assert run.rejected_sites.count() == rejects.count()
+    reported = store.read("rejected_sites")
+    assert reported.exceptAll(rejects).count() == 0 and reported.count() == rejects.count()
+    assert {r.nom_commune: r.n_rows for r in store.read("unresolved_communes").collect()} == {
+        r.nom_commune: r["count"] for r in unresolved.groupBy("nom_commune").count().collect()}
 
 
 def _same_value(exported, viewed):

@@ -107,8 +107,6 @@ def test_rekey_carries_to_children_and_rejects_duplicates(spark):
 def test_create_itineraries_rejects_whole_requests(spark):
     u = users(spark, [(1, "a", 1, None, False)])
     sites = spark.createDataFrame([(100, "s", None, None), (101, "t", None, None)], SITES)
-    its = spark.createDataFrame([(7, "x", 1, None)], ITS)
-    stops = spark.createDataFrame([(3, 7, 100, 1)], STOPS)
     st = "array<struct<site_id:bigint,ordre_visite:int,longitude:double,latitude:double>>"
     t0 = AS_OF
     reqs = spark.createDataFrame([
@@ -121,7 +119,7 @@ def test_create_itineraries_rejects_whole_requests(spark):
         (6, t0, "Nobody", 42, None),
         (7, t0, "NullSite", 1, [(None, 1, None, None)]),
     ], f"request_id long, received_at timestamp, nom_parcours string, createur_id long, sites {st}")
-    res = M.create_itineraries(reqs, u, sites, its, stops, AS_OF)
+    res = M.create_itineraries(reqs, u, sites, 7, 3, AS_OF)
     got = {r["request_id"]: (r["parcours_id"], [tuple(s) for s in r["sites"]]) for r in res.itineraries.collect()}
     assert got == {5: (8, []), 1: (9, [(100, 1), (101, 2)])}
     reasons = {r["request_id"]: r["reason"] for r in res.rejects.collect()}

@@ -94,17 +94,77 @@ def test_translation_pages(spark):
 
 def test_versions_publish_only_complete_sets(spark):
     store = CatalogStore(spark, fresh())
-    assert store.current_version() is None
-    v1 = store.write_and_publish({"a": spark.range(3), "b": spark.range(2)})
-    assert store.read("a").count() == 3
+    assert store.current_version() == 0
+    assert store.write_and_publish({"a": spark.range(3), "b": spark.range(2)}) == 1
+    change = store.change()
+    change.replace("a", spark.range(10))
+    with pytest.raises(Exception):
+        change.replace("b", spark.range(1).select(F.raise_error(F.lit("boom"))))
+    assert store.current_version() == 1 and store.read("a").count() == 3
+    assert sorted(map(tuple, store.history().collect())) == [(1, "a", 3, True), (1, "b", 2, True)]
 
-    def failing():
-        raise RuntimeError("stage failed")
 
-    with pytest.raises(Exception):
-        store.write({"a": spark.range(10), "b": spark.range(1).select(F.raise_error(F.lit("boom")))})
-    assert store.current_version() == v1
-    assert store.read("a").count() == 3
+def test_appends_leave_stored_files_alone(spark):
+    root = fresh()
+    store = CatalogStore(spark, root)
+    store.write_and_publish({"a": spark.range(3).selectExpr("id", "'x' as t"), "b": spark.range(2)})
+
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(f"{root}/tables") for f in names}
+
+    before = files()
+    change = store.change()
+    added = change.append("a", spark.range(7, 9).selectExpr("'y' as t", "id"))
+    change.report("log", spark.range(1))
+    assert change.publish() == 2
+    assert {k: v for k, v in files().items() if k in before} == before
+    assert not any("/b/" in name for name in set(files()) - set(before))
+    assert [tuple(r) for r in added.orderBy("id").collect()] == [(7, "y"), (8, "y")]
+    assert store.read("a").count() == 5 and store.read("a", 1).count() == 3 and store.read("log").count() == 1
+    assert sorted(map(tuple, store.history().collect())) == [
+        (1, "a", 3, False), (1, "b", 2, False), (2, "a", 5, True), (2, "b", 2, True)]
+    assert store.change().tables.keys() == {"a", "b"}
+
+
+def test_ids_of_deleted_rows_are_not_given_again(spark):
+    store = CatalogStore(spark, fresh())
+    store.write_and_publish({"a": spark.range(10)})
+    change = store.change()
+    change.replace("a", change.read("a").filter("id < 5"))
+    change.publish()
+    assert store.change().last_id("a") == 9
+    empty = store.change()
+    empty.replace("a", spark.range(0))
+    empty.publish()
+    assert store.change().last_id("a") == 9 and store.read("a").count() == 0
+
+
+def test_a_change_of_an_outdated_version_is_refused(spark):
+    store = CatalogStore(spark, fresh())
+    early, late = store.change(), store.change()
+    early.replace("a", spark.range(1))
+    early.publish()
+    late.replace("a", spark.range(2))
+    with pytest.raises(RuntimeError):
+        late.publish()
+    assert store.read("a").count() == 1
+
+
+def test_stored_keys_are_joined_without_a_shuffle(spark):
+    store = CatalogStore(spark, fresh())
+    store.write_and_publish({"a": spark.range(1000)})
+    change = store.change()
+    change.keys("a", F.col("id").cast("string"))
+    change.append("a", spark.range(1000, 1500))
+    change.publish()
+    change = store.change()
+    keys = change.keys("a", F.col("id").cast("string"))
+    rows = spark.range(900, 1600).select(F.col("id").cast("string").alias("key"))
+    for stored in keys:
+        rows = rows.join(stored.hint("merge"), "key", "left_anti")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert len(keys) == 2 and plan.count("Exchange") == 1
+    assert rows.count() == 100
 
 
 def test_fallback_tiers(spark):
