@@ -80,13 +80,15 @@ def parse_bool(c, true_texts=presets.TRUE_TEXTS) -> Column:
 
 
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Decimal numbers that are too short to be infinite.
+_SHORT_DECIMAL = r"\A[+-]?([0-9]{1,200}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?\z"
 
 
 def parse_decimal(c) -> Column:
     """Finite decimal number from text (sign, digits, fraction, exponent); anything else is null."""
     t = trim_ws(c)
-    value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
+    value = t.try_cast("double")
+    return F.when(t.rlike(_SHORT_DECIMAL), value).when(t.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def parse_point(c, sep: str = ",") -> tuple[Column, Column]:
