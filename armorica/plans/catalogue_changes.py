@@ -7,7 +7,7 @@ report of its version.  Creations append to their tables, all other tables of th
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +96,7 @@ def update_itineraries(store: CatalogStore, edits: DataFrame) -> DataFrame:
 def soft_delete_users(store: CatalogStore, keys: DataFrame, as_of: datetime = presets.AS_OF) -> DataFrame:
     """Stamp deleted_at on the keyed users; returns the user table."""
     change = store.change()
-    users = change.replace("app_users", A.soft_delete(change.read("app_users"), keys, "user_id", as_of))
+    users = change.alter("app_users", "user_id", keys, {"deleted_at": F.lit(as_of)})
     change.publish()
     return users
 
@@ -124,26 +124,22 @@ def rekey_sites(store: CatalogStore, id_map: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- deletions and privacy
 
-def _replace_all(change: Change, tables: dict) -> None:
-    """Give several tables new rows that are all derived from the present ones."""
-    for name, rows in tables.items():
-        change.replace(name, rows)
-
-
 def delete_itineraries(store: CatalogStore, keys: DataFrame) -> DataFrame:
     """Hard-delete itineraries with their stops; returns the stop table."""
     change = store.change()
-    _replace_all(change, M.delete_itineraries(change.read("itineraries"), change.read("itinerary_stops"), keys).tables)
+    gone = change.report("delete_report", M.delete_itineraries(change.read("itineraries"), change.read("itinerary_stops"), keys).report)
+    change.alter("itineraries", "parcours_id", gone.select("parcours_id"))
+    stops = change.alter("itinerary_stops", "parcours_id", gone.select("parcours_id"))
     change.publish()
-    return change.read("itinerary_stops")
+    return stops
 
 
 def delete_sites(store: CatalogStore, keys: DataFrame) -> DataFrame:
     """Hard-delete sites with their stops; returns how many stops went with each."""
     change = store.change()
-    res = M.delete_sites(change.read("tourist_sites"), change.read("itinerary_stops"), keys)
-    report = change.report("delete_report", res.report)
-    _replace_all(change, res.tables)
+    report = change.report("delete_report", M.delete_sites(change.read("tourist_sites"), change.read("itinerary_stops"), keys).report)
+    for table in ("tourist_sites", "itinerary_stops"):
+        change.alter(table, "site_id", report.select("site_id"))
     change.publish()
     return report
 
@@ -153,7 +149,9 @@ def delete_users(store: CatalogStore, keys: DataFrame) -> DataFrame:
     change = store.change()
     res = M.delete_users(change.read("app_users"), change.read("itineraries"), change.read("tourist_sites"), keys)
     report = change.report("delete_report", res.report)
-    _replace_all(change, res.tables)
+    gone = report.filter("outcome = 'deleted'").select("user_id")
+    change.alter("app_users", "user_id", gone)
+    change.alter("tourist_sites", "prestataire_id", gone, {"prestataire_id": F.lit(None)})
     change.publish()
     return report
 
@@ -170,10 +168,19 @@ def _pseudonymize(change: Change, as_of: datetime) -> DataFrame:
 
 
 def _purge(change: Change, as_of: datetime, days: int) -> DataFrame:
-    """Purge what expired from the tables of a change; returns the rows touched by each action."""
+    """Purge what expired from the tables of a change; returns the rows touched by each action.
+
+    The report is worked out and stored first, and then says which rows go.
+    """
     res = M.purge_expired(*(change.read(t) for t in ("itineraries", "itinerary_stops", "tourist_sites", "app_users")), as_of, days)
     report = change.report("purge_report", res.report)
-    _replace_all(change, res.tables)
+    ids = lambda entity, action: report.filter((F.col("entity") == entity) & (F.col("action") == action)).select("id")
+    # Where an id is repeated, a row with it that did not expire stays.
+    expired = f"deleted_at < timestamp'{(as_of - timedelta(days=days)).isoformat()}'"
+    for entity, table, key in (("itinerary", "itineraries", "parcours_id"), ("site", "tourist_sites", "site_id"), ("user", "app_users", "user_id")):
+        change.alter(table, key, ids(entity, "purged"), where=expired)
+    change.alter("itinerary_stops", "parcours_site_id", ids("stop", "purged"))
+    change.alter("tourist_sites", "site_id", ids("site_provider", "cleared"), {"prestataire_id": F.lit(None)})
     return report.groupBy("entity", "action").agg(F.count("*").alias("n"))
 
 

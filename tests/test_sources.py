@@ -126,6 +126,28 @@ def test_appends_leave_stored_files_alone(spark):
     assert store.change().tables.keys() == {"a", "b"}
 
 
+def test_a_purge_leaves_files_of_live_rows_alone(spark):
+    store = CatalogStore(spark, fresh())
+    rows = spark.range(100).selectExpr("id", "id % 3 as g", "if(id % 10 = 0, timestamp'2020-01-01', null) as deleted_at")
+    store.write_and_publish({"a": rows.repartition(4), "b": rows.limit(0)})
+    live = {f for f in store.read("a").inputFiles() if "is_deleted=false" in f}
+    change = store.change()
+    change.alter("a", "id", spark.createDataFrame([(0,), (10,), (555,)], "k long"))
+    change.alter("b", "id", spark.createDataFrame([(0,)], "k long"))
+    change.publish()
+    assert live and live < set(store.read("a").inputFiles())
+    assert store.read("a").exceptAll(rows.filter("id not in (0, 10)")).count() == 0
+    change = store.change()
+    change.alter("a", "g", spark.createDataFrame([(1,), (None,)], "g long"), {"deleted_at": F.lit("2021-01-01").cast("timestamp")})
+    change.publish()
+    assert store.read("a").filter("deleted_at = '2021-01-01'").count() == 32
+    change = store.change()
+    change.alter("a", "id", spark.range(200))
+    change.publish()
+    assert [r.row_count for r in store.history().filter("table_name = 'a'").orderBy("version").collect()] == [100, 98, 98, 0]
+    assert store.read("a").columns == rows.columns and store.read("a").count() == 0 and store.read("b").count() == 0
+
+
 def test_ids_of_deleted_rows_are_not_given_again(spark):
     store = CatalogStore(spark, fresh())
     store.write_and_publish({"a": spark.range(10)})
