@@ -62,10 +62,3 @@ def mask_name_by_kind(c, row_id, is_place, is_activity,
 def is_identifiable(c) -> Column:
     """True unless the whole username is an anonymous handle (4-20 of a-z, 0-9, '_')."""
     return ~F.coalesce(_col(c).rlike(presets.ANONYMOUS_USERNAME), F.lit(False))
-
-
-def suppress(c, keep: Column | None = None) -> Column:
-    """Null the value unless ``keep`` is true (coordinates withheld from public readers)."""
-    if keep is None:
-        return F.lit(None).cast("double")
-    return F.when(keep, _col(c))

@@ -145,7 +145,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments after upserting the merged rows' departments plus the fixed override."""
-    incoming, departments = warehouse.incoming_departments(merged_rows(spark, data_dir)), _t(spark, data_dir, "departments")
+    incoming, departments = warehouse.incoming_departments(merge_sources(spark, data_dir)), _t(spark, data_dir, "departments")
     return warehouse.load_departments(departments, incoming, True, max_id(departments, "department_id"))
 
 
@@ -173,7 +173,7 @@ def attach_heritage_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_placeholder_code(spark: SparkSession, data_dir: str, enabled: bool = True) -> DataFrame:
     """Cleaned POIs without the code column when every code is a placeholder (option on)."""
-    rows = cleaning.clean_pois(_t(spark, data_dir, "poi_docs")).rows
+    rows = clean_pois(spark, data_dir)
     if not enabled:
         return rows
     return cleaning.drop_placeholder_column(rows, "code_insee")

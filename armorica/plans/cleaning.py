@@ -163,12 +163,9 @@ POI_GROUP_KEY = ("cats", "latitude", "longitude")
 
 def poi_finish(named: DataFrame) -> DataFrame:
     """Mask, redact and classify POI rows that have their final name."""
-    hit_name = P.looks_like_person("nom_site")
-    anonymized = hit_name | P.looks_like_person("description")
-    masked = F.when(hit_name, F.concat(F.lit(presets.POI_MASK_LABEL + " #"), F.col("src_seq").cast("string"))) \
-        .otherwise(F.col("nom_site"))
     out = named.withColumns({
-        "anonymized": anonymized, "__masked": hit_name, "nom_site": masked,
+        "anonymized": P.flag_person_names(["nom_site", "description"]), "__masked": P.looks_like_person("nom_site"),
+        "nom_site": P.mask_name("nom_site", "src_seq", presets.POI_MASK_LABEL),
         "description": P.redact_text("description"),
     })
     act, lieu = classify("nom_site")
@@ -241,13 +238,10 @@ def activity_located(rows: DataFrame) -> DataFrame:
 
 def activity_finish(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Mask, redact and date activity rows that survived the drops."""
-    hit_name = P.looks_like_person("nom_site")
-    anonymized = hit_name | P.looks_like_person("description")
-    label = F.concat(F.lit(presets.ACTIVITY_MASK_LABEL + " #"), (F.col("src_seq") + 1).cast("string"))
     ts = T.parse_timestamp("updated_at", as_of)
     return rows.withColumns({
-        "anonymized": anonymized, "__masked": hit_name,
-        "nom_site": F.when(hit_name, label).otherwise(F.col("nom_site")),
+        "anonymized": P.flag_person_names(["nom_site", "description"]), "__masked": P.looks_like_person("nom_site"),
+        "nom_site": P.mask_name("nom_site", F.col("src_seq") + 1, presets.ACTIVITY_MASK_LABEL),
         "description": P.redact_text("description"),
         "est_activite": F.lit(True),
     }).withColumns({"updated_at": ts}).withColumn("created_at", F.col("updated_at"))

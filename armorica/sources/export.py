@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def json_objects(view: DataFrame) -> F.Column:
-    """Each row as a JSON object text whose keys are the view's columns, nulls kept."""
-    return F.to_json(F.struct(*[F.col(c) for c in view.columns]), JSON_OPTIONS)
-
-
 def export_json(view: DataFrame, path: str) -> None:
     """Write the view as a JSON-lines folder, replacing the previous export."""
     view.write.mode("overwrite").options(**JSON_OPTIONS).json(path)

@@ -7,7 +7,6 @@ are normally kept as versioned Parquet (``armorica.sources.versions``) instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_relational(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

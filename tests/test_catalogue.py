@@ -50,6 +50,12 @@ def test_merge_keeps_one_row_per_input_row(spark, sf0001):
     assert merged.select("src_rank", "src_seq").distinct().count() == merged.count()
 
 
+def test_approximate_distinct_counts_are_close(spark, sf001):
+    for row in cj.approx_distinct_profile(spark, sf001).collect():
+        exact, rows = spark.read.parquet(f"{sf001}/{row.table_name}.parquet").agg(F.count_distinct(row.column_name), F.count("*")).first()
+        assert abs(row.approx_distinct - exact) <= max(5, 0.05 * exact) and row.rows == rows
+
+
 def test_public_views_hold_no_coordinates(spark, sf0001):
     assert cv.public_site_catalogue(spark, sf0001).filter("latitude IS NOT NULL OR longitude IS NOT NULL").count() == 0
     its = cv.public_itineraries(spark, sf0001)
