@@ -107,16 +107,20 @@ def describe_table(df: DataFrame) -> DataFrame:
     return _union(parts)
 
 
-def approx_distinct_profile(tables: dict, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct count (HyperLogLog++) per column, exact row counts, one pass per table."""
+def approx_distinct_profile(tables: dict, lg_registers: int = 14) -> DataFrame:
+    """Approximate distinct count per column (one HyperLogLog sketch each), exact row counts, one pass per table.
+
+    The standard error with ``lg_registers`` of 14 is 0.8 percent.
+    """
     parts = []
     for name, df in tables.items():
         counts = df.agg(F.count("*").alias("__rows"), *[
-            F.approx_count_distinct(F.col(c), rsd).alias(f"d_{i}") for i, c in enumerate(df.columns)])
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_registers)).alias(f"d_{i}")
+            for i, c in enumerate(df.columns)])
         arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"d_{i}").alias("approx_distinct"))
                         for i, c in enumerate(df.columns)])
         parts.append(counts.select(F.col("__rows").alias("rows"), F.explode(arr).alias("c")).select(
-            F.lit(name).alias("table_name"), "c.column_name", F.col("c.approx_distinct").cast("long").alias(
+            F.lit(name).alias("table_name"), "c.column_name", F.coalesce("c.approx_distinct", F.lit(0)).cast("long").alias(
                 "approx_distinct"), F.col("rows").cast("long").alias("rows")))
     return _union(parts)
 
