@@ -23,9 +23,12 @@ from armorica.llm.words import PUNCTUATION, Lexicon, hash_of, segments
 
 INSULTS = "idiot moron imbecile scum loser trash stupid pathetic disgusting worthless clown idiota imbécil " \
           "estúpido basura crétin connard ordure minable abruti trottel dummkopf abschaum versager".split()
-THREATS = "kill murder strangle stab töten umbringen tuer matar matarte".split()
-TARGETS = "you your you're u du dich dein deine ihr euch tu toi ton vous votre tú usted ustedes vosotros".split()
-NEGATIONS = "not never isn't aren't don't nicht kein keine niemals pas jamais nunca jamás".split()
+THREATS = "kill kills killing murder murdering strangle strangling stab stabbing töten töte umbringen tuer tuerai matar " \
+          "mataré matarte".split()
+TARGETS = "you your u du dich dein deine ihr euch tu toi ton vous votre tú usted ustedes vosotros".split()
+# A word ends at a straight apostrophe, so "isn't" reads as "isn" and "t"; a curved one is a letter.
+CONTRACTED = "isn aren wasn weren ain don doesn didn won wouldn".split()
+NEGATIONS = [*"not never cannot nicht kein keine niemals pas jamais nunca jamás".split(), *CONTRACTED, *(f"{w}’t" for w in CONTRACTED)]
 REPORTS = "said says told wrote quoted called sagte schrieb nannte déclare écrit appelé dijo escribió llamó".split()
 
 SYMBOLS = ("insult", "threat", "target", "negation", "report", "gap")
