@@ -1,4 +1,4 @@
-"""Bulk operations on user accounts: registration, pseudonymisation, patches and soft deletes.
+"""Bulk operations on user accounts: registration, pseudonymisation, patches and role changes.
 
 Each operation takes the current user table and a table of requested changes and returns the
 next state (plus rejects), so a batch of any size is one set of joins instead of one
@@ -159,15 +159,6 @@ def patch_rows(target: DataFrame, changes: DataFrame, key: str, allowed, as_of:
     return Outcome(out, rejects)
 
 
-def soft_delete(target: DataFrame, keys: DataFrame, key: str, as_of: datetime,
-                col: str = "deleted_at") -> DataFrame:
-    """Stamp ``col`` = ``as_of`` on keyed rows (again if already set); nothing else changes."""
-    marked = keys.select(key).distinct().withColumn("__hit", F.lit(True))
-    j = target.join(marked, key, "left")
-    return j.select(*[F.when(F.col("__hit").isNotNull(), F.lit(as_of)).otherwise(F.col(c)).alias(c)
-                      if c == col else F.col(c) for c in target.columns])
-
-
 def change_roles(roles: DataFrame, users: DataFrame, changes: list[tuple[int, str, int | None, str | None]]) -> Outcome:
     """Create, rename and delete roles, each change seeing the state that the one before left.
 
