@@ -1,16 +1,19 @@
 """Scores of texts by a small causal self-attention model, and by word frequencies.
 
-The model reads subword ids.  A word's probability is that of its ids, mixed with its frequency.
-Every id belongs to one of 128 classes of ids that follow alike ids: the model predicts the class of
-the next id from the ids before it, and the id within its class follows its frequency.  Ids are read
-in overlapping windows of 32, of which the second half is scored, so each id is scored once and sees
-at least 16 positions back.  All windows of a batch go through the
-masked attention together; no position sees a later one or another text.
+The model reads subword ids.  Ids that follow alike ids form classes.  Masked attention over the ids
+before predicts the class of the next one; within its class, an id's chance follows from how often it
+comes after the id before it.  The chances of all next ids, a text's end among them, add up to 1.  A
+word's chance is that of its ids and of another word, or the text's end, after them; it is mixed with
+the word's frequency.
+
+Ids are read in overlapping windows of 32, of which the second half is scored, so each id is scored
+once and sees at least 16 positions back.  All windows of a batch go through the masked attention
+together; no position sees a later one or another text.
 """
 
 from __future__ import annotations
 
-from array import array
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import chain
@@ -25,97 +28,101 @@ from armorica.llm.words import Lexicon, blocks, mix, word_hashes
 from armorica.session import cut_lineage
 
 STRIDE = 16
-WIDTH = 16
-CLASSES = 128
+WIDTH = 8
+CLASSES = 32  # the first half are of ids that begin words, and of the text's end
+DIRECTIONS = 8  # of what stands before an id, and of what comes after it
 END = int(mix(np.array([12345], dtype=np.uint64))[0])  # stands for the end of a text among word hashes
 BY_FREQUENCY = 0.15  # share of a word's probability that comes from its frequency in all documents
 BATCH = 512  # windows of one training step
-ROUNDS = 8
+ROUNDS = 4
 _CACHED_WORDS = 500_000
 _BLOCK_BYTES = 1 << 22
+_BLANK = re.compile(rb"\s")
+_END_ID = np.zeros(1, dtype=np.int32).tobytes()
 
 
 class _Words(dict):
-    """Numbers of words and, by number, their subword ids with a blank before the word.
-
-    Every text's end is word 0 with id 0; other ids are one higher than the vocabulary's.
-    """
+    """Subword ids of words with a blank before them, each one higher than the vocabulary's."""
 
     def __init__(self, ranks: str) -> None:
         super().__init__()
         self._encode = encoding(ranks).encode_ordinary
-        self.ids, self.starts = array("i", [0]), array("i", [0, 1])
 
-    def __missing__(self, word: bytes) -> int:
-        self.ids.extend(self._encode(" " + word.decode()))
-        self.starts.append(len(self.ids))
-        self[word] = number = len(self.starts) - 2
-        return number
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = (np.array(self._encode(" " + word.decode()), dtype=np.int32) + 1).tobytes()
+        return ids
 
 
 _known: dict[str, _Words] = {}
 
 
-def subwords(texts: list[str], ranks: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of all texts with an end after each; where words begin; the ends' positions.
-
-    Only A-Z are lower-cased.  An end counts as a word.
-    """
+def subwords(text: str, ranks: str) -> bytes:
+    """Ids of a text's words as 32-bit integers, then 0 for its end.  Only A-Z are lower-cased."""
     words = _known.get(ranks)
     if words is None or len(words) > _CACHED_WORDS:
         words = _known[ranks] = _Words(ranks)
-    found = [[*map(words.__getitem__, text.encode().lower().split()), 0] for text in texts]
-    number = np.fromiter(chain.from_iterable(found), dtype=np.int64)
-    starts = np.array(words.starts, dtype=np.int64)
-    length = np.diff(starts)[number]
-    begin = np.cumsum(length) - length
-    at = np.repeat(starts[number] - begin, length) + np.arange(length.sum())
-    ids = np.array(words.ids, dtype=np.int32)[at]
-    ids[np.repeat(number, length) > 0] += 1
-    return ids, begin, begin[np.cumsum([len(f) for f in found], dtype=np.int64) - 1]
+    data, parts, at = text.encode().lower(), [], 0
+    while at < len(data):  # long texts in stretches that end at a blank
+        blank = _BLANK.search(data, at + _BLOCK_BYTES)
+        end = blank.start() if blank else len(data)
+        parts.append(b"".join(map(words.__getitem__, data[at:end].split())))
+        at = end
+    return b"".join([*parts, _END_ID])
 
 
 @dataclass
 class Model:
-    """``unit`` and ``cls`` map ids to embedding rows and classes; ``within`` is log P(id | class)."""
+    """Tables counted in all texts, and the weights that are learned.
 
+    ``begins`` marks ids that begin a word or end a text.  ``unit`` maps ids to rows of the tables,
+    which rarer ids share; ``alone`` is log P(id | its row).
+    ``within`` is log P(row | its class, the row before), ``direct`` log P(class | the row before),
+    and ``place`` says what stands around a row.
+    """
+
+    begins: np.ndarray
     unit: np.ndarray
+    alone: np.ndarray
     cls: np.ndarray
     within: np.ndarray
+    direct: np.ndarray
+    place: np.ndarray
     query: np.ndarray
     key: np.ndarray
     value: np.ndarray
-    direct: np.ndarray
     distance: np.ndarray
     out: np.ndarray
 
-    WEIGHTS = ("query", "key", "value", "direct", "distance", "out")
+    WEIGHTS = ("query", "key", "value", "distance", "out")
 
-    def windows(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs before each id in blocks of STRIDE, the block before each, and which text they are of."""
+    def windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows before each id in blocks of STRIDE, the same with the block before, and which text they are of."""
         n = -(-len(ids) // STRIDE) * STRIDE
-        before, text = np.zeros(n + STRIDE, dtype=np.int32), np.full(n + STRIDE, -1)
+        before, text = np.full(n + STRIDE, self.unit[0], dtype=np.int32), np.full(n + STRIDE, -1, dtype=np.int32)
         before[STRIDE + 1 : STRIDE + len(ids)] = self.unit[ids[:-1]]
-        text[STRIDE : STRIDE + len(ids)] = np.searchsorted(ends, np.arange(len(ids)))
-        wide = lambda x: np.concatenate([x[:-STRIDE].reshape(-1, STRIDE), x[STRIDE:].reshape(-1, STRIDE)], axis=1)
+        text[STRIDE : STRIDE + len(ids)] = np.cumsum(ids == 0, dtype=np.int32) - (ids == 0)
+        wide = lambda x: np.lib.stride_tricks.sliding_window_view(x, 2 * STRIDE)[::STRIDE]
         return before[STRIDE:].reshape(-1, STRIDE), wide(before), wide(text)
 
     def forward(self, now: np.ndarray, seen: np.ndarray, text: np.ndarray) -> tuple:
-        """Class scores after each input of each window, and what training needs besides."""
-        q, k, v = self.query.take(now, axis=0), self.key.take(seen, axis=0), self.value.take(seen, axis=0)
-        a = np.matmul(q, k.transpose(0, 2, 1))
+        """Class scores after each row of each window, and what training needs besides."""
+        # Queries and keys are bounded, so that no exponential overflows.
+        q = (self.place @ self.query).clip(-1.9, 1.9).take(now, axis=0)
+        k = (self.place @ self.key).clip(-1.9, 1.9).take(seen, axis=0)
+        v = (self.place @ self.value).take(seen, axis=0)
+        a = np.matmul(q, np.ascontiguousarray(k.transpose(0, 2, 1)))
         a += np.where(_BACK >= 0, self.distance[_BACK], np.float32(-1e9))
         np.exp(a, out=a)
         several = np.flatnonzero(text[:, 0] != text[:, -1])
         a[several] *= text[several, None, :] == text[several, STRIDE:, None]
-        a /= np.matmul(a, np.ones((2 * STRIDE, 1), dtype=a.dtype))
+        a /= (a.reshape(-1, 2 * STRIDE) @ np.ones(2 * STRIDE, dtype=a.dtype)).reshape(*now.shape, 1) + np.float32(1e-30)
         mixed = np.matmul(a, v)
         z = (mixed.reshape(-1, WIDTH) @ self.out).reshape(*now.shape, CLASSES)
         z += self.direct.take(now, axis=0)
         return z, a, mixed, q, k, v
 
     def flat(self) -> np.ndarray:
-        """All weights in one row."""
+        """All learned weights in one row."""
         return np.concatenate([getattr(self, k).ravel() for k in self.WEIGHTS]).astype(np.float64)
 
     def with_flat(self, flat: np.ndarray) -> Model:
@@ -124,43 +131,58 @@ class Model:
         parts = zip(self.WEIGHTS, np.split(flat.astype(np.float32), ends[:-1]), strict=True)
         return replace(self, **{k: x.reshape(getattr(self, k).shape) for k, x in parts})
 
-    def log10(self, texts: list[str], ranks: str) -> tuple[np.ndarray, np.ndarray]:
+    def log_chances(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each id, and of any id that begins a word: the log probability, given all before it in its text.
+
+        Every text ends with id 0.
+        """
+        now, seen, text = self.windows(ids)
+        rows = self.unit[ids]
+        logs, begin = np.empty(len(ids)), np.empty(len(ids))
+        for i in range(0, len(now), BATCH):
+            z = self.forward(now[i : i + BATCH], seen[i : i + BATCH], text[i : i + BATCH])[0].reshape(-1, CLASSES)
+            part = slice(i * STRIDE, min(i * STRIDE + len(z), len(ids)))
+            row, z = rows[part], z[: part.stop - part.start]
+            asked = z[np.arange(len(z)), self.cls[row]]
+            np.exp(z, out=z)
+            total = np.log(z @ np.ones(CLASSES, dtype=z.dtype))
+            begin[part] = np.log(z @ (np.arange(CLASSES) < CLASSES // 2).astype(z.dtype)) - total
+            logs[part] = asked - total + self.within[now[i : i + BATCH].ravel()[: len(z)], row] + self.alone[ids[part]]
+        return logs, begin
+
+    def log10(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each word, given all before it, and where each text's end lies among them."""
-        ids, starts, ends = subwords(texts, ranks)
         if not len(ids):
             return np.zeros(0), np.zeros(0, np.int64)
-        now, seen, text = self.windows(ids, ends)
-        target = np.zeros(now.size, dtype=np.int64)
-        target[: len(ids)] = self.cls[ids]
-        logs = []
-        for i in range(0, len(now), 128):
-            z = self.forward(now[i : i + 128], seen[i : i + 128], text[i : i + 128])[0].reshape(-1, CLASSES)
-            asked = z[np.arange(len(z)), target[i * STRIDE : i * STRIDE + len(z)]]
-            logs.append(asked - np.log(np.exp(z, out=z) @ np.ones(CLASSES, dtype=z.dtype)))
-        each = np.concatenate(logs)[: len(ids)] + self.within[ids]
-        return np.add.reduceat(each.astype(np.float64), starts) / np.log(10), np.searchsorted(starts, ends)
+        logs, begin = self.log_chances(ids)
+        first = np.flatnonzero(self.begins[ids])
+        ends = ids[first] == 0
+        another = np.where(ends, 0.0, np.append(begin[first[1:]], 0.0))  # nothing follows a text's end
+        return (np.add.reduceat(logs, first) - begin[first] + another) / np.log(10), np.flatnonzero(ends)
 
 
 _BACK = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)[None, :]  # how far back a key lies
 
 
-def _id_counts(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+def _joined(column: pa.Array) -> np.ndarray:
+    """The ids of all texts of a batch."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int32)
+
+
+def _id_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """``at, n``: how often each id stands in a partition's texts."""
-    counts = np.zeros(encoding(ranks).n_vocab + 1, dtype=np.int64)
+    counts = np.zeros(size, dtype=np.int64)
     for batch in batches:
-        for texts in blocks(batch.column(0), _BLOCK_BYTES):
-            counts += np.bincount(subwords(texts.to_pylist(), ranks)[0], minlength=len(counts))
+        counts += np.bincount(_joined(batch.column(0)), minlength=size)
     yield _filled(counts)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], ranks: str, unit: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``at, n``: how often each unit follows each other one; a text's first id follows an end."""
-    size = int(unit.max()) + 1
+def _pair_counts(batches: Iterator[pa.RecordBatch], unit: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """``at, n``: how often each row follows each other one; a text's first id follows an end."""
     counts = np.zeros(size**2, dtype=np.int64)
     for batch in batches:
-        for texts in blocks(batch.column(0), _BLOCK_BYTES):
-            stream = unit[np.append(0, subwords(texts.to_pylist(), ranks)[0])].astype(np.int64)
-            counts += np.bincount(stream[1:] * size + stream[:-1], minlength=len(counts))
+        stream = unit[np.append(np.int32(0), _joined(batch.column(0)))].astype(np.int64)
+        counts += np.bincount(stream[:-1] * size + stream[1:], minlength=size**2)
     yield _filled(counts)
 
 
@@ -177,145 +199,149 @@ def _summed(texts: DataFrame, count: Callable, size: int) -> np.ndarray:
     return out
 
 
-def train(docs: DataFrame, ranks: str, units: int = 1500, least_steps: int = 350, seed: int = 3) -> Model:
-    """Fit the model to every ``text`` of ``docs``; rarer ids than the first ``units`` share a row.
+def encoded(docs: DataFrame, ranks: str) -> DataFrame:
+    """``docs`` with the subword ids of each ``text`` as ``ids``, and the training round that it belongs to."""
+    cut = F.arrow_udf(lambda texts: pa.array([subwords(t or "", ranks) for t in texts.to_pylist()], pa.binary()), "binary")
+    return docs.withColumns({"ids": cut("text"), "round": F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int")})
 
-    Ids, and which follow which, are counted in all texts.  Each text then takes part in one of
-    ROUNDS rounds, and every window of it in a step by Adam.  In a round the partitions learn on their
-    own from the same weights; a weight's new value is the mean of theirs, by how often each met it.
-    A small corpus is read several times, for about ``least_steps`` steps.
-    """
-    texts = docs.select("text")
-    size = encoding(ranks).n_vocab + 1
-    seen = _summed(texts, lambda batches: _id_counts(batches, ranks), size)
-    counts = seen + 0.1
-    order = np.argsort(-counts, kind="stable")
-    unit = np.full(size, units, dtype=np.int32)
-    unit[order[:units]] = np.arange(units)
-    pairs = _summed(texts, lambda batches: _pair_counts(batches, ranks, unit), (units + 1) ** 2)
-    pairs = pairs.reshape(units + 1, units + 1)
-    of_unit = _classes(pairs, counts[order[:units]])
-    cls = of_unit[unit]
-    total = np.bincount(cls, weights=counts, minlength=CLASSES)
-    draw = np.random.default_rng(seed)
-    w = {k: draw.normal(0, 0.3, (units + 1, WIDTH)) for k in ("query", "key", "value")}
-    w |= {"direct": _after(pairs, of_unit, np.maximum(total, 1) / total.sum()),
-          "distance": np.zeros(2 * STRIDE), "out": draw.normal(0, 0.1, (WIDTH, CLASSES))}
-    model = Model(unit, cls, np.log(counts / total[cls]), **{k: v.astype(np.float32) for k, v in w.items()})
 
+def train(texts: DataFrame, ranks: str, units: int = 1500, least_steps: int = 350, seed: int = 3) -> Model:
+    """Fit the model to all ``ids`` of ``texts``, which ``encoded`` describes.
+
+    Ids, and which follow which, are counted in all texts; rarer ids than the first ``units`` are
+    counted together.  Each text then takes part in one of ROUNDS rounds, and every window of it in a
+    step by Adam.  In a round the partitions learn on their own from the same weights; the new weights
+    are the mean of theirs, by how much each read.  A small corpus is read several times, for about
+    ``least_steps`` steps.
+    """
+    tokens = encoding(ranks)
+    size = tokens.n_vocab + 1
+    begins = np.array([True, *(tokens.decode_single_token_bytes(i).startswith(b" ") for i in range(size - 1))])
+    seen = _summed(texts.select("ids"), lambda batches: _id_counts(batches, size), size)
+    model = _counted(seen, begins, units, lambda unit: _summed(
+        texts.select("ids"), lambda batches: _pair_counts(batches, unit, units + 2), (units + 2) ** 2), seed)
     steps = int(seen.sum()) // (STRIDE * BATCH)
     passes = -(-least_steps // max(steps, ROUNDS))
     tasks = max(1, steps * passes // ROUNDS // 50)  # too few steps between two means would teach little
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
     for i in range(ROUNDS if seen.any() else 0):
         rate = 0.02 * min(1.0, 2 * (1 - (i + 0.5) / ROUNDS))
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = texts.sparkSession.sparkContext.broadcast(replace(model, within=None, alone=None, begins=None))
 
         def study(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
-            weights, met = fit(shared.value, _gathered(batches), ranks, rate, passes, seed)
-            at = np.flatnonzero(met)
-            yield pa.record_batch([pa.array(at), pa.array(met[at]), pa.array(weights[at] * met[at])], ["at", "n", "x"])
+            weights, n = fit(shared.value, _gathered(batches), rate, passes, seed)
+            if n:
+                yield pa.record_batch([pa.array([weights]), pa.array([n], pa.int64())], ["weights", "n"])
 
-        learned = docs.filter(place == i).select("text").coalesce(tasks).mapInArrow(study, "at long, n double, x double")
-        rows = learned.groupBy("at").agg((F.sum("x") / F.sum("n")).alias("x")).toArrow()
+        learned = texts.filter(F.col("round") == i).select("ids").coalesce(tasks).mapInArrow(study, "weights array<double>, n long")
+        at = learned.select("n", F.posexplode("weights").alias("at", "x")).groupBy("at")
+        rows = at.agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("x")).toArrow()
         flat = model.flat()
         flat[rows.column("at").to_numpy()] = rows.column("x").to_numpy()
         model = model.with_flat(flat)
     return model
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
-    """The texts of all batches in lists of about _BLOCK_BYTES, so that few steps have few windows."""
+def _counted(seen: np.ndarray, begins: np.ndarray, units: int, pairs_of: Callable[[np.ndarray], np.ndarray], seed: int) -> Model:
+    """A model with the tables that follow from counts, and random weights."""
+    counts = seen + 0.1
+    order = np.argsort(-counts, kind="stable")
+    unit = np.where(begins, units, units + 1).astype(np.int32)
+    unit[order[:units]] = np.arange(units)
+    units += 2
+    first = np.append(begins[order[: units - 2]], [True, False])
+    pairs = pairs_of(unit).reshape(units, units)
+    of_row = np.bincount(unit, weights=counts, minlength=units)
+    place, cls = _around(pairs, of_row, first)
+    member = np.zeros((units, CLASSES))
+    member[np.arange(units), cls] = 1
+    of_class = of_row @ member
+    follow = pairs @ member
+    within = (pairs + 10 * of_row / of_class[cls]) / (follow + 10)[:, cls]
+    direct = (follow + 5 * of_class / of_class.sum()) / (follow.sum(axis=1, keepdims=True) + 5)
+    draw = np.random.default_rng(seed)
+    w = {k: draw.normal(0, 0.3, (place.shape[1], WIDTH)) for k in ("query", "key", "value")}
+    w |= {"distance": np.zeros(2 * STRIDE), "out": draw.normal(0, 0.1, (WIDTH, CLASSES)), "place": place,
+          "within": np.log(within), "direct": np.log(np.maximum(direct, 1e-12)), "alone": np.log(counts / of_row[unit])}
+    return Model(begins=begins, unit=unit, cls=cls, **{k: v.astype(np.float32) for k, v in w.items()})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The ids of all batches in stretches of about _BLOCK_BYTES, so that few steps have few windows."""
     held, size = [], 0
     for batch in batches:
-        for texts in blocks(batch.column(0), _BLOCK_BYTES):
-            held += texts.to_pylist()
-            size += texts.nbytes
+        for ids in batch.column(0).to_pylist():
+            held.append(ids)
+            size += len(ids)
             if size >= _BLOCK_BYTES:
-                yield held
+                yield np.frombuffer(b"".join(held), dtype=np.int32)
                 held, size = [], 0
     if held:
-        yield held
+        yield np.frombuffer(b"".join(held), dtype=np.int32)
 
 
-def fit(model: Model, parts: Iterable[list[str]], ranks: str, rate: float, passes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """All weights after steps by Adam over every window of the texts, and how often each weight was met."""
+def fit(model: Model, parts: Iterable[np.ndarray], rate: float, passes: int, seed: int) -> tuple[np.ndarray, int]:
+    """All weights after steps by Adam over every window of the texts, and how many ids were read."""
     w = {k: getattr(model, k).copy() for k in Model.WEIGHTS}
     model = replace(model, **w)
-    rows = len(model.query)
     m, s = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-    draw, step, times = np.random.default_rng(seed), 0, np.zeros(rows)
-    for texts in parts:
-        ids, _, ends = subwords(texts, ranks)
-        now, seen, text = model.windows(ids, ends)
-        target = np.append(model.cls[ids], np.zeros(now.size - len(ids), dtype=np.int64)).reshape(now.shape)
+    draw, step, read = np.random.default_rng(seed), 0, 0
+    for ids in parts:
+        read += len(ids)
+        now, seen, text = model.windows(ids)
+        target = np.append(model.cls[model.unit[ids]], np.zeros(now.size - len(ids), dtype=np.int64)).reshape(now.shape)
         real = (np.arange(now.size) < len(ids)).reshape(now.shape)
-        times += np.bincount(now[real], minlength=rows)
         for b in chain.from_iterable(np.array_split(draw.permutation(len(now)), -(-len(now) // BATCH)) for _ in range(passes)):
             step += 1
             z, a, mixed, q, k, v = model.forward(now[b], seen[b], text[b])
-            dz = np.exp(z, out=z)
-            dz /= dz.sum(axis=2, keepdims=True)
-            np.put_along_axis(dz, target[b][..., None], np.take_along_axis(dz, target[b][..., None], 2) - 1, 2)
-            dz *= (real[b][..., None] / real[b].sum()).astype(np.float32)
-            dmixed = (dz.reshape(-1, CLASSES) @ w["out"].T).reshape(mixed.shape)
+            dz = np.exp(z, out=z).reshape(-1, CLASSES)
+            dz /= dz @ np.ones((CLASSES, 1), dtype=dz.dtype)
+            dz[np.arange(len(dz)), target[b].ravel()] -= 1
+            dz *= (real[b].reshape(-1, 1) / real[b].sum()).astype(np.float32)
+            dmixed = (dz @ w["out"].T).reshape(mixed.shape)
             da = np.matmul(dmixed, v.transpose(0, 2, 1))
-            ds = a * (da - (da * a).sum(axis=2, keepdims=True))
-            inputs, before = _places(now[b]), _places(seen[b])
-            g = {"out": mixed.reshape(-1, WIDTH).T @ dz.reshape(-1, CLASSES), "direct": _rows(inputs, dz, rows),
+            da -= np.einsum("nsw,nsw->ns", dmixed, mixed)[..., None]
+            ds = np.multiply(a, da, out=da)
+            inputs, before = (model.place.take(at[b].ravel(), axis=0).T for at in (now, seen))
+            dkv = np.concatenate([np.matmul(ds.transpose(0, 2, 1), q), np.matmul(a.transpose(0, 2, 1), dmixed)], axis=2)
+            dkey, dvalue = np.split(before @ dkv.reshape(-1, 2 * WIDTH), 2, axis=1)
+            g = {"out": mixed.reshape(-1, WIDTH).T @ dz,
                  "distance": np.bincount(_BACK.clip(0).ravel(), weights=ds.sum(axis=0).ravel(), minlength=2 * STRIDE),
-                 "query": _rows(inputs, np.matmul(ds, k), rows),
-                 "key": _rows(before, np.matmul(ds.transpose(0, 2, 1), q), rows),
-                 "value": _rows(before, np.matmul(a.transpose(0, 2, 1), dmixed), rows)}
+                 "query": inputs @ np.matmul(ds, k).reshape(-1, WIDTH),
+                 "key": dkey, "value": dvalue}
             for name in Model.WEIGHTS:
                 m[name] += np.float32(0.1) * (g[name].astype(np.float32) - m[name])
                 s[name] += np.float32(0.01) * (g[name].astype(np.float32) ** 2 - s[name])
                 w[name] -= np.float32(rate / (1 - 0.9**step)) * m[name] / (np.sqrt(s[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
-    of_row = {"query": times, "key": times, "value": times, "direct": times}
-    met = [np.repeat(of_row[k], w[k].shape[1]) if k in of_row else np.full(w[k].size, times.sum()) for k in Model.WEIGHTS]
-    return model.flat(), np.concatenate(met)
+    return model.flat(), read
+
 
+def _around(pairs: np.ndarray, counts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row lies by what comes before and after it, and classes of rows that follow alike ones.
 
-def _classes(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Group units that follow alike units: k-means over the main directions of who precedes whom."""
+    Both follow from the main directions of how much more often than by chance one row follows another.
+    Rows of ids that begin words, marked by ``first``, have classes of their own.
+    """
     pairs = pairs + 1e-3
     expected = pairs.sum(axis=1, keepdims=True) * pairs.sum(axis=0, keepdims=True) / pairs.sum()
-    left, strength, _ = np.linalg.svd(np.log1p(pairs / np.maximum(expected, 1e-9)), full_matrices=False)
-    place = left[:, :24] * strength[:24]
-    weight = np.append(counts, counts[-1:])
-    # Start from the most frequent units: they become classes of their own or the core of one.
-    centres = place[:CLASSES].copy()
+    after, strength, before = np.linalg.svd(np.log1p(pairs / expected), full_matrices=False)
+    sides = np.concatenate([after[:, :DIRECTIONS], before[:DIRECTIONS].T], axis=1)
+    place = np.append(sides / (sides.std(axis=0) + 1e-9), np.ones((len(sides), 1)), axis=1)
+    near_to, cls = before[:24].T * strength[:24], np.empty(len(sides), dtype=np.int64)
+    for kind, lowest in ((first, 0), (~first, CLASSES // 2)):
+        cls[kind] = lowest + _groups(near_to[kind], counts[kind], CLASSES // 2)
+    return place.clip(-4, 4), cls
+
+
+def _groups(places: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """Groups of places that are near each other, by k-means from the first ``n``, the most frequent ones."""
+    centres = places[:n].copy()
     for _ in range(25):
-        near = ((place**2).sum(axis=1)[:, None] - 2 * place @ centres.T + (centres**2).sum(axis=1)).argmin(axis=1)
+        near = ((places**2).sum(axis=1)[:, None] - 2 * places @ centres.T + (centres**2).sum(axis=1)).argmin(axis=1)
         for c in np.unique(near):
-            centres[c] = np.average(place[near == c], axis=0, weights=weight[near == c])
+            centres[c] = np.average(places[near == c], axis=0, weights=counts[near == c])
     return near
 
 
-def _after(pairs: np.ndarray, of_unit: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """The log probability of each class after each unit, by the pairs counted and the classes' shares."""
-    follow = np.zeros((CLASSES, len(pairs)))
-    np.add.at(follow, of_unit, pairs)
-    return np.log((follow.T + 5 * share) / (follow.sum(axis=0)[:, None] + 5))
-
-
-def _places(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order of places in a table by row, the rows met, and where each begins in that order."""
-    at = at.ravel().astype(np.int16)  # sorted by radix
-    order = np.argsort(at, kind="stable")
-    at = at[order]
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return order, at[first], first
-
-
-def _rows(places: tuple[np.ndarray, np.ndarray, np.ndarray], values: np.ndarray, size: int) -> np.ndarray:
-    """Sums of the values that belong to each row of a table."""
-    order, found, first = places
-    out = np.zeros((size, values.shape[-1]), dtype=np.float32)
-    out[found] = np.add.reduceat(values.reshape(-1, values.shape[-1]).take(order, axis=0), first, axis=0)
-    return out
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``word, n`` of stretches of texts, with ``END`` for each text's end."""
     for batch in batches:
@@ -337,7 +363,8 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str, frequent: int = 1
     texts' words by a join.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.filter("not held_out").select("doc_id", "text")
+    docs = cut_lineage(encoded(docs, ranks), "ids")
+    training = docs.filter("not held_out")
     counts = training.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
     counts = cut_lineage(counts, "counts")
     end = F.col("word") == int(np.uint64(END).view(np.int64))
@@ -348,17 +375,18 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str, frequent: int = 1
         (top.column("word").to_numpy().view(np.uint64), top.column("c").to_numpy().astype(np.int64)))
     shared = docs.sparkSession.sparkContext.broadcast(train(training, ranks))
 
-    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = Lexicon(*common.value)
-        for batch in texts:
-            rows, rare_words = [], []
+        for batch, ids in texts:
+            rows, rare_words, done = [], [], 0
             for part in blocks(batch, 1 << 20):
                 hashes, offsets = word_hashes(part)
                 text = np.repeat(np.arange(len(part)), np.diff(offsets))
                 at, c = known.find(hashes)
                 rare = np.ones(len(hashes), dtype=bool)
                 rare[at] = False
-                each, ends = shared.value.log10(part.to_pylist(), ranks)
+                each, ends = shared.value.log10(_joined(ids.slice(done, len(part))))
+                done += len(part)
                 place = np.arange(len(hashes)) + text  # a text's end stands between its words and the next one's
                 rare_words.append((hashes[rare].view(np.int64), each[place[rare]]))
                 often = np.zeros(len(each))
@@ -376,7 +404,7 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str, frequent: int = 1
 
     read = "n_tokens long, found long, logs double, score double, rare array<struct<word:long,own:double>>"
     scored = cut_lineage(docs.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"),
-                                     F.arrow_udf(score, read)("text").alias("s")), "scores")
+                                     F.arrow_udf(score, read)("text", "ids").alias("s")), "scores")
     # A rarer word was scored as one that is never met; its frequency raises that.
     alone = (1 - BY_FREQUENCY) * F.pow(F.lit(10.0), F.col("own")) + F.lit(1e-300)
     raised = F.log10(alone + BY_FREQUENCY * F.col("c") / F.lit(float(max(total, 1)))) - F.log10(alone)
