@@ -14,6 +14,7 @@ together; no position sees a later one or another text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import chain
@@ -35,21 +36,20 @@ END = int(mix(np.array([12345], dtype=np.uint64))[0])  # stands for the end of a
 BY_FREQUENCY = 0.15  # share of a word's probability that comes from its frequency in all documents
 BATCH = 512  # windows of one training step
 ROUNDS = 4
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 _BLOCK_BYTES = 1 << 22
 _BLANK = re.compile(rb"\s")
-_END_ID = np.zeros(1, dtype=np.int32).tobytes()
 
 
 class _Words(dict):
-    """Subword ids of words with a blank before them, each one higher than the vocabulary's."""
+    """Subword ids of words with a blank before them."""
 
     def __init__(self, ranks: str) -> None:
         super().__init__()
         self._encode = encoding(ranks).encode_ordinary
 
     def __missing__(self, word: bytes) -> bytes:
-        self[word] = ids = (np.array(self._encode(" " + word.decode()), dtype=np.int32) + 1).tobytes()
+        self[word] = ids = array("i", self._encode(" " + word.decode())).tobytes()
         return ids
 
 
@@ -57,7 +57,10 @@ _known: dict[str, _Words] = {}
 
 
 def subwords(text: str, ranks: str) -> bytes:
-    """Ids of a text's words as 32-bit integers, then 0 for its end.  Only A-Z are lower-cased."""
+    """Ids of a text's words, each one higher than the vocabulary's, then 0 for its end; 32-bit integers.
+
+    Only A-Z are lower-cased.
+    """
     words = _known.get(ranks)
     if words is None or len(words) > _CACHED_WORDS:
         words = _known[ranks] = _Words(ranks)
@@ -67,7 +70,8 @@ def subwords(text: str, ranks: str) -> bytes:
         end = blank.start() if blank else len(data)
         parts.append(b"".join(map(words.__getitem__, data[at:end].split())))
         at = end
-    return b"".join([*parts, _END_ID])
+    ids = np.frombuffer(b"".join(parts), dtype=np.int32)
+    return np.append(ids + np.int32(1), np.int32(0)).tobytes()
 
 
 @dataclass
@@ -164,24 +168,19 @@ class Model:
 _BACK = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)[None, :]  # how far back a key lies
 
 
-def _joined(column: pa.Array) -> np.ndarray:
-    """The ids of all texts of a batch."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int32)
-
-
 def _id_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """``at, n``: how often each id stands in a partition's texts."""
     counts = np.zeros(size, dtype=np.int64)
-    for batch in batches:
-        counts += np.bincount(_joined(batch.column(0)), minlength=size)
+    for ids in _gathered(batches):
+        counts += np.bincount(ids, minlength=size)
     yield _filled(counts)
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch], unit: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     """``at, n``: how often each row follows each other one; a text's first id follows an end."""
     counts = np.zeros(size**2, dtype=np.int64)
-    for batch in batches:
-        stream = unit[np.append(np.int32(0), _joined(batch.column(0)))].astype(np.int64)
+    for ids in _gathered(batches):
+        stream = unit[np.append(np.int32(0), ids)].astype(np.int64)
         counts += np.bincount(stream[:-1] * size + stream[1:], minlength=size**2)
     yield _filled(counts)
 
@@ -201,7 +200,7 @@ def _summed(texts: DataFrame, count: Callable, size: int) -> np.ndarray:
 
 def encoded(docs: DataFrame, ranks: str) -> DataFrame:
     """``docs`` with the subword ids of each ``text`` as ``ids``, and the training round that it belongs to."""
-    cut = F.arrow_udf(lambda texts: pa.array([subwords(t or "", ranks) for t in texts.to_pylist()], pa.binary()), "binary")
+    cut = F.arrow_udf(lambda texts: pa.array((subwords(t.as_py() or "", ranks) for t in texts), pa.binary()), "binary")
     return docs.withColumns({"ids": cut("text"), "round": F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int")})
 
 
@@ -266,12 +265,12 @@ def _counted(seen: np.ndarray, begins: np.ndarray, units: int, pairs_of: Callabl
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The ids of all batches in stretches of about _BLOCK_BYTES, so that few steps have few windows."""
+    """The ids of all batches in stretches of about _BLOCK_BYTES, so that few steps have few windows and memory is bounded."""
     held, size = [], 0
     for batch in batches:
-        for ids in batch.column(0).to_pylist():
-            held.append(ids)
-            size += len(ids)
+        for ids in batch.column(0):
+            held.append(ids.as_buffer())
+            size += held[-1].size
             if size >= _BLOCK_BYTES:
                 yield np.frombuffer(b"".join(held), dtype=np.int32)
                 held, size = [], 0
@@ -385,7 +384,7 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str, frequent: int = 1
                 at, c = known.find(hashes)
                 rare = np.ones(len(hashes), dtype=bool)
                 rare[at] = False
-                each, ends = shared.value.log10(_joined(ids.slice(done, len(part))))
+                each, ends = shared.value.log10(np.frombuffer(b"".join(ids.slice(done, len(part)).to_pylist()), np.int32))
                 done += len(part)
                 place = np.arange(len(hashes)) + text  # a text's end stands between its words and the next one's
                 rare_words.append((hashes[rare].view(np.int64), each[place[rare]]))
