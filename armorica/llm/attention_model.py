@@ -37,10 +37,15 @@ BY_FREQUENCY = 0.15  # share of a word's probability that comes from its frequen
 BATCH = 512  # windows of one training step
 ROUNDS = 4
 _CACHED_WORDS = 200_000
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 21
 _BLANK = re.compile(rb"\s")
 
 
+def id_type(ranks: str) -> np.dtype:
+    """The smallest integers that hold all ids of a vocabulary, and a text's end."""
+    return np.min_scalar_type(encoding(ranks).n_vocab)
+
+
 class _Words(dict):
     """Subword ids of words with a blank before them."""
 
@@ -57,7 +62,7 @@ _known: dict[str, _Words] = {}
 
 
 def subwords(text: str, ranks: str) -> bytes:
-    """Ids of a text's words, each one higher than the vocabulary's, then 0 for its end; 32-bit integers.
+    """Ids of a text's words, each one higher than the vocabulary's, then 0 for its end, as ``id_type``.
 
     Only A-Z are lower-cased.
     """
@@ -71,7 +76,7 @@ def subwords(text: str, ranks: str) -> bytes:
         parts.append(b"".join(map(words.__getitem__, data[at:end].split())))
         at = end
     ids = np.frombuffer(b"".join(parts), dtype=np.int32)
-    return np.append(ids + np.int32(1), np.int32(0)).tobytes()
+    return np.append(ids + 1, 0).astype(id_type(ranks)).tobytes()
 
 
 @dataclass
@@ -168,18 +173,18 @@ class Model:
 _BACK = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)[None, :]  # how far back a key lies
 
 
-def _id_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _id_counts(batches: Iterator[pa.RecordBatch], kind: np.dtype, size: int) -> Iterator[pa.RecordBatch]:
     """``at, n``: how often each id stands in a partition's texts."""
     counts = np.zeros(size, dtype=np.int64)
-    for ids in _gathered(batches):
+    for ids in _gathered(batches, kind):
         counts += np.bincount(ids, minlength=size)
     yield _filled(counts)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], unit: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+def _pair_counts(batches: Iterator[pa.RecordBatch], kind: np.dtype, unit: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     """``at, n``: how often each row follows each other one; a text's first id follows an end."""
     counts = np.zeros(size**2, dtype=np.int64)
-    for ids in _gathered(batches):
+    for ids in _gathered(batches, kind):
         stream = unit[np.append(np.int32(0), ids)].astype(np.int64)
         counts += np.bincount(stream[:-1] * size + stream[1:], minlength=size**2)
     yield _filled(counts)
@@ -214,11 +219,11 @@ def train(texts: DataFrame, ranks: str, units: int = 1500, least_steps: int = 35
     ``least_steps`` steps.
     """
     tokens = encoding(ranks)
-    size = tokens.n_vocab + 1
+    size, kind = tokens.n_vocab + 1, id_type(ranks)
     begins = np.array([True, *(tokens.decode_single_token_bytes(i).startswith(b" ") for i in range(size - 1))])
-    seen = _summed(texts.select("ids"), lambda batches: _id_counts(batches, size), size)
+    seen = _summed(texts.select("ids"), lambda batches: _id_counts(batches, kind, size), size)
     model = _counted(seen, begins, units, lambda unit: _summed(
-        texts.select("ids"), lambda batches: _pair_counts(batches, unit, units + 2), (units + 2) ** 2), seed)
+        texts.select("ids"), lambda batches: _pair_counts(batches, kind, unit, units + 2), (units + 2) ** 2), seed)
     steps = int(seen.sum()) // (STRIDE * BATCH)
     passes = -(-least_steps // max(steps, ROUNDS))
     tasks = max(1, steps * passes // ROUNDS // 50)  # too few steps between two means would teach little
@@ -227,7 +232,7 @@ def train(texts: DataFrame, ranks: str, units: int = 1500, least_steps: int = 35
         shared = texts.sparkSession.sparkContext.broadcast(replace(model, within=None, alone=None, begins=None))
 
         def study(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
-            weights, n = fit(shared.value, _gathered(batches), rate, passes, seed)
+            weights, n = fit(shared.value, _gathered(batches, kind), rate, passes, seed)
             if n:
                 yield pa.record_batch([pa.array([weights]), pa.array([n], pa.int64())], ["weights", "n"])
 
@@ -264,7 +269,7 @@ def _counted(seen: np.ndarray, begins: np.ndarray, units: int, pairs_of: Callabl
     return Model(begins=begins, unit=unit, cls=cls, **{k: v.astype(np.float32) for k, v in w.items()})
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _gathered(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[np.ndarray]:
     """The ids of all batches in stretches of about _BLOCK_BYTES, so that few steps have few windows and memory is bounded."""
     held, size = [], 0
     for batch in batches:
@@ -272,10 +277,10 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             held.append(ids.as_buffer())
             size += held[-1].size
             if size >= _BLOCK_BYTES:
-                yield np.frombuffer(b"".join(held), dtype=np.int32)
+                yield np.frombuffer(b"".join(held), dtype=kind)
                 held, size = [], 0
     if held:
-        yield np.frombuffer(b"".join(held), dtype=np.int32)
+        yield np.frombuffer(b"".join(held), dtype=kind)
 
 
 def fit(model: Model, parts: Iterable[np.ndarray], rate: float, passes: int, seed: int) -> tuple[np.ndarray, int]:
@@ -344,7 +349,7 @@ def _groups(places: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``word, n`` of stretches of texts, with ``END`` for each text's end."""
     for batch in batches:
-        for texts in blocks(batch.column(0), 1 << 24):
+        for texts in blocks(batch.column(0), 1 << 23):
             word, n = np.unique(word_hashes(texts)[0], return_counts=True)
             word, n = np.append(word, np.uint64(END)), np.append(n, len(texts))
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
@@ -374,6 +379,8 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str, frequent: int = 1
         (top.column("word").to_numpy().view(np.uint64), top.column("c").to_numpy().astype(np.int64)))
     shared = docs.sparkSession.sparkContext.broadcast(train(training, ranks))
 
+    kind = id_type(ranks)
+
     def score(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = Lexicon(*common.value)
         for batch, ids in texts:
@@ -384,7 +391,7 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: str, frequent: int = 1
                 at, c = known.find(hashes)
                 rare = np.ones(len(hashes), dtype=bool)
                 rare[at] = False
-                each, ends = shared.value.log10(np.frombuffer(b"".join(ids.slice(done, len(part)).to_pylist()), np.int32))
+                each, ends = shared.value.log10(np.frombuffer(b"".join(ids.slice(done, len(part)).to_pylist()), kind))
                 done += len(part)
                 place = np.arange(len(hashes)) + text  # a text's end stands between its words and the next one's
                 rare_words.append((hashes[rare].view(np.int64), each[place[rare]]))
