@@ -231,3 +231,16 @@ def test_poi_stream_emits_each_document_once(spark, sf0001, tmp_path):
         ingest.process_poi_batch(batch, n, str(tmp_path), datetime(2025, 1, 1, tzinfo=timezone.utc))
     out = [r["src_seq"] for r in ingest.read_output(spark, str(tmp_path / "output")).collect()]
     assert sorted(out) == [1, 2, 3, 4]
+
+
+def test_small_files_of_requests_arrive_together(spark, sf0001, tmp_path):
+    from armorica.streaming import ingest
+
+    read = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
+    requests, landing, state = read("itinerary_requests"), str(tmp_path / "landing"), tmp_path / "state"
+    requests.repartition(5).write.parquet(landing)
+    ingest.start_request_stream(spark, landing, str(state), str(tmp_path / "checkpoint"), requests.schema, read("app_users"),
+                                read("tourist_sites"), 0).awaitTermination()
+    assert [p.name for p in (state / "created").iterdir()] == ["batch_id=0"]
+    handled = sum(ingest.read_output(spark, str(state / part)).count() for part in ("created", "rejected"))
+    assert handled == requests.select("request_id").distinct().count()
