@@ -143,10 +143,10 @@ class Change:
         """The highest id that a row of the table ever had, also if the row was deleted since."""
         return self.tables[name].last_id if name in self.tables else 0
 
-    def adopt(self, name: str, path: str) -> None:
-        """Take a Parquet table as it lies at ``path``, without copying it."""
+    def adopt(self, name: str, path: str, is_report: bool = False) -> None:
+        """Take a Parquet table, or report, as it lies at ``path``, without copying it."""
         rows = self.store.spark.read.parquet(path)
-        self.tables[name] = Stored((path,), *rows.agg(*_measures(rows)).first(), unkeyed=(path,))
+        self.tables[name] = Stored((path,), *rows.agg(*_measures(rows)).first(), is_report, unkeyed=(path,))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Give a table new rows, which may be derived from its present ones; returns them as stored."""

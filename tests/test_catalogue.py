@@ -13,6 +13,15 @@ from armorica.plans import warehouse
 from armorica.operators import maintenance as M
 
 
+def test_reload_cleans_the_sources_once(spark, sf0001, monkeypatch):
+    cleaned, clean = [], warehouse.clean_sources
+    monkeypatch.setattr(warehouse, "clean_sources", lambda *args: cleaned.append(args) or clean(*args))
+    again = cj.reload_catalogue(spark, sf0001)
+    assert len(cleaned) == 1 and again.count() > 0
+    once = cj.build_catalogue(spark, sf0001)
+    assert again.exceptAll(once).isEmpty() and once.exceptAll(again).isEmpty()
+
+
 def test_reload_changes_nothing(spark, sf0001):
     store = warehouse.build_catalogue(spark, sf0001)
     assert warehouse.build_catalogue(spark, sf0001, root=store.root).current_version() == 2
