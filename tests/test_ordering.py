@@ -58,3 +58,9 @@ def test_split_tail_marks_last_items_per_page(spark):
     assert [t for p, _, t in got if p == 2] == [True, True]
     none = ordering.split_tail(df, 0, "pos", "page", "tail")
     assert none.filter("tail").count() == 0
+
+
+def test_first_rows_keep_their_keys_as_they_are(spark):
+    rows = spark.createDataFrame([("a", -0.0, 1), ("a", 0.0, 2), (None, None, 3)], "k string, x double, n int")
+    assert sorted(map(str, ordering.dedup_first(rows, ["k", "x"], "n").collect())) == [
+        "Row(k='a', x=-0.0, n=1)", "Row(k=None, x=None, n=3)"]

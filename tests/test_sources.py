@@ -233,6 +233,20 @@ def test_poi_stream_emits_each_document_once(spark, sf0001, tmp_path):
     assert sorted(out) == [1, 2, 3, 4]
 
 
+def test_poi_stream_stores_what_it_saw_once(spark, sf0001, tmp_path):
+    from armorica import presets
+    from armorica.plans import cleaning
+    from armorica.streaming import ingest
+
+    docs = spark.read.parquet(f"{sf0001}/poi_docs.parquet")
+    for n in range(3):
+        ingest.process_poi_batch(docs.filter(f"src_seq % 400 >= {n} * 150 and src_seq % 400 < {n + 1} * 150"), n, str(tmp_path), presets.AS_OF)
+    assert {p.name for p in tmp_path.iterdir()} == {"unique", "donors", "pending", "output"}
+    seen = ingest.read_output(spark, str(tmp_path / "unique"))
+    assert seen.count() == seen.select(*cleaning.POI_REPEAT_KEY).distinct().count() == docs.transform(
+        cleaning.poi_prepared, presets.AS_OF).select(*cleaning.POI_REPEAT_KEY).distinct().count()
+
+
 def test_small_files_of_requests_arrive_together(spark, sf0001, tmp_path):
     from armorica.streaming import ingest
 
